@@ -312,3 +312,57 @@ shops AS (
 )
 SELECT m.account_id, m.order_month, m.price, s.shop_account_id, s.shop_name
 FROM monthly m LEFT JOIN shops s ON m.account_id = s.login"""
+
+
+# ------------------------------------------------------ graph and increments
+
+# Counterparty value that stands for "no counterparty".
+NO_COUNTERPARTY = "dummy"
+
+
+def transfer_graph_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected components of the own-account / counterparty graph."""
+    from tallyline.functions.fields import field
+    from tallyline.operators.graph import (connected_components,
+                                           with_component_size)
+    rows = ledger.valid_rows(_lines(spark, folder))
+    pairs = rows.select(field("fields", 4).alias("a"), field("fields", 5).alias("b"))
+
+    def is_node(c):
+        return F.col(c).isNotNull() & (F.col(c) != "") & (F.col(c) != NO_COUNTERPARTY)
+
+    nodes = (pairs.where(is_node("a")).select(F.col("a").alias("node"))
+             .unionByName(pairs.where(is_node("b")).select(F.col("b").alias("node"))))
+    edges = pairs.where(is_node("a") & is_node("b"))
+    return with_component_size(connected_components(nodes, edges))
+
+
+def trade_amount_monthly_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Process landed files one UTC landing date at a time, oldest first,
+    updating only the account-months each batch touches; a second pass over
+    all dates (as after a restart) adds nothing."""
+    from tallyline.operators.incremental import IncrementalTradeTotals
+    lines = _lines(spark, folder).withColumn(
+        "_landed_day", F.to_date(F.col("landed_at")))
+    path = work_dir(spark, "trade-totals")
+    # The landing dates drive the batches; there is one per day of landing.
+    days = [r[0] for r in lines.select("_landed_day").distinct()
+            .orderBy("_landed_day").collect()]
+
+    def landed_on(day):
+        return lines.where(F.col("_landed_day") == F.lit(day)).drop("_landed_day")
+
+    totals = IncrementalTradeTotals(spark, path)
+    for day in days:
+        totals.process(landed_on(day))
+    if days:
+        # A restarted job that is handed the last batch again adds nothing.
+        IncrementalTradeTotals(spark, path).process(landed_on(days[-1]))
+    current = totals.current()
+    if current is None:
+        return spark.createDataFrame([], "account_id string, order_month int, "
+                                         "price decimal(38,18)")
+    return current
+
+
+TRADE_AMOUNT_MONTHLY_INCREMENTAL_SQL = TRADE_AMOUNT_MONTHLY_SQL

@@ -380,3 +380,38 @@ SELECT f.day, count(*) AS deliveries,
   count(*) FILTER (WHERE ok AND ({IP_NUMBER_SQL_EXPR.format(ip='ip')}) IS NULL) AS fallback,
   count(*) - coalesce(any_value(k.n), 0) AS redelivered
 FROM flags f LEFT JOIN kept k ON f.day = k.day GROUP BY f.day"""
+
+
+# ------------------------------------------------ approximate and learning
+
+# Share of accepted visits above which a host is a heavy hitter, and the
+# number of counters each task keeps.
+HEAVY_HITTER_SHARE = 0.01
+HEAVY_HITTER_COUNTERS = 1000
+
+# Relative standard deviation of the distinct visitor estimate.
+VISITOR_RSD = 0.02
+
+
+def approx_distinct_visitors_by_host_day(spark: SparkSession,
+                                         folder: str) -> DataFrame:
+    """HyperLogLog++ estimate of distinct visitor IPs per host and day."""
+    visits = _visits(spark, folder)
+    return (visits.groupBy("host", "day")
+            .agg(F.approx_count_distinct(F.when(F.col("ip") != "", F.col("ip")),
+                                         VISITOR_RSD).alias("visitors_est"),
+                 F.count(F.lit(1)).alias("visits")))
+
+
+def approx_top_hosts(spark: SparkSession, folder: str) -> DataFrame:
+    """Hosts with at least one percent of accepted visits (Misra-Gries)."""
+    from tallyline.operators.sketches import heavy_hitters
+    hits = heavy_hitters(_visits(spark, folder), "host", HEAVY_HITTER_SHARE,
+                         HEAVY_HITTER_COUNTERS)
+    return hits.select(F.col("item").alias("host"), "count_est")
+
+
+def host_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Top unvisited hosts per visitor from implicit-feedback ALS."""
+    from tallyline.operators.recommend import recommend_hosts, visit_ratings
+    return recommend_hosts(visit_ratings(_visits(spark, folder)))

@@ -14,7 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -54,31 +54,42 @@ class KeyedStore:
         self.keys = list(keys)
 
     # -- commit markers -------------------------------------------------
-    def _marker_dir(self) -> str:
-        return f"{self.path}/_commits"
-
-    def committed_batches(self) -> list[int]:
-        """Ids of committed batches, ascending."""
+    def _fs_path(self, path: str):
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        marker = jvm.org.apache.hadoop.fs.Path(self._marker_dir())
-        fs = marker.getFileSystem(conf)
-        if not fs.exists(marker):
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(conf), p
+
+    def _list_ids(self, folder: str) -> list[int]:
+        fs, p = self._fs_path(folder)
+        if not fs.exists(p):
             return []
-        return sorted(int(s.getPath().getName()) for s in fs.listStatus(marker))
+        return sorted(int(s.getPath().getName()) for s in fs.listStatus(p))
 
-    def _commit(self, batch_id: int) -> None:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        marker = jvm.org.apache.hadoop.fs.Path(f"{self._marker_dir()}/{batch_id}")
-        fs = marker.getFileSystem(conf)
-        fs.create(marker, True).close()
+    def _touch(self, path: str) -> None:
+        fs, p = self._fs_path(path)
+        fs.create(p, True).close()
 
-    # -- reading ------------------------------------------------------------
-    def read(self, before_batch: int | None = None) -> DataFrame | None:
-        """Latest row per key over committed batches (below ``before_batch``)."""
+    def committed_batches(self) -> list[int]:
+        """Ids of committed batches, ascending."""
+        return self._list_ids(f"{self.path}/_commits")
+
+    def _visible_batches(self, before_batch: int | None) -> list[int]:
         batches = [b for b in self.committed_batches()
                    if before_batch is None or b < before_batch]
+        bases = [b for b in self._list_ids(f"{self.path}/_bases")
+                 if b in batches]
+        if bases:
+            batches = [b for b in batches if b >= bases[-1]]
+        return batches
+
+    # -- reading ------------------------------------------------------------
+    def read(self, before_batch: int | None = None) -> DataFrame | None:
+        """Latest row per key over committed batches (below ``before_batch``).
+
+        Batches older than the newest compacted batch are not read.
+        """
+        batches = self._visible_batches(before_batch)
         if not batches:
             return None
         raw = self.spark.read.parquet(self.path).where(
@@ -95,20 +106,18 @@ class KeyedStore:
         """Replace batch ``batch_id`` with ``rows`` and commit it."""
         (rows.write.mode("overwrite")
          .parquet(f"{self.path}/batch_id={batch_id}"))
-        self._commit(batch_id)
+        self._touch(f"{self.path}/_commits/{batch_id}")
 
     def next_batch_id(self) -> int:
         batches = self.committed_batches()
         return batches[-1] + 1 if batches else 0
 
     def compact(self) -> None:
-        """Fold every committed batch into one new batch."""
+        """Fold every visible batch into one new batch that later reads
+        start from."""
         current = self.read()
-        if current is not None:
-            self.write_batch(current, self.next_batch_id())
-
-
-def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
-    """Rows with the highest ``order_col`` per key (ties: any one)."""
-    w = Window.partitionBy(*keys).orderBy(F.desc(order_col))
-    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+        if current is None:
+            return
+        batch_id = self.next_batch_id()
+        self.write_batch(current, batch_id)
+        self._touch(f"{self.path}/_bases/{batch_id}")
