@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.statement import AMOUNT_SHAPE
 from tallyline.operators import ledger
-from tallyline.session import shared_root, work_dir
+from tallyline.session import work_dir
 from tallyline.sources import tables
 from tallyline.sources.sinks import (append_table, ensure_database,
                                      save_orc_table, sql_identifier)
@@ -40,7 +40,9 @@ def _finance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def warehouse_location(spark: SparkSession, database: str) -> str:
-    return f"{shared_root(spark)}/tallyline/warehouse/{database}.db"
+    """A new folder for ``database``; used only when the catalog does not
+    know the database yet, so tables never land on another session's files."""
+    return f"{work_dir(spark, 'warehouse')}/{database}.db"
 
 
 # ------------------------------------------------------------------ the job
