@@ -39,14 +39,19 @@ def _misra_gries_partition(column: str, k: int):
 
 
 def heavy_hitters(df: DataFrame, column: str, min_share: float,
-                  k: int = 1000) -> DataFrame:
+                  k: int | None = None) -> DataFrame:
     """Items holding at least ``min_share`` of rows: ``item, count_est``.
 
     ``count_est`` underestimates by at most ``rows / (k + 1)``, so the
     report threshold sits one error bound below ``min_share``: every item
     at or above ``min_share`` is reported, and no item whose share is below
-    ``min_share - 1/(k+1)``.
+    ``min_share - 1/(k+1)``. ``k`` must keep that error below half of
+    ``min_share``; by default it keeps it below a quarter.
     """
+    if k is None:
+        k = int(4 / min_share)
+    if 1.0 / (k + 1) > min_share / 2:
+        raise ValueError(f"k={k} counters cannot separate a {min_share} share")
     summaries = df.select(column).mapInPandas(
         _misra_gries_partition(column, k),
         "item string, count bigint, rows bigint")
