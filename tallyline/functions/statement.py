@@ -30,8 +30,8 @@ def _col(c: Column | str) -> Column:
 def statement_date(raw_time: Column | str) -> Column:
     """The calendar date of a valid statement time, else NULL."""
     raw = _col(raw_time)
-    parts = F.split(raw, "[- :]", -1)
-    hour, minute, second = (F.get(parts, i).try_cast("int") for i in (3, 4, 5))
+    clock = F.split(F.substring_index(raw, " ", -1), ":", -1)
+    hour, minute, second = (F.get(clock, i).try_cast("int") for i in range(3))
     date = F.try_to_date(F.substring_index(raw, " ", 1), "yyyy-M-d")
     valid = (raw.rlike(TIME_SHAPE) & (hour <= 23) & (minute <= 59)
              & (second <= 59))

@@ -37,21 +37,26 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
     ``reason`` is NULL for usable lines, else the first of ``field_count``,
     ``bad_time`` and ``bad_amount`` that applies.
+
+    The time and amount are parsed inside a one-element ``inline``: a filter
+    on generated columns cannot be pushed below the generator, so the
+    parse runs once per line instead of once in the filter and again in
+    the projection.
     """
     fields = split_fields("value", "\t")
     staged = lines.select("*", fields.alias("_fields"))
     f = F.col("_fields")
-    date = statement_date(field(f, 10))
-    price = parse_amount(field(f, 6))
+    typed = staged.select("*", F.inline(F.array(F.struct(
+        statement_date(field(f, 10)).alias("order_time"),
+        parse_amount(field(f, 6)).alias("price")))))
     ok_width = F.coalesce(F.size(f) == FIELD_COUNT, F.lit(False))
     reason = (F.when(~ok_width, F.lit(REASON_FIELDS))
-              .when(date.isNull(), F.lit(REASON_TIME))
-              .when(price.isNull(), F.lit(REASON_AMOUNT)))
-    return staged.select(
+              .when(F.col("order_time").isNull(), F.lit(REASON_TIME))
+              .when(F.col("price").isNull(), F.lit(REASON_AMOUNT)))
+    return typed.select(
         "*",
         field(f, 1).alias("category"), field(f, 2).alias("order_num"),
-        field(f, 4).alias("account_id"), price.alias("price"),
-        field(f, 9).alias("item"), date.alias("order_time"),
+        field(f, 4).alias("account_id"), field(f, 9).alias("item"),
         reason.alias("reason"))
 
 

@@ -49,17 +49,21 @@ def classify_messages(messages: DataFrame, value_col: str = "value") -> DataFram
     The reason is the first that applies: ``null_value``, ``field_count``
     (not exactly three fields) or ``bad_url`` (no host). An invalid IP is
     not a reason to reject.
+
+    The host is extracted inside a one-element ``inline``, so a later filter
+    on ``reason`` cannot be pushed below it and the regular expression runs
+    once per message.
     """
-    fields = split_fields(value_col, "|")
-    url = field(fields, 0)
-    host = url_host(url)
+    staged = messages.select("*", split_fields(value_col, "|").alias("_fields"))
+    f = F.col("_fields")
+    typed = staged.select("*", F.inline(F.array(F.struct(
+        url_host(field(f, 0)).alias("host")))))
     reason = (F.when(F.col(value_col).isNull(), F.lit(REASON_NULL))
-              .when(F.size(fields) != 3, F.lit(REASON_FIELDS))
-              .when(host.isNull(), F.lit(REASON_URL)))
-    return messages.select(
-        "*", url.alias("url"), field(fields, 1).alias("ip"),
-        field(fields, 2).alias("cookies"), host.alias("host"),
-        reason.alias("reason"))
+              .when(F.size(f) != 3, F.lit(REASON_FIELDS))
+              .when(F.col("host").isNull(), F.lit(REASON_URL)))
+    return typed.select(
+        *messages.columns, field(f, 0).alias("url"), field(f, 1).alias("ip"),
+        field(f, 2).alias("cookies"), "host", reason.alias("reason"))
 
 
 def parsed_visits(messages: DataFrame) -> DataFrame:
