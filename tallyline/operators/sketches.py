@@ -55,18 +55,27 @@ def heavy_hitters(df: DataFrame, column: str, min_share: float,
     summaries = df.select(column).mapInPandas(
         _misra_gries_partition(column, k),
         "item string, count bigint, rows bigint")
-    merged = summaries.groupBy("item").agg(F.sum("count").alias("c"),
-                                           F.sum("rows").alias("rows"))
+    # Sum the summaries per item (distributed), then keep only the k+1
+    # largest: an item outside them has an estimate of at most zero.
+    merged = (summaries.where(F.col("item").isNotNull()).groupBy("item")
+              .agg(F.sum("count").alias("c")))
+    top = (merged.orderBy(F.desc("c"), F.asc("item")).limit(k + 1)
+           .withColumn("rows", F.lit(0).cast("bigint")))
+    total = summaries.agg(F.sum("rows").alias("rows")).select(
+        F.lit(None).cast("string").alias("item"), F.lit(0).cast("bigint").alias("c"),
+        "rows")
+    # At most k + 2 rows meet here.
+    candidates = top.unionByName(total)
     everything = Window.rowsBetween(Window.unboundedPreceding,
                                     Window.unboundedFollowing)
-    ranked = merged.withColumn(
-        "_rank", F.row_number().over(Window.orderBy(F.desc("c"), "item")))
-    with_cut = ranked.select(
+    with_cut = candidates.select(
         "item", "c",
         F.sum("rows").over(everything).alias("_n"),
-        F.coalesce(F.max(F.when(F.col("_rank") == k + 1, F.col("c")))
-                   .over(everything), F.lit(0)).alias("_cut"))
-    est = F.col("c") - F.col("_cut")
+        F.count("item").over(everything).alias("_listed"),
+        F.min(F.when(F.col("item").isNotNull(), F.col("c"))).over(everything)
+        .alias("_smallest"))
+    cut = F.when(F.col("_listed") == k + 1, F.col("_smallest")).otherwise(F.lit(0))
+    est = F.col("c") - cut
     threshold = (F.lit(min_share) - F.lit(1.0 / (k + 1))) * F.col("_n")
     return (with_cut.where(F.col("item").isNotNull() & (est > 0)
                            & (est >= threshold))
