@@ -31,7 +31,7 @@ from tallyline.functions.ip import (LOCATION_PARTS, LOOPBACK_IP, ip_to_long,
                                     location_columns)
 
 # Default limits for broadcasting the release schedule and the range table.
-MAX_RELEASES = 10_000
+MAX_RELEASES = 1_000
 MAX_BROADCAST_RANGE_ROWS = 8_000_000
 
 
@@ -70,6 +70,20 @@ def range_table(bounds: DataFrame) -> DataFrame:
         "release_id", "start_ip", "end_ip", *location_columns("location"))
 
 
+def distinct_ranges(bounds: DataFrame) -> DataFrame:
+    """One range per distinct bound, copies dropped in the same window pass
+    that computes the starts (a single shuffle by release)."""
+    order = Window.partitionBy("release_id").orderBy("end_ip")
+    earlier = order.rangeBetween(Window.unboundedPreceding, -1)
+    staged = bounds.select(
+        "*",
+        F.coalesce(F.max("end_ip").over(earlier) + 1,
+                   F.lit(0).cast("bigint")).alias("start_ip"),
+        F.lag("end_ip").over(order).alias("_previous"))
+    return staged.where(F.col("_previous").isNull()
+                        | (F.col("_previous") != F.col("end_ip"))).drop("_previous")
+
+
 def release_schedule(bounds: DataFrame) -> DataFrame:
     """One row per release: ``release_id, valid_from, valid_to``.
 
@@ -112,7 +126,8 @@ def assign_release(df: DataFrame, schedule: DataFrame, ts_col: str,
 def prefixed_ranges(bounds: DataFrame, prefix_bits: int = 16) -> DataFrame:
     """Range table listed once per address prefix each range touches."""
     shift = 32 - prefix_bits
-    ranges = range_table(distinct_bounds(bounds))
+    ranges = distinct_ranges(bounds).select(
+        "release_id", "start_ip", "end_ip", *location_columns("location"))
     return ranges.select(
         F.col("release_id").alias("_release"),
         F.explode(F.sequence(F.shiftright("start_ip", shift),
