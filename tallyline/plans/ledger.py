@@ -344,15 +344,15 @@ def trade_amount_monthly_incremental(spark: SparkSession, folder: str) -> DataFr
     updating only the account-months each batch touches; a second pass over
     all dates (as after a restart) adds nothing."""
     from tallyline.operators.incremental import IncrementalTradeTotals
-    lines = _lines(spark, folder).withColumn(
-        "_landed_day", F.to_date(F.col("landed_at")))
+    lines = _lines(spark, folder)
     path = work_dir(spark, "trade-totals")
-    # The landing dates drive the batches; there is one per day of landing.
-    days = [r[0] for r in lines.select("_landed_day").distinct()
-            .orderBy("_landed_day").collect()]
+    # The UTC landing dates drive the batches; there is one per day.
+    utc_day = F.floor(F.unix_seconds("landed_at") / 86400).cast("bigint")
+    days = [r[0] for r in lines.select(utc_day.alias("d")).distinct()
+            .orderBy("d").collect()]
 
     def landed_on(day):
-        return lines.where(F.col("_landed_day") == F.lit(day)).drop("_landed_day")
+        return lines.where(utc_day == F.lit(day))
 
     totals = IncrementalTradeTotals(spark, path)
     for day in days:

@@ -155,7 +155,7 @@ def stream_preview(spark: SparkSession, folder: str) -> DataFrame:
         spark, table_topic(folder), preview, f"{base}/checkpoint"))
     if not store.committed_batches():
         return spark.createDataFrame([], "value string, batch_id int")
-    return spark.read.parquet(f"{base}/out").where(
+    return spark.read.parquet(f"{base}/out/batches").where(
         F.col("batch_id").isin(store.committed_batches()))
 
 

@@ -114,7 +114,7 @@ class IncrementalImport:
          .mode("overwrite").parquet(f"{self.mark_path}/batch_id={batch_id}"))
         self.store.write_batch(increment, batch_id)
         return self.spark.read.parquet(
-            f"{self.store.path}/batch_id={batch_id}")
+            f"{self.store.path}/batches/batch_id={batch_id}")
 
     def current(self) -> DataFrame | None:
         """The merged warehouse copy: the newest row per key."""

@@ -1,12 +1,14 @@
 """Sinks: append tables, warehouse (catalog) tables and keyed stores.
 
 ``KeyedStore`` is an upsert table without a table format. Every write is a
-batch folder ``batch_id=<n>`` holding the new rows of the keys it touches;
-a reader takes, per key, the row of the highest committed batch. Writing a
-batch replaces its folder and a batch counts only after its commit marker
-is written, so a replayed or half-written batch never shows twice, and a
-reader between batches always sees a complete snapshot. ``compact``
-folds all batches into one.
+batch folder ``batches/batch_id=<n>`` holding the new rows of the keys it
+touches; a reader takes, per key, the row of the highest committed batch.
+Writing a batch replaces its folder and a batch counts only after its
+commit marker is written, so a replayed or half-written batch never shows
+twice, and a reader between batches always sees a complete snapshot.
+``snapshot(n)`` folds everything up to batch ``n`` into
+``snapshots/as_of=<n>``; later reads start from the newest snapshot, so the
+files read per batch stay bounded however long a stream runs.
 """
 
 from __future__ import annotations
@@ -53,7 +55,7 @@ class KeyedStore:
         self.path = path.rstrip("/")
         self.keys = list(keys)
 
-    # -- commit markers -------------------------------------------------
+    # -- markers ------------------------------------------------------------
     def _fs_path(self, path: str):
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
@@ -74,26 +76,41 @@ class KeyedStore:
         """Ids of committed batches, ascending."""
         return self._list_ids(f"{self.path}/_commits")
 
-    def _visible_batches(self, before_batch: int | None) -> list[int]:
+    def _plan(self, before_batch: int | None) -> tuple[int | None, list[int]]:
+        """Newest usable snapshot and the committed batches after it."""
         batches = [b for b in self.committed_batches()
                    if before_batch is None or b < before_batch]
-        bases = [b for b in self._list_ids(f"{self.path}/_bases")
-                 if b in batches]
-        if bases:
-            batches = [b for b in batches if b >= bases[-1]]
-        return batches
+        snaps = [s for s in self._list_ids(f"{self.path}/_snapshots")
+                 if before_batch is None or s < before_batch]
+        snap = snaps[-1] if snaps else None
+        if snap is not None:
+            batches = [b for b in batches if b > snap]
+        return snap, batches
 
     # -- reading ------------------------------------------------------------
-    def read(self, before_batch: int | None = None) -> DataFrame | None:
-        """Latest row per key over committed batches (below ``before_batch``).
-
-        Batches older than the newest compacted batch are not read.
-        """
-        batches = self._visible_batches(before_batch)
-        if not batches:
+    def _raw(self, before_batch: int | None) -> DataFrame | None:
+        snap, batches = self._plan(before_batch)
+        parts = []
+        if snap is not None:
+            parts.append(self.spark.read.parquet(
+                f"{self.path}/snapshots/as_of={snap}")
+                .withColumn("batch_id", F.lit(snap)))
+        if batches:
+            root = f"{self.path}/batches"
+            parts.append(self.spark.read.option("basePath", root).parquet(
+                *[f"{root}/batch_id={b}" for b in batches]))
+        if not parts:
             return None
-        raw = self.spark.read.parquet(self.path).where(
-            F.col("batch_id").isin(batches))
+        raw = parts[0]
+        for extra in parts[1:]:
+            raw = raw.unionByName(extra, allowMissingColumns=True)
+        return raw
+
+    def raw_rows(self, before_batch: int | None = None) -> DataFrame | None:
+        """Every stored row version visible to a reader, with ``batch_id``."""
+        return self._raw(before_batch)
+
+    def _latest(self, raw: DataFrame) -> DataFrame:
         value_cols = [c for c in raw.columns if c not in self.keys
                       and c != "batch_id"]
         latest = raw.groupBy(*self.keys).agg(
@@ -101,23 +118,47 @@ class KeyedStore:
         return latest.select(*self.keys,
                              *[F.col("_v." + c).alias(c) for c in value_cols])
 
+    def read(self, before_batch: int | None = None) -> DataFrame | None:
+        """Latest row per key over committed batches (below ``before_batch``)."""
+        raw = self._raw(before_batch)
+        return None if raw is None else self._latest(raw)
+
+    def read_keys(self, keys: DataFrame,
+                  before_batch: int | None = None) -> DataFrame | None:
+        """Latest rows of the keys in ``keys`` only; other keys are dropped
+        before the reduction."""
+        raw = self._raw(before_batch)
+        if raw is None:
+            return None
+        wanted = keys.select(*[F.col(k).alias("_k_" + k) for k in self.keys]).distinct()
+        cond = None
+        for k in self.keys:
+            term = raw[k].eqNullSafe(wanted["_k_" + k])
+            cond = term if cond is None else cond & term
+        return self._latest(raw.join(wanted, cond, "left_semi"))
+
     # -- writing ------------------------------------------------------------
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Replace batch ``batch_id`` with ``rows`` and commit it."""
         (rows.write.mode("overwrite")
-         .parquet(f"{self.path}/batch_id={batch_id}"))
+         .parquet(f"{self.path}/batches/batch_id={batch_id}"))
         self._touch(f"{self.path}/_commits/{batch_id}")
 
     def next_batch_id(self) -> int:
         batches = self.committed_batches()
         return batches[-1] + 1 if batches else 0
 
-    def compact(self) -> None:
-        """Fold every visible batch into one new batch that later reads
-        start from."""
-        current = self.read()
+    def snapshot(self, as_of: int) -> None:
+        """Fold every committed batch up to ``as_of`` into one snapshot."""
+        current = self.read(before_batch=as_of + 1)
         if current is None:
             return
-        batch_id = self.next_batch_id()
-        self.write_batch(current, batch_id)
-        self._touch(f"{self.path}/_bases/{batch_id}")
+        current.write.mode("overwrite").parquet(
+            f"{self.path}/snapshots/as_of={as_of}")
+        self._touch(f"{self.path}/_snapshots/{as_of}")
+
+    def compact(self) -> None:
+        """Snapshot the store as of its latest committed batch."""
+        batches = self.committed_batches()
+        if batches:
+            self.snapshot(batches[-1])

@@ -138,14 +138,20 @@ def daily_counter_stream(spark: SparkSession, source: TopicSource,
 
 # ------------------------------------------------------ per-batch pipelines
 
+# Snapshot a counter store every this many micro-batches.
+SNAPSHOT_EVERY = 20
+
+
 def _batch_counters(store: KeyedStore, delta: DataFrame, batch_id: int) -> None:
-    """Write previous + delta for the keys ``delta`` touches as batch ``batch_id``."""
-    previous = store.read(before_batch=batch_id)
-    if previous is None:
-        store.write_batch(delta, batch_id)
-        return
-    touched = previous.join(delta.select(*COUNTER_KEY), list(COUNTER_KEY), "left_semi")
-    store.write_batch(merge_counters(touched, delta), batch_id)
+    """Write previous + delta for the keys ``delta`` touches as batch
+    ``batch_id``; snapshot the store every ``SNAPSHOT_EVERY`` batches."""
+    delta = delta.persist(StorageLevel.MEMORY_AND_DISK)
+    touched = store.read_keys(delta, before_batch=batch_id)
+    rows = delta if touched is None else merge_counters(touched, delta)
+    store.write_batch(rows, batch_id)
+    delta.unpersist()
+    if (batch_id + 1) % SNAPSHOT_EVERY == 0:
+        store.snapshot(batch_id)
 
 
 def geo_refresh_batch(bounds_loader: BoundsLoader, store: KeyedStore,
@@ -212,7 +218,8 @@ def dedup_batch(out: str, retention: str = "7 days") -> Callable[[DataFrame, int
         earlier = [b for b in store.committed_batches() if b < batch_id]
         if earlier:
             horizon = batch.agg(F.min("received_at")).first()[0]
-            seen = (spark.read.parquet(out).where(F.col("batch_id").isin(earlier))
+            seen = (spark.read.parquet(f"{store.path}/batches")
+                    .where(F.col("batch_id").isin(earlier))
                     .where(F.col("received_at") >= F.lit(horizon)
                            - F.expr(f"INTERVAL {retention}"))
                     .select(*MESSAGE_KEY))
