@@ -107,6 +107,34 @@ def trade_amount_monthly(finance_rows: DataFrame,
             .agg(F.sum("price").cast(PRICE_TYPE).alias("price")))
 
 
+# Category of refunds.
+REFUND_CATEGORY = "退款"
+
+
+def refund_ratio(finance_rows: DataFrame, trade_category: str = TRADE_CATEGORY,
+                 refund_category: str = REFUND_CATEGORY) -> DataFrame:
+    """Trade and refund amounts per (account_id, order_month) and their ratio.
+
+    One row per account-month with a trade or a refund; ``refund_ratio`` is
+    refunds / trades rounded to six places, NULL when there were no trades
+    (or they sum to zero).
+    One partial aggregation with conditional sums; no join.
+    """
+    cat = F.col("category")
+    rows = finance_rows.where(cat.isin(trade_category, refund_category))
+    zero = F.lit(0).cast(PRICE_TYPE)
+    sums = rows.groupBy("account_id", "order_month").agg(
+        F.coalesce(F.sum(F.when(cat == trade_category, F.col("price"))), zero)
+        .cast(PRICE_TYPE).alias("trade_price"),
+        F.coalesce(F.sum(F.when(cat == refund_category, F.col("price"))), zero)
+        .cast(PRICE_TYPE).alias("refund_price"),
+        F.count(F.when(cat == refund_category, 1)).alias("refunds"))
+    ratio = F.when(F.col("trade_price") != 0, F.round(
+        F.col("refund_price").cast("double") / F.col("trade_price").cast("double"), 6))
+    return sums.select("account_id", "order_month", "trade_price", "refund_price",
+                       "refunds", ratio.alias("refund_ratio"))
+
+
 def category_monthly_totals(finance_rows: DataFrame) -> DataFrame:
     """Row count and money-in sum per (category, order_month)."""
     return (finance_rows.groupBy("category", "order_month")

@@ -159,6 +159,11 @@ def category_monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
     return ledger.category_monthly_totals(_finance(spark, folder))
 
 
+def refund_ratio_by_account(spark: SparkSession, folder: str) -> DataFrame:
+    """Refunds against trade payments per account and month."""
+    return ledger.refund_ratio(_finance(spark, folder))
+
+
 def top_accounts_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return ledger.top_accounts_by_month(trade_amount_monthly(spark, folder))
 
@@ -286,6 +291,24 @@ SELECT account_id, count(*) AS rows FROM finance
 WHERE account_id NOT IN (SELECT login FROM shop_accounts WHERE login IS NOT NULL)
 GROUP BY account_id"""
 
+REFUND_RATIO_BY_ACCOUNT_SQL = f"""WITH {_LINES_CTE},
+sums AS (
+  SELECT account_id, order_month,
+    CAST(coalesce(sum(price) FILTER (WHERE category = '{ledger.TRADE_CATEGORY}'), 0)
+         AS DECIMAL(38,18)) AS trade_price,
+    CAST(coalesce(sum(price) FILTER (WHERE category = '{ledger.REFUND_CATEGORY}'), 0)
+         AS DECIMAL(38,18)) AS refund_price,
+    count(*) FILTER (WHERE category = '{ledger.REFUND_CATEGORY}') AS refunds
+  FROM finance
+  WHERE category IN ('{ledger.TRADE_CATEGORY}', '{ledger.REFUND_CATEGORY}')
+  GROUP BY account_id, order_month
+)
+SELECT account_id, order_month, trade_price, refund_price, refunds,
+  CASE WHEN trade_price <> 0
+       THEN round(CAST(refund_price AS DOUBLE) / CAST(trade_price AS DOUBLE), 6) END
+    AS refund_ratio
+FROM sums"""
+
 STATEMENT_FILE_REPORT_SQL = f"""WITH {_LINES_CTE}
 SELECT file_name, min(landed_at) AS landed_at, count(*) AS lines,
   count(*) FILTER (WHERE reason IS NULL) AS usable,

@@ -1,4 +1,7 @@
-"""Column functions on small hand-made inputs, odd values included."""
+"""Column functions on small hand-made inputs, odd values included.
+
+All URLs, addresses and statement values here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -52,6 +52,8 @@ CASES = [
     ("ledger_job", ledger.ledger_job, ledger.TRADE_AMOUNT_MONTHLY_SQL),
     ("category_monthly_totals", ledger.category_monthly_totals,
      ledger.CATEGORY_MONTHLY_TOTALS_SQL),
+    ("refund_ratio_by_account", ledger.refund_ratio_by_account,
+     ledger.REFUND_RATIO_BY_ACCOUNT_SQL),
     ("top_accounts_by_month", ledger.top_accounts_by_month,
      ledger.TOP_ACCOUNTS_BY_MONTH_SQL),
     ("unmatched_statement_accounts", ledger.unmatched_statement_accounts,
