@@ -5,8 +5,8 @@ Beyond", SoCC 2014) rewrites the edge set until every component is a star
 around its smallest node. Each step is a partial ``min`` aggregation per
 node plus one join, so a hub with millions of neighbours is reduced on the
 map side and its join partition is split by AQE. Rounds needed grow with
-log² of the component size. The edge set is checkpointed every round to
-keep lineage short.
+log² of the component size. The edge set is written to the shared folder
+every round to keep lineage short.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.session import ensure_checkpoint_dir
+from tallyline.session import materialize
 
 MAX_ROUNDS = 64
 
@@ -54,13 +54,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     ``nodes`` has a column ``node``; ``edges`` has ``a`` and ``b`` (both
     nodes). Nodes without edges are their own component.
     """
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
-    current = (edges.where(F.col("a") != F.col("b"))
-               .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-               .distinct()).checkpoint()
+    current = materialize(
+        edges.where(F.col("a") != F.col("b"))
+        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+        .distinct(), "components-edges")
     for _ in range(MAX_ROUNDS):
-        current = _small_star(_large_star(current)).checkpoint()
+        current = materialize(_small_star(_large_star(current)), "components-edges")
         if _is_star_forest(current):
             break
     else:

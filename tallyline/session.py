@@ -74,3 +74,15 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` usable (reliable, shared folder)."""
     shared_root(spark)
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` as a Parquet table under the shared root and read it back.
+
+    Cuts the lineage like a reliable checkpoint, but computes ``df`` once
+    (an eager RDD checkpoint evaluates its input twice unless cached), and
+    the files survive the loss of any executor.
+    """
+    path = work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
