@@ -32,17 +32,26 @@ def _account_source(folder: str) -> relational.RelationalSource:
     return relational.RelationalSource("parquet", table_path(folder, "shop_accounts"))
 
 
+WAREHOUSE = "warehouse"
+
+
+def _warehouse_location(spark: SparkSession) -> str:
+    return f"{work_dir(spark, 'warehouse')}/{WAREHOUSE}.db"
+
+
 def jdbc_import(spark: SparkSession, folder: str) -> DataFrame:
     """Copy the account table in full into the warehouse."""
-    return relational.import_table(spark, _account_source(folder),
-                                   work_dir(spark, "accounts-import"), ACCOUNT_KEY)
+    return relational.import_table(spark, _account_source(folder), WAREHOUSE,
+                                   "shop_accounts", ACCOUNT_KEY,
+                                   location=_warehouse_location(spark))
 
 
 def jdbc_import_where(spark: SparkSession, folder: str) -> DataFrame:
     """Copy only active accounts; the filter is pushed into the source scan."""
     return relational.import_table(
-        spark, _account_source(folder), work_dir(spark, "accounts-active"),
-        ACCOUNT_KEY, where=F.col("status") == F.lit(ACTIVE_STATUS))
+        spark, _account_source(folder), WAREHOUSE, "shop_accounts_active",
+        ACCOUNT_KEY, where=F.col("status") == F.lit(ACTIVE_STATUS),
+        location=_warehouse_location(spark))
 
 
 def jdbc_incremental(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,7 +23,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.sources.sinks import KeyedStore
+from tallyline.sources.sinks import KeyedStore, ensure_database, sql_identifier
 
 
 @dataclass(frozen=True)
@@ -63,9 +63,11 @@ def read_source(spark: SparkSession, source: RelationalSource,
             .load())
 
 
-def import_table(spark: SparkSession, source: RelationalSource, target: str,
-                 key: str, where=None, num_partitions: int = 8) -> DataFrame:
-    """Copy the source (optionally filtered) to the Parquet table ``target``.
+def import_table(spark: SparkSession, source: RelationalSource, database: str,
+                 table: str, key: str, where=None, num_partitions: int = 8,
+                 location: str | None = None) -> DataFrame:
+    """Copy the source (optionally filtered) into the warehouse table
+    ``database.table`` (Parquet, replaced), creating the database if needed.
 
     The copy is range-partitioned on ``key`` so the warehouse files hold
     disjoint key ranges. Returns the written table.
@@ -73,8 +75,11 @@ def import_table(spark: SparkSession, source: RelationalSource, target: str,
     df = read_source(spark, source, key, num_partitions)
     if where is not None:
         df = df.where(where)
-    df.repartitionByRange(num_partitions, key).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    ensure_database(spark, database, location)
+    name = f"{sql_identifier(database)}.{sql_identifier(table)}"
+    (df.repartitionByRange(num_partitions, key).write.format("parquet")
+     .mode("overwrite").saveAsTable(name))
+    return spark.table(name)
 
 
 class IncrementalImport:
@@ -110,9 +115,11 @@ class IncrementalImport:
             cond = (check >= F.lit(last)) & cond
         increment = source.where(cond)
         batch_id = self.store.next_batch_id()
+        # Rows first, then the new mark; both count only once committed.
+        self.store.write_batch(increment, batch_id, commit=False)
         (self.spark.createDataFrame([(upper,)], "mark timestamp").write
          .mode("overwrite").parquet(f"{self.mark_path}/batch_id={batch_id}"))
-        self.store.write_batch(increment, batch_id)
+        self.store.commit_batch(batch_id)
         return self.spark.read.parquet(
             f"{self.store.path}/batches/batch_id={batch_id}")
 

@@ -138,10 +138,17 @@ class KeyedStore:
         return self._latest(raw.join(wanted, cond, "left_semi"))
 
     # -- writing ------------------------------------------------------------
-    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Replace batch ``batch_id`` with ``rows`` and commit it."""
+    def write_batch(self, rows: DataFrame, batch_id: int,
+                    commit: bool = True) -> None:
+        """Replace batch ``batch_id`` with ``rows`` and commit it (or leave
+        the commit to ``commit_batch`` when other writes must come first)."""
         (rows.write.mode("overwrite")
          .parquet(f"{self.path}/batches/batch_id={batch_id}"))
+        if commit:
+            self.commit_batch(batch_id)
+
+    def commit_batch(self, batch_id: int) -> None:
+        """Make batch ``batch_id`` visible to readers."""
         self._touch(f"{self.path}/_commits/{batch_id}")
 
     def next_batch_id(self) -> int:
