@@ -25,10 +25,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyline.operators import geo
 from tallyline.operators.visits import (ALL_COUNTERS, MESSAGE_KEY,
-                                        accepted_visits, count_counters,
+                                        accepted_visits, classify_messages,
+                                        count_counters,
                                         first_deliveries, merge_counters,
                                         rejected_messages, utc_day_key)
 from tallyline.sources.sinks import KeyedStore
+from tallyline.sources.tables import spread
 from tallyline.streaming.source import TopicSource, read_topic
 
 COUNTER_KEY = ("category", "clue", "date")
@@ -159,7 +161,7 @@ def geo_refresh_batch(bounds_loader: BoundsLoader, store: KeyedStore,
     """foreachBatch body: geolocate with a fresh read of the IP database and
     add the batch's counts to the stored counters."""
     def process(batch: DataFrame, batch_id: int) -> None:
-        visits = geo.geolocate(accepted_visits(batch), bounds_loader())
+        visits = geo.geolocate(accepted_visits(spread(batch)), bounds_loader())
         _batch_counters(store, count_counters(visits, counters), batch_id)
     return process
 
@@ -175,19 +177,25 @@ def visit_application_batch(bounds_loader: BoundsLoader, store: KeyedStore,
     so replaying a batch rewrites the same files.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        classified = classify_messages(spread(batch)).persist(
+            StorageLevel.MEMORY_AND_DISK)
         try:
-            (rejected_messages(batch).write.mode("overwrite")
-             .parquet(f"{rejects_path}/batch_id={batch_id}"))
-            visits = geo.geolocate(accepted_visits(batch), bounds_loader())
-            visits = visits.persist(StorageLevel.MEMORY_AND_DISK)
+            accepted = F.col("reason").isNull()
+            (classified.where(~accepted)
+             .select(*MESSAGE_KEY, "received_at", "value", "reason")
+             .write.mode("overwrite").parquet(f"{rejects_path}/batch_id={batch_id}"))
+            visits = classified.where(accepted).select(
+                *MESSAGE_KEY, "received_at", "url", "ip", "cookies", "host",
+                utc_day_key("received_at").alias("day"))
+            visits = geo.geolocate(visits, bounds_loader()).persist(
+                StorageLevel.MEMORY_AND_DISK)
             (visits.select("url", "ip", "cookies",
                            F.unix_millis("received_at").alias("time"))
              .write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}"))
             _batch_counters(store, count_counters(visits), batch_id)
             visits.unpersist()
         finally:
-            batch.unpersist()
+            classified.unpersist()
     return process
 
 
@@ -214,7 +222,7 @@ def dedup_batch(out: str, retention: str = "7 days") -> Callable[[DataFrame, int
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         store = KeyedStore(spark, out, MESSAGE_KEY)
-        firsts = first_deliveries(batch)
+        firsts = first_deliveries(spread(batch))
         earlier = [b for b in store.committed_batches() if b < batch_id]
         if earlier:
             horizon = batch.agg(F.min("received_at")).first()[0]
