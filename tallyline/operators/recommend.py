@@ -36,7 +36,11 @@ def visit_ratings(visits: DataFrame) -> DataFrame:
 def recommend_hosts(ratings: DataFrame, k: int = 10, rank: int = 16,
                     max_iter: int = 10, reg: float = 0.05, alpha: float = 4.0,
                     seed: int = 7) -> DataFrame:
-    """Top ``k`` unvisited hosts per visitor: ``visitor, rank, host, score``."""
+    """Up to ``k`` unvisited hosts per visitor: ``visitor, rank, host, score``.
+
+    The model's best ``2k`` hosts per visitor are scored and visited ones
+    dropped, so a visitor who already visited most of them gets fewer.
+    """
     visitors = with_position(ratings.select("visitor").distinct(),
                              [F.asc("visitor")], "visitor_idx")
     hosts = with_position(ratings.select("host").distinct(),

@@ -7,6 +7,8 @@ constants state the same results in DuckDB SQL over the same tables.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ GEO_PARTS = ("country", "province", "city", "county")
 
 # Parameters of the counter lookup and the merge split.
 LOOKUP_CATEGORY, LOOKUP_CLUE, LOOKUP_DATE = "host", "www.hotmall.example.com", 0
-MERGE_CUTOFF = "2025-03-15 00:00:00"
+MERGE_CUTOFF = dt.datetime(2025, 3, 15, tzinfo=dt.timezone.utc)
 
 
 def _visits(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,10 +164,10 @@ def statistics_lookup(spark: SparkSession, folder: str,
 
 
 def counter_merge(spark: SparkSession, folder: str,
-                  cutoff: str = MERGE_CUTOFF) -> DataFrame:
+                  cutoff: dt.datetime = MERGE_CUTOFF) -> DataFrame:
     """Counters before ``cutoff`` plus the increments from on or after it."""
     visits = enriched_visits(spark, folder)
-    at = F.to_timestamp(F.lit(cutoff))
+    at = F.lit(cutoff)
     current = count_counters(visits.where(F.col("received_at") < at))
     delta = count_counters(visits.where(F.col("received_at") >= at))
     return merge_counters(current, delta)

@@ -95,6 +95,18 @@ def start_enrich(spark: SparkSession, source: TopicSource, bounds: DataFrame,
     return _trigger(writer, trigger).start(out)
 
 
+def start_console_preview(spark: SparkSession, source: TopicSource,
+                          rows: int = 3, trigger: dict | None = None,
+                          checkpoint: str | None = None) -> StreamingQuery:
+    """Print the first ``rows`` raw messages of every micro-batch."""
+    writer = (read_topic(spark, source).select("value").writeStream
+              .format("console").option("numRows", rows)
+              .option("truncate", False))
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    return _trigger(writer, trigger).start()
+
+
 # ---------------------------------------------------------------- counters
 
 def counter_stream(spark: SparkSession, source: TopicSource, bounds: DataFrame,
