@@ -76,7 +76,9 @@ def date_keys(lines: DataFrame) -> DataFrame:
                        *calendar_keys(date), date.alias("order_time"))
 
 
-def _finance_select(classified: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+def finance_from_classified(classified: DataFrame,
+                            extra: tuple[str, ...] = ()) -> DataFrame:
+    """Finance rows of classified lines (plus ``extra`` line columns)."""
     return classified.where(F.col("reason").isNull()).select(
         "category", "order_num", "account_id",
         F.col("price").cast(PRICE_TYPE).alias("price"), "item",
@@ -85,7 +87,7 @@ def _finance_select(classified: DataFrame, extra: tuple[str, ...] = ()) -> DataF
 
 def finance(lines: DataFrame) -> DataFrame:
     """The typed finance table: one row per usable line."""
-    return _finance_select(classify_lines(lines))
+    return finance_from_classified(classify_lines(lines))
 
 
 def rejects(lines: DataFrame) -> DataFrame:
@@ -164,7 +166,7 @@ def dedup_statements(lines: DataFrame) -> DataFrame:
     file name, then the smallest line number. ``min`` over a struct
     aggregates partially, so heavily repeated numbers stay cheap.
     """
-    usable = _finance_select(classify_lines(lines),
+    usable = finance_from_classified(classify_lines(lines),
                              extra=("landed_at", "file_name", "line_no"))
     payload = [c for c in FINANCE_COLUMNS if c != "order_num"]
     best = usable.groupBy("order_num").agg(F.min(F.struct(

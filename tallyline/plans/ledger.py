@@ -59,7 +59,7 @@ def run_ledger_job(spark: SparkSession, lines: DataFrame,
     """
     ensure_database(spark, database, warehouse_location(spark, database))
     classified = ledger.classify_lines(lines)
-    finance_name = save_orc_table(ledger._finance_select(classified),
+    finance_name = save_orc_table(ledger.finance_from_classified(classified),
                                   database, "finance")
     rejects = classified.where(F.col("reason").isNotNull()).select(
         *ledger.LINE_KEY, "value", "reason")

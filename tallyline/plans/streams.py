@@ -168,7 +168,7 @@ FROM visit_messages"""
 
 STREAM_REJECTS_SQL = _visit_sql.VISIT_REJECTS_SQL
 
-STREAM_VISIT_ENRICH_SQL = "WITH " + _visit_sql._GEO_CTE + """
+STREAM_VISIT_ENRICH_SQL = "WITH " + _visit_sql.GEOLOCATED_VISITS_CTE + """
 SELECT topic_partition, msg_offset, received_at, url, ip, cookies, host, day,
   country, province, city, county FROM geo"""
 
@@ -179,5 +179,5 @@ STREAM_DAILY_COUNTS_SQL = (f"SELECT * FROM ({_visit_sql.VISIT_STATISTICS_SQL}) s
 
 STREAM_GEO_REFRESH_SQL = _visit_sql.VISITS_BY_PROVINCE_SQL
 
-STREAM_DEDUP_MESSAGES_SQL = ("WITH " + _visit_sql._FIRST_CTE
+STREAM_DEDUP_MESSAGES_SQL = ("WITH " + _visit_sql.FIRST_DELIVERIES_CTE
                              + "\nSELECT * FROM firsts")

@@ -217,7 +217,7 @@ def visit_log(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------ reference SQL
 
-_ACCEPTED_CTE = f"""
+ACCEPTED_VISITS_CTE = f"""
 parsed AS (
   SELECT topic_partition, msg_offset, msg_time, received_at, value,
          string_split(rtrim(value, '|'), '|') AS f
@@ -241,7 +241,7 @@ IP_NUMBER_SQL_EXPR = """CASE WHEN regexp_full_match({ip}, '[0-9]{{1,3}}\\.[0-9]{
     + TRY_CAST(string_split({ip}, '.')[3] AS BIGINT) * 256
     + TRY_CAST(string_split({ip}, '.')[4] AS BIGINT) END"""
 
-_GEO_CTE = _ACCEPTED_CTE + f""",
+GEOLOCATED_VISITS_CTE = ACCEPTED_VISITS_CTE + f""",
 rel AS (SELECT release_id, min(published_at) AS published_at
         FROM ip_bounds GROUP BY release_id),
 first_rel AS (SELECT release_id FROM rel ORDER BY published_at, release_id LIMIT 1),
@@ -266,10 +266,10 @@ geo AS (
   FROM located
 )"""
 
-VISIT_PARSE_SQL = f"""WITH {_ACCEPTED_CTE}
+VISIT_PARSE_SQL = f"""WITH {ACCEPTED_VISITS_CTE}
 SELECT topic_partition, msg_offset, received_at, url, ip, cookies FROM three"""
 
-VISIT_REJECTS_SQL = f"""WITH {_ACCEPTED_CTE}
+VISIT_REJECTS_SQL = f"""WITH {ACCEPTED_VISITS_CTE}
 SELECT topic_partition, msg_offset, received_at, value,
   CASE WHEN value IS NULL THEN 'null_value'
        WHEN len(string_split(rtrim(value, '|'), '|')) <> 3 THEN 'field_count'
@@ -278,13 +278,13 @@ FROM visit_messages m
 WHERE value IS NULL OR len(string_split(rtrim(value, '|'), '|')) <> 3
    OR nullif(regexp_extract(string_split(rtrim(value, '|'), '|')[1], '{HOST_PATTERN}', 1), '') IS NULL"""
 
-URL_HOST_SQL = f"""WITH {_ACCEPTED_CTE}
+URL_HOST_SQL = f"""WITH {ACCEPTED_VISITS_CTE}
 SELECT DISTINCT url, host FROM three"""
 
-IP_TO_LONG_SQL = f"""WITH {_ACCEPTED_CTE}
+IP_TO_LONG_SQL = f"""WITH {ACCEPTED_VISITS_CTE}
 SELECT ip, {IP_NUMBER_SQL_EXPR.format(ip='ip')} AS ip_num FROM (SELECT DISTINCT ip FROM three)"""
 
-IP_GEOLOCATE_SQL = f"""WITH {_GEO_CTE}
+IP_GEOLOCATE_SQL = f"""WITH {GEOLOCATED_VISITS_CTE}
 SELECT topic_partition, msg_offset, received_at, ip, ip_num, release_id,
   CASE WHEN ip_num IS NULL THEN NULL ELSE country END AS country,
   CASE WHEN ip_num IS NULL THEN NULL ELSE province END AS province,
@@ -292,7 +292,7 @@ SELECT topic_partition, msg_offset, received_at, ip, ip_num, release_id,
   CASE WHEN ip_num IS NULL THEN NULL ELSE county END AS county
 FROM geo"""
 
-IP_GEOLOCATE_FALLBACK_SQL = f"""WITH {_GEO_CTE}
+IP_GEOLOCATE_FALLBACK_SQL = f"""WITH {GEOLOCATED_VISITS_CTE}
 SELECT topic_partition, msg_offset, received_at, ip, release_id, fallback,
   country, province, city, county FROM geo"""
 
@@ -308,25 +308,25 @@ _BY = ("SELECT '{cat}' AS category, {col} AS clue, CAST(0 AS BIGINT) AS date, "
 _BY_DAY = ("SELECT '{cat}' AS category, {col} AS clue, day AS date, "
            "count(*) AS count FROM {src} GROUP BY {col}, day")
 
-VISITS_TOTAL_SQL = _counter_sql(_ACCEPTED_CTE, [_TOTAL.format(src="visits")])
+VISITS_TOTAL_SQL = _counter_sql(ACCEPTED_VISITS_CTE, [_TOTAL.format(src="visits")])
 VISITS_BY_HOST_SQL = _counter_sql(
-    _ACCEPTED_CTE, [_BY.format(cat="host", col="host", src="visits")])
+    ACCEPTED_VISITS_CTE, [_BY.format(cat="host", col="host", src="visits")])
 VISITS_BY_HOST_DAY_SQL = _counter_sql(
-    _ACCEPTED_CTE, [_BY_DAY.format(cat="host", col="host", src="visits")])
+    ACCEPTED_VISITS_CTE, [_BY_DAY.format(cat="host", col="host", src="visits")])
 VISITS_BY_PROVINCE_SQL = _counter_sql(
-    _GEO_CTE, [_BY.format(cat="province", col="province", src="geo")])
+    GEOLOCATED_VISITS_CTE, [_BY.format(cat="province", col="province", src="geo")])
 VISITS_BY_PROVINCE_DAY_SQL = _counter_sql(
-    _GEO_CTE, [_BY_DAY.format(cat="province", col="province", src="geo")])
+    GEOLOCATED_VISITS_CTE, [_BY_DAY.format(cat="province", col="province", src="geo")])
 VISITS_BY_COUNTRY_SQL = _counter_sql(
-    _GEO_CTE, [_BY.format(cat="country", col="country", src="geo")])
-VISIT_STATISTICS_SQL = _counter_sql(_GEO_CTE, [
+    GEOLOCATED_VISITS_CTE, [_BY.format(cat="country", col="country", src="geo")])
+VISIT_STATISTICS_SQL = _counter_sql(GEOLOCATED_VISITS_CTE, [
     _TOTAL.format(src="geo"),
     _BY.format(cat="host", col="host", src="geo"),
     _BY_DAY.format(cat="host", col="host", src="geo"),
     _BY.format(cat="province", col="province", src="geo"),
     _BY_DAY.format(cat="province", col="province", src="geo")])
 
-HOST_KEY_COUNTERS_SQL = f"""WITH {_ACCEPTED_CTE}
+HOST_KEY_COUNTERS_SQL = f"""WITH {ACCEPTED_VISITS_CTE}
 SELECT 'all:' || host AS key, count(*) AS count FROM visits GROUP BY host"""
 
 STATISTICS_LOOKUP_SQL = f"""SELECT * FROM ({VISIT_STATISTICS_SQL}) s
@@ -334,15 +334,15 @@ WHERE category = '{LOOKUP_CATEGORY}' AND clue = '{LOOKUP_CLUE}' AND date = {LOOK
 
 COUNTER_MERGE_SQL = VISIT_STATISTICS_SQL
 
-DISTINCT_VISITORS_BY_HOST_DAY_SQL = f"""WITH {_ACCEPTED_CTE}
+DISTINCT_VISITORS_BY_HOST_DAY_SQL = f"""WITH {ACCEPTED_VISITS_CTE}
 SELECT host, day, count(DISTINCT nullif(ip, '')) AS visitors, count(*) AS visits
 FROM visits GROUP BY host, day"""
 
-VISIT_LOG_SQL = f"""WITH {_ACCEPTED_CTE}
+VISIT_LOG_SQL = f"""WITH {ACCEPTED_VISITS_CTE}
 SELECT url, ip, cookies, CAST(floor(epoch_us(received_at) / 1000) AS BIGINT) AS time
 FROM visits"""
 
-_FIRST_CTE = """firsts AS (
+FIRST_DELIVERIES_CTE = """firsts AS (
   SELECT topic_partition, msg_offset, msg_time, value, received_at FROM (
     SELECT *, row_number() OVER (PARTITION BY topic_partition, msg_offset
       ORDER BY received_at ASC NULLS FIRST, msg_time ASC NULLS FIRST,
@@ -351,8 +351,8 @@ _FIRST_CTE = """firsts AS (
 )"""
 
 VISIT_STATISTICS_DEDUPLICATED_SQL = (
-    "WITH " + _FIRST_CTE + ",\n"
-    + _GEO_CTE.replace("FROM visit_messages WHERE", "FROM firsts WHERE", 1)
+    "WITH " + FIRST_DELIVERIES_CTE + ",\n"
+    + GEOLOCATED_VISITS_CTE.replace("FROM visit_messages WHERE", "FROM firsts WHERE", 1)
     + "\n" + "\nUNION ALL\n".join([
         _TOTAL.format(src="geo"),
         _BY.format(cat="host", col="host", src="geo"),
@@ -360,7 +360,7 @@ VISIT_STATISTICS_DEDUPLICATED_SQL = (
         _BY.format(cat="province", col="province", src="geo"),
         _BY_DAY.format(cat="province", col="province", src="geo")]))
 
-VISIT_QUALITY_BY_DAY_SQL = f"""WITH {_FIRST_CTE},
+VISIT_QUALITY_BY_DAY_SQL = f"""WITH {FIRST_DELIVERIES_CTE},
 rows AS (
   SELECT m.*, CAST(strftime(received_at AT TIME ZONE 'UTC', '%Y%m%d') AS BIGINT) AS day,
     string_split(rtrim(value, '|'), '|') AS f
