@@ -137,6 +137,29 @@ def refund_ratio(finance_rows: DataFrame, trade_category: str = TRADE_CATEGORY,
                        "refunds", ratio.alias("refund_ratio"))
 
 
+def monthly_closing_balance(lines: DataFrame) -> DataFrame:
+    """Balance after each account's last usable statement line of a month.
+
+    The last line is the one with the latest statement time, then the
+    latest landing, file name and line number. Lines whose balance field is
+    not a valid amount are skipped. ``max_by`` over a struct ordering key is
+    a partial aggregate, so a busy account is reduced on the map side.
+    """
+    c = classify_lines(lines)
+    raw_time = field("_fields", 10)
+    clock = F.split(F.substring_index(raw_time, " ", -1), ":", -1)
+    order = F.struct(F.col("order_time"),
+                     *[F.get(clock, i).try_cast("int") for i in range(3)],
+                     F.col("landed_at"), F.col("file_name"), F.col("line_no"))
+    usable = c.where(F.col("reason").isNull()).select(
+        "account_id", *calendar_keys("order_time")[1:2],
+        parse_amount(field("_fields", 8)).alias("balance"), order.alias("_at"))
+    usable = usable.where(F.col("balance").isNotNull())
+    return (usable.groupBy("account_id", "order_month")
+            .agg(F.max_by("balance", "_at").cast(PRICE_TYPE).alias("closing_balance"),
+                 F.count(F.lit(1)).alias("lines")))
+
+
 def category_monthly_totals(finance_rows: DataFrame) -> DataFrame:
     """Row count and money-in sum per (category, order_month)."""
     return (finance_rows.groupBy("category", "order_month")

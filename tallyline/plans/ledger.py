@@ -164,6 +164,11 @@ def refund_ratio_by_account(spark: SparkSession, folder: str) -> DataFrame:
     return ledger.refund_ratio(_finance(spark, folder))
 
 
+def account_monthly_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Closing balance per statement account and month."""
+    return ledger.monthly_closing_balance(_lines(spark, folder))
+
+
 def top_accounts_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return ledger.top_accounts_by_month(trade_amount_monthly(spark, folder))
 
@@ -309,6 +314,26 @@ SELECT account_id, order_month, trade_price, refund_price, refunds,
     AS refund_ratio
 FROM sums"""
 
+ACCOUNT_MONTHLY_BALANCE_SQL = f"""WITH {_LINES_CTE},
+usable AS (
+  SELECT f[5] AS account_id,
+    CAST(year(order_time) * 100 + month(order_time) AS INT) AS order_month,
+    CASE WHEN regexp_full_match(trim(f[9]), '{AMOUNT_SHAPE[2:-2]}')
+         THEN TRY_CAST(trim(f[9]) AS DECIMAL(38,18)) END AS balance,
+    order_time,
+    CAST(string_split(string_split(f[11], ' ')[-1], ':')[1] AS INT) AS h,
+    CAST(string_split(string_split(f[11], ' ')[-1], ':')[2] AS INT) AS m,
+    CAST(string_split(string_split(f[11], ' ')[-1], ':')[3] AS INT) AS s,
+    landed_at, file_name, line_no
+  FROM classified WHERE reason IS NULL
+)
+SELECT account_id, order_month,
+  CAST(arg_max(balance, (order_time, h, m, s, landed_at, file_name, line_no)) AS DECIMAL(38,18))
+    AS closing_balance,
+  count(*) AS lines
+FROM usable WHERE balance IS NOT NULL
+GROUP BY account_id, order_month"""
+
 STATEMENT_FILE_REPORT_SQL = f"""WITH {_LINES_CTE}
 SELECT file_name, min(landed_at) AS landed_at, count(*) AS lines,
   count(*) FILTER (WHERE reason IS NULL) AS usable,

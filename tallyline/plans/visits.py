@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions.ip import ip_to_long
@@ -206,6 +206,27 @@ def visit_quality_by_day(spark: SparkSession, folder: str) -> DataFrame:
                     .alias("redelivered")))
 
 
+# Days in the moving average of the province trend.
+TREND_DAYS = 7
+
+
+def province_visit_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily visits per province with a trailing 7-day moving average.
+
+    Visits are counted per (province, day) first; the window then runs over
+    those daily rows, partitioned by province, with a range frame over
+    day numbers, so days without visits count as zero.
+    """
+    daily = count_counters(enriched_visits(spark, folder), ["province_day"])
+    day_no = F.unix_date(F.to_date(F.col("date").cast("string"), "yyyyMMdd"))
+    w = (Window.partitionBy("clue").orderBy(day_no)
+         .rangeBetween(-(TREND_DAYS - 1), 0))
+    return daily.select(
+        F.col("clue").alias("province"), F.col("date").alias("day"),
+        F.col("count").alias("visits"),
+        F.round(F.sum("count").over(w) / F.lit(TREND_DAYS), 6).alias("visits_7d_avg"))
+
+
 def visit_log(spark: SparkSession, folder: str) -> DataFrame:
     """Append one log row per accepted visit and read the log back."""
     log = _visits(spark, folder).select(
@@ -417,3 +438,15 @@ def host_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Top unvisited hosts per visitor from implicit-feedback ALS."""
     from tallyline.operators.recommend import recommend_hosts, visit_ratings
     return recommend_hosts(visit_ratings(_visits(spark, folder)))
+
+PROVINCE_VISIT_TREND_SQL = f"""WITH {GEOLOCATED_VISITS_CTE},
+daily AS (SELECT province, day, count(*) AS visits FROM geo GROUP BY province, day),
+day_numbers AS (
+  SELECT *, CAST(strptime(CAST(day AS VARCHAR), '%Y%m%d') AS DATE) - DATE '1970-01-01' AS n
+  FROM daily
+)
+SELECT province, day, visits,
+  round(sum(visits) OVER (PARTITION BY province ORDER BY n
+        RANGE BETWEEN {TREND_DAYS - 1} PRECEDING AND CURRENT ROW) / {TREND_DAYS}, 6)
+    AS visits_7d_avg
+FROM day_numbers"""

@@ -34,6 +34,8 @@ CASES = [
     ("visit_quality_by_day", visits.visit_quality_by_day,
      visits.VISIT_QUALITY_BY_DAY_SQL),
     ("visit_log", visits.visit_log, visits.VISIT_LOG_SQL),
+    ("province_visit_trend", visits.province_visit_trend,
+     visits.PROVINCE_VISIT_TREND_SQL),
     ("ip_ranges", geo.ip_ranges, geo.IP_RANGES_SQL),
     ("ip_location_parts", geo.ip_location_parts, geo.IP_LOCATION_PARTS_SQL),
     ("ip_database_import", geo.ip_database_import, geo.IP_DATABASE_IMPORT_SQL),
@@ -52,6 +54,8 @@ CASES = [
     ("ledger_job", ledger.ledger_job, ledger.TRADE_AMOUNT_MONTHLY_SQL),
     ("category_monthly_totals", ledger.category_monthly_totals,
      ledger.CATEGORY_MONTHLY_TOTALS_SQL),
+    ("account_monthly_balance", ledger.account_monthly_balance,
+     ledger.ACCOUNT_MONTHLY_BALANCE_SQL),
     ("refund_ratio_by_account", ledger.refund_ratio_by_account,
      ledger.REFUND_RATIO_BY_ACCOUNT_SQL),
     ("top_accounts_by_month", ledger.top_accounts_by_month,
