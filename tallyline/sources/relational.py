@@ -46,9 +46,11 @@ def _key_bounds(df: DataFrame, key: str) -> tuple[int | None, int | None]:
 
 
 def read_source(spark: SparkSession, source: RelationalSource,
-                key: str | None = None, num_partitions: int = 8) -> DataFrame:
+                key: str | None = None, num_partitions: int | None = None
+                ) -> DataFrame:
     """Read the source; a JDBC source is split into ``num_partitions``
-    parallel ranges of the numeric ``key``."""
+    (default: the cluster's parallelism) ranges of the numeric ``key``."""
+    num_partitions = num_partitions or spark.sparkContext.defaultParallelism
     if source.format != "jdbc":
         return spark.read.format(source.format).options(**source.options) \
             .load(source.path)
@@ -64,7 +66,8 @@ def read_source(spark: SparkSession, source: RelationalSource,
 
 
 def import_table(spark: SparkSession, source: RelationalSource, database: str,
-                 table: str, key: str, where=None, num_partitions: int = 8,
+                 table: str, key: str, where=None,
+                 num_partitions: int | None = None,
                  location: str | None = None) -> DataFrame:
     """Copy the source (optionally filtered) into the warehouse table
     ``database.table`` (Parquet, replaced), creating the database if needed.
@@ -72,6 +75,7 @@ def import_table(spark: SparkSession, source: RelationalSource, database: str,
     The copy is range-partitioned on ``key`` so the warehouse files hold
     disjoint key ranges. Returns the written table.
     """
+    num_partitions = num_partitions or spark.sparkContext.defaultParallelism
     df = read_source(spark, source, key, num_partitions)
     if where is not None:
         df = df.where(where)
