@@ -206,6 +206,19 @@ def visit_quality_by_day(spark: SparkSession, folder: str) -> DataFrame:
                     .alias("redelivered")))
 
 
+# Inactivity that ends a visit session, in seconds.
+SESSION_GAP_SECONDS = 1800
+
+
+def visit_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Visitors' sessions: visits split by 30 minutes without a visit."""
+    from tallyline.operators.recommend import visitor_id
+    from tallyline.operators.sessions import session_summary, sessionize
+    visits = _visits(spark, folder).select(
+        visitor_id().alias("visitor"), "received_at", "host")
+    return session_summary(sessionize(visits, gap_seconds=SESSION_GAP_SECONDS))
+
+
 # Days in the moving average of the province trend.
 TREND_DAYS = 7
 
@@ -450,3 +463,26 @@ SELECT province, day, visits,
         RANGE BETWEEN {TREND_DAYS - 1} PRECEDING AND CURRENT ROW) / {TREND_DAYS}, 6)
     AS visits_7d_avg
 FROM day_numbers"""
+
+VISIT_SESSIONS_SQL = f"""WITH {ACCEPTED_VISITS_CTE},
+who AS (
+  SELECT *, regexp_extract(cookies, '(?:^|;\\s*)uid=([^;]*)', 1) AS uid FROM visits
+),
+v AS (
+  SELECT CASE WHEN uid <> '' THEN 'uid:' || uid ELSE 'ip:' || ip END AS visitor,
+         received_at, host FROM who
+),
+flagged AS (
+  SELECT *, CASE WHEN lag(received_at) OVER w IS NULL
+      OR epoch_us(received_at) - epoch_us(lag(received_at) OVER w) > {SESSION_GAP_SECONDS} * 1000000
+    THEN 1 ELSE 0 END AS st
+  FROM v WINDOW w AS (PARTITION BY visitor ORDER BY received_at)
+),
+numbered AS (
+  SELECT *, sum(st) OVER (PARTITION BY visitor ORDER BY received_at
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sn FROM flagged
+)
+SELECT visitor, min(received_at) AS session_start, max(received_at) AS session_end,
+  (epoch_us(max(received_at)) - epoch_us(min(received_at))) // 1000000 AS duration_seconds,
+  count(*) AS visits, count(DISTINCT host) AS hosts
+FROM numbered GROUP BY visitor, sn"""

@@ -36,6 +36,7 @@ CASES = [
     ("visit_log", visits.visit_log, visits.VISIT_LOG_SQL),
     ("province_visit_trend", visits.province_visit_trend,
      visits.PROVINCE_VISIT_TREND_SQL),
+    ("visit_sessions", visits.visit_sessions, visits.VISIT_SESSIONS_SQL),
     ("ip_ranges", geo.ip_ranges, geo.IP_RANGES_SQL),
     ("ip_location_parts", geo.ip_location_parts, geo.IP_LOCATION_PARTS_SQL),
     ("ip_database_import", geo.ip_database_import, geo.IP_DATABASE_IMPORT_SQL),
