@@ -1,6 +1,9 @@
 """Approximate aggregates with small, mergeable state.
 
-* Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``).
+* Distinct counts use DataSketches HLL sketches (``hll_sketch_agg``): a
+  few kilobytes per group, stored as binary, and mergeable with
+  ``hll_union_agg`` (per-day sketches give any longer span without
+  rereading visits).
 * Quantiles use Spark's ``percentile_approx`` summaries.
 * Heavy hitters use Misra-Gries summaries: each task folds its rows into at
   most ``k`` counters, the summaries are added per item across tasks and
@@ -82,6 +85,15 @@ def heavy_hitters(df: DataFrame, column: str, min_share: float,
             .select(F.col("item"), est.cast("bigint").alias("count_est")))
 
 
-def approx_distinct(column: str, rsd: float = 0.01):
-    """HyperLogLog++ distinct count of ``column`` with relative error ``rsd``."""
-    return F.approx_count_distinct(column, rsd)
+# log2 of the HLL sketch buckets: about 1.6 % relative standard error.
+HLL_LG_K = 12
+
+
+def distinct_sketch(column, lg_k: int = HLL_LG_K):
+    """Aggregate: HLL sketch (binary) of the non-NULL values of ``column``."""
+    return F.hll_sketch_agg(column, lg_k)
+
+
+def merged_estimate(sketch_column):
+    """Aggregate: estimated distinct count of the union of sketches."""
+    return F.hll_sketch_estimate(F.hll_union_agg(sketch_column, True))

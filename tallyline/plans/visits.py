@@ -425,18 +425,25 @@ FROM flags f LEFT JOIN kept k ON f.day = k.day GROUP BY f.day"""
 HEAVY_HITTER_SHARE = 0.01
 HEAVY_HITTER_COUNTERS = 1000
 
-# Relative standard deviation of the distinct visitor estimate.
-VISITOR_RSD = 0.02
+def visitor_sketches_by_host_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per host and day: an HLL sketch of the non-empty visitor IPs and the
+    exact visit count. Sketches merge into any span of days."""
+    from tallyline.operators.sketches import distinct_sketch
+    visits = _visits(spark, folder)
+    return (visits.groupBy("host", "day")
+            .agg(distinct_sketch(F.when(F.col("ip") != "", F.col("ip")))
+                 .alias("visitor_sketch"),
+                 F.count(F.lit(1)).alias("visits")))
 
 
 def approx_distinct_visitors_by_host_day(spark: SparkSession,
                                          folder: str) -> DataFrame:
-    """HyperLogLog++ estimate of distinct visitor IPs per host and day."""
-    visits = _visits(spark, folder)
-    return (visits.groupBy("host", "day")
-            .agg(F.approx_count_distinct(F.when(F.col("ip") != "", F.col("ip")),
-                                         VISITOR_RSD).alias("visitors_est"),
-                 F.count(F.lit(1)).alias("visits")))
+    """Estimated distinct visitor IPs per host and day, from HLL sketches."""
+    sketches = visitor_sketches_by_host_day(spark, folder)
+    return sketches.select(
+        "host", "day",
+        F.hll_sketch_estimate("visitor_sketch").cast("bigint").alias("visitors_est"),
+        "visits")
 
 
 def approx_top_hosts(spark: SparkSession, folder: str) -> DataFrame:

@@ -131,3 +131,14 @@ def test_positions_follow_the_order(spark):
     assert got == sorted(rows, key=lambda r: (-r[1], r[0]))
     positions = sorted(r["position"] for r in ranked.collect())
     assert positions == list(range(1, len(rows) + 1))
+
+
+def test_day_sketches_merge_into_host_totals(spark, small):
+    from tallyline.operators.sketches import merged_estimate
+    sketches = visit_plans.visitor_sketches_by_host_day(spark, small)
+    est = {r[0]: r[1] for r in sketches.groupBy("host").agg(
+        merged_estimate("visitor_sketch")).collect()}
+    exact = {r[0]: r[1] for r in visit_plans._visits(spark, small).where("ip <> ''")
+             .groupBy("host").agg(F.count_distinct("ip")).collect()}
+    for host, x in exact.items():
+        assert abs(est[host] - x) <= max(2, 0.05 * x)
