@@ -13,9 +13,11 @@ which adds at most one row per prefix per release. Visits then join on
 (release, prefix) with a ``between`` filter. The range table is a
 dimension whose size does not grow with traffic; its row count is checked
 before it is broadcast, and above the limit the join is shuffled on the
-same key instead (AQE splits skewed prefixes). The release schedule has
-one row per release and is broadcast into a nested-loop join after the
-same kind of check.
+same key instead (AQE splits skewed prefixes). The release in force is
+found the same way: each release is listed once per UTC day its validity
+touches, visits join on their day (clamped into the schedule's span) and
+the exact validity interval is checked in the join condition, so no
+nested-loop join is needed.
 
 Windows over the bounds are partitioned by release: one task per release
 orders that release's bounds, which is bounded by the size of one IP
@@ -30,8 +32,8 @@ from pyspark.sql import functions as F
 from tallyline.functions.ip import (LOCATION_PARTS, LOOPBACK_IP, ip_to_long,
                                     location_columns)
 
-# Default limits for broadcasting the release schedule and the range table.
-MAX_RELEASES = 1_000
+# Default limits for broadcasting the release days and the range table.
+MAX_RELEASE_DAYS = 1_000_000
 MAX_BROADCAST_RANGE_ROWS = 8_000_000
 
 
@@ -85,42 +87,67 @@ def distinct_ranges(bounds: DataFrame) -> DataFrame:
 
 
 def release_schedule(bounds: DataFrame) -> DataFrame:
-    """One row per release: ``release_id, valid_from, valid_to``.
+    """One row per release: ``release_id, published_at, valid_from, valid_to``.
 
     A release is in force from its ``published_at`` until the next release
     is published; the earliest release also covers everything before it
     (``valid_from`` NULL), the latest everything after (``valid_to`` NULL).
+    The window runs over one row per release.
     """
     releases = bounds.groupBy("release_id").agg(
         F.min("published_at").alias("published_at"))
     order = Window.orderBy("published_at", "release_id")
     return releases.select(
-        "release_id",
+        "release_id", "published_at",
         F.when(F.row_number().over(order) > 1, F.col("published_at"))
         .alias("valid_from"),
         F.lead("published_at").over(order).alias("valid_to"))
 
 
-def _bounds_size(bounds: DataFrame) -> tuple[int, int]:
+def utc_day_number(ts: Column | str) -> Column:
+    """Days since 1970-01-01 of a timestamp, in UTC."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("bigint")
+
+
+def release_days(bounds: DataFrame) -> DataFrame:
+    """Each release once per UTC day of its validity, within the span from
+    the first to the last publication: ``_day, _release, _from, _to``."""
+    schedule = release_schedule(bounds)
+    first = utc_day_number("published_at")
+    last = utc_day_number(F.coalesce("valid_to", "published_at"))
+    return schedule.select(
+        F.explode(F.sequence(first, last)).alias("_day"),
+        F.col("release_id").alias("_release"),
+        F.col("valid_from").alias("_from"), F.col("valid_to").alias("_to"))
+
+
+def _bounds_size(bounds: DataFrame) -> tuple[int, int, int]:
+    """Rows, releases and days between the first and last publication."""
     row = bounds.agg(F.count(F.lit(1)).alias("rows"),
-                     F.countDistinct("release_id").alias("releases")).first()
-    return int(row["rows"]), int(row["releases"])
+                     F.countDistinct("release_id").alias("releases"),
+                     (utc_day_number(F.max("published_at"))
+                      - utc_day_number(F.min("published_at"))).alias("span")).first()
+    return int(row["rows"]), int(row["releases"]), int(row["span"] or 0)
 
 
-def assign_release(df: DataFrame, schedule: DataFrame, ts_col: str,
-                   broadcast_schedule: bool = True) -> DataFrame:
+def assign_release(df: DataFrame, bounds: DataFrame, ts_col: str,
+                   broadcast_days: bool = True) -> DataFrame:
     """Add ``release_id``: the release in force at ``ts_col``."""
-    s = schedule.select(F.col("release_id").alias("_release"),
-                        F.col("valid_from").alias("_from"),
-                        F.col("valid_to").alias("_to"))
-    if broadcast_schedule:
-        s = F.broadcast(s)
+    days = release_days(bounds)
+    first_day = days.agg(F.min("_day")).scalar()
+    last_day = days.agg(F.max("_day")).scalar()
+    staged = df.withColumn("_vday", F.least(F.greatest(
+        utc_day_number(ts_col), first_day), last_day))
+    if broadcast_days:
+        days = F.broadcast(days)
     ts = F.col(ts_col)
-    cond = ((F.col("_from").isNull() | (ts >= F.col("_from")))
+    cond = ((F.col("_vday") == F.col("_day"))
+            & (F.col("_from").isNull() | (ts >= F.col("_from")))
             & (F.col("_to").isNull() | (ts < F.col("_to"))))
-    return (df.join(s, cond, "left")
+    return (staged.join(days, cond, "left")
             .withColumnRenamed("_release", "release_id")
-            .drop("_from", "_to"))
+            .drop("_vday", "_day", "_from", "_to"))
 
 
 def prefixed_ranges(bounds: DataFrame, prefix_bits: int = 16) -> DataFrame:
@@ -147,13 +174,12 @@ def geolocate(df: DataFrame, bounds: DataFrame, ip_col: str = "ip",
     (never NULL) when the release has no range for the address. Without it
     an invalid address has NULL parts. Row count is unchanged.
     """
-    rows, releases = _bounds_size(bounds)
-    if releases > MAX_RELEASES:
-        raise ValueError(f"{releases} IP database releases; at most "
-                         f"{MAX_RELEASES} are supported")
+    rows, releases, span_days = _bounds_size(bounds)
     shift = 32 - prefix_bits
     out = df.withColumn("ip_num", ip_to_long(ip_col))
-    out = assign_release(out, release_schedule(bounds), ts_col)
+    # One row per release and day of the publication span.
+    out = assign_release(out, bounds, ts_col,
+                         broadcast_days=span_days + releases <= MAX_RELEASE_DAYS)
     lookup: Column = F.col("ip_num")
     if fallback:
         lookup = F.coalesce(lookup, F.lit(LOOPBACK_IP).cast("bigint"))
