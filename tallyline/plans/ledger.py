@@ -6,6 +6,7 @@ Input tables: ``statement_lines`` (lines of landed statement files) and
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,12 +59,16 @@ def run_ledger_job(spark: SparkSession, lines: DataFrame,
     so the parse runs once. Returns the table names.
     """
     ensure_database(spark, database, warehouse_location(spark, database))
-    classified = ledger.classify_lines(lines)
-    finance_name = save_orc_table(ledger.finance_from_classified(classified),
-                                  database, "finance")
-    rejects = classified.where(F.col("reason").isNotNull()).select(
-        *ledger.LINE_KEY, "value", "reason")
-    rejects_name = save_orc_table(rejects, database, "statement_rejects")
+    # Parsed once, written twice (finance and quarantine).
+    classified = ledger.classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        finance_name = save_orc_table(ledger.finance_from_classified(classified),
+                                      database, "finance")
+        rejects = classified.where(F.col("reason").isNotNull()).select(
+            *ledger.LINE_KEY, "value", "reason")
+        rejects_name = save_orc_table(rejects, database, "statement_rejects")
+    finally:
+        classified.unpersist()
     monthly = ledger.trade_amount_monthly(spark.table(finance_name),
                                           trade_category)
     monthly_name = save_orc_table(monthly, database, "trade_amount_monthly")
