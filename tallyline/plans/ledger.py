@@ -50,17 +50,22 @@ def warehouse_location(spark: SparkSession, database: str) -> str:
 
 def run_ledger_job(spark: SparkSession, lines: DataFrame,
                    database: str = DEFAULT_DATABASE,
-                   trade_category: str = ledger.TRADE_CATEGORY) -> dict[str, str]:
+                   trade_category: str = ledger.TRADE_CATEGORY,
+                   reuse_parse: bool = True) -> dict[str, str]:
     """Parse statement lines into ``finance``, then ``trade_amount_monthly``.
 
     Both ORC tables are replaced; unusable lines are replaced in the
     quarantine table ``statement_rejects``. The database is created if
-    missing. The monthly totals are computed from the stored finance table,
-    so the parse runs once. Returns the table names.
+    missing. The monthly totals are computed from the stored finance table.
+    With ``reuse_parse`` the parsed lines are kept (memory, spilling to
+    disk) for the two writes; without it they are parsed twice, which
+    trades CPU for executor disk on very large inputs. Returns the table
+    names.
     """
     ensure_database(spark, database, warehouse_location(spark, database))
-    # Parsed once, written twice (finance and quarantine).
-    classified = ledger.classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = ledger.classify_lines(lines)
+    if reuse_parse:
+        classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         finance_name = save_orc_table(ledger.finance_from_classified(classified),
                                       database, "finance")
