@@ -219,6 +219,42 @@ def visit_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return session_summary(sessionize(visits, gap_seconds=SESSION_GAP_SECONDS))
 
 
+# Days after a visit in which a further visit to the same host counts as a
+# return.
+RETURN_WINDOW_DAYS = 7
+
+
+def host_return_visitors(spark: SparkSession, folder: str) -> DataFrame:
+    """Per host and UTC day: distinct visitors and how many of them visit the
+    same host again within the next seven days.
+
+    Visits are first reduced to distinct (host, visitor, day) rows. Each row
+    probes the seven following days as equi-join keys against the same set
+    (a left semi-join), so a visitor's days are never paired with each other
+    and the expansion is bounded by seven rows per visitor-day.
+    """
+    from tallyline.operators.geo import utc_day_number
+    from tallyline.operators.recommend import visitor_id
+    days = (_visits(spark, folder)
+            .select("host", visitor_id().alias("visitor"), "day",
+                    utc_day_number("received_at").alias("day_no"))
+            .distinct())
+    probes = days.select(
+        "host", "visitor", "day", "day_no",
+        F.explode(F.sequence(F.col("day_no") + 1,
+                             F.col("day_no") + RETURN_WINDOW_DAYS)).alias("_later"))
+    later = days.select("host", "visitor", F.col("day_no").alias("_later"))
+    returned = (probes.join(later, ["host", "visitor", "_later"], "left_semi")
+                .select("host", "visitor", "day").distinct()
+                .withColumn("_returned", F.lit(1)))
+    flagged = days.join(returned, ["host", "visitor", "day"], "left")
+    counts = flagged.groupBy("host", "day").agg(
+        F.count(F.lit(1)).alias("visitors"),
+        F.count("_returned").alias("returning"))
+    return counts.withColumn(
+        "return_rate", F.round(F.col("returning") / F.col("visitors"), 6))
+
+
 # Days in the moving average of the province trend.
 TREND_DAYS = 7
 
@@ -493,3 +529,23 @@ SELECT visitor, min(received_at) AS session_start, max(received_at) AS session_e
   (epoch_us(max(received_at)) - epoch_us(min(received_at))) // 1000000 AS duration_seconds,
   count(*) AS visits, count(DISTINCT host) AS hosts
 FROM numbered GROUP BY visitor, sn"""
+
+HOST_RETURN_VISITORS_SQL = f"""WITH {ACCEPTED_VISITS_CTE},
+who AS (
+  SELECT *, regexp_extract(cookies, '(?:^|;\\s*)uid=([^;]*)', 1) AS uid FROM visits
+),
+days AS (
+  SELECT DISTINCT host,
+    CASE WHEN uid <> '' THEN 'uid:' || uid ELSE 'ip:' || ip END AS visitor, day,
+    CAST(floor(epoch_us(received_at) / 86400000000) AS BIGINT) AS day_no
+  FROM who
+),
+flagged AS (
+  SELECT d.host, d.visitor, d.day,
+    EXISTS (SELECT 1 FROM days e WHERE e.host = d.host AND e.visitor = d.visitor
+            AND e.day_no > d.day_no AND e.day_no <= d.day_no + {RETURN_WINDOW_DAYS}) AS back
+  FROM days d
+)
+SELECT host, day, count(*) AS visitors, count(*) FILTER (WHERE back) AS returning,
+  round(count(*) FILTER (WHERE back) / count(*), 6) AS return_rate
+FROM flagged GROUP BY host, day"""
