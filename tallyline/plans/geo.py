@@ -14,10 +14,12 @@ def _bounds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ip_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Each bound with the start of its range in the same release."""
     return geo.ip_ranges(_bounds(spark, folder))
 
 
 def ip_location_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each bound's location split into its four parts and an address."""
     return geo.location_parts(_bounds(spark, folder))
 
 
@@ -30,10 +32,12 @@ def ip_database_import(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ip_range_coalesce(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of consecutive ranges with the same location, merged."""
     return geo.coalesce_ranges(_bounds(spark, folder))
 
 
 def geolocation_release_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Address intervals whose province differs between releases 1 and 2."""
     return geo.release_province_diff(_bounds(spark, folder), 1, 2)
 
 

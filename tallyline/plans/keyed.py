@@ -13,10 +13,12 @@ LOOKUP_FIELD = "host"
 
 
 def cell_put(spark: SparkSession, folder: str) -> DataFrame:
+    """Current cells: the latest write of every (row, family, qualifier)."""
     return keyed.cell_put(tables.cell_writes(spark, folder))
 
 
 def cell_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Current cells in key order with their position."""
     return keyed.cell_scan(cell_put(spark, folder))
 
 
@@ -29,10 +31,12 @@ def cell_get(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hash_get_all(spark: SparkSession, folder: str) -> DataFrame:
+    """One field map per hash key, latest write per field."""
     return keyed.hash_get_all(tables.hash_writes(spark, folder))
 
 
 def hash_field_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hash: its size, whether it has the field, and the value."""
     return keyed.hash_field_lookup(hash_get_all(spark, folder), LOOKUP_FIELD)
 
 

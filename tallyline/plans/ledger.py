@@ -100,14 +100,17 @@ def ledger_job(spark: SparkSession, folder: str) -> DataFrame:
 # ----------------------------------------------------------- stage queries
 
 def ledger_valid_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Statement lines with exactly eleven fields, as field arrays."""
     return ledger.valid_rows(_lines(spark, folder))
 
 
 def ledger_date_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Statement time of each eleven-field line with its calendar keys."""
     return ledger.date_keys(_lines(spark, folder))
 
 
 def ledger_finance(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed finance table: one row per usable statement line."""
     return _finance(spark, folder)
 
 
@@ -119,10 +122,12 @@ def ledger_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ledger_trades(spark: SparkSession, folder: str) -> DataFrame:
+    """Finance rows of the trade payment category."""
     return ledger.trades(_finance(spark, folder))
 
 
 def trade_amount_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact trade payment totals per account and month."""
     return ledger.trade_amount_monthly(_finance(spark, folder))
 
 
@@ -166,6 +171,7 @@ def catalog_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def category_monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Finance rows and money-in totals per category and month."""
     return ledger.category_monthly_totals(_finance(spark, folder))
 
 
@@ -180,23 +186,28 @@ def account_monthly_balance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_accounts_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten accounts with the largest trade totals in each month."""
     return ledger.top_accounts_by_month(trade_amount_monthly(spark, folder))
 
 
 def unmatched_statement_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Statement accounts with no shop account of that login."""
     return ledger.unmatched_accounts(_finance(spark, folder),
                                      tables.shop_accounts(spark, folder))
 
 
 def statement_file_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed file: lines, usable lines and rejects per reason."""
     return ledger.file_report(_lines(spark, folder))
 
 
 def ledger_dedup_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """One finance row per transaction number across re-exports."""
     return ledger.dedup_statements(_lines(spark, folder))
 
 
 def trade_amount_by_shop(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly trade totals with the matching shop account."""
     return ledger.trade_amount_by_shop(trade_amount_monthly(spark, folder),
                                        tables.shop_accounts(spark, folder))
 

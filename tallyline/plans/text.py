@@ -14,14 +14,17 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def word_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of tokens split on single spaces, empty tokens included."""
     return words.word_count(_lines(spark, folder))
 
 
 def word_count_filtered(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of tokens that are whole ASCII words."""
     return words.word_count_filtered(_lines(spark, folder))
 
 
 def word_count_sorted(spark: SparkSession, folder: str) -> DataFrame:
+    """Plain word counts with their place by frequency."""
     return words.by_frequency(words.word_count(_lines(spark, folder)))
 
 

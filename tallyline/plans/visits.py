@@ -89,26 +89,32 @@ def ip_geolocate_fallback(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- counters
 
 def visits_total(spark: SparkSession, folder: str) -> DataFrame:
+    """Overall counter ('', '', 0): all accepted visits, every delivery."""
     return count_counters(_visits(spark, folder), ["total"])
 
 
 def visits_by_host(spark: SparkSession, folder: str) -> DataFrame:
+    """All-time accepted visits per URL host (case kept)."""
     return count_counters(_visits(spark, folder), ["host"])
 
 
 def visits_by_host_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted visits per URL host and UTC receive day."""
     return count_counters(_visits(spark, folder), ["host_day"])
 
 
 def visits_by_province(spark: SparkSession, folder: str) -> DataFrame:
+    """All-time accepted visits per geolocated province."""
     return count_counters(enriched_visits(spark, folder), ["province"])
 
 
 def visits_by_province_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted visits per geolocated province and UTC receive day."""
     return count_counters(enriched_visits(spark, folder), ["province_day"])
 
 
 def visits_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """All-time accepted visits per geolocated country."""
     return count_counters(enriched_visits(spark, folder), ["country"],
                           clue_columns={"country": "country"})
 
