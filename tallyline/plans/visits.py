@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tallyline.functions.ip import ip_to_long
 from tallyline.functions.url import HOST_PATTERN
 from tallyline.operators import geo
-from tallyline.operators.visits import (accepted_visits, classify_messages,
+from tallyline.operators.visits import (MESSAGE_KEY, accepted_visits,
+                                        classify_messages,
                                         count_counters, first_deliveries,
                                         merge_counters, parsed_visits,
                                         rejected_messages, utc_day_key)
@@ -203,8 +204,11 @@ def visit_quality_by_day(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.when(accepted, 1)).alias("accepted"),
         F.count(F.when(~accepted, 1)).alias("rejected"),
         F.count(F.when(accepted & ip_to_long("ip").isNull(), 1)).alias("fallback"))
-    kept = (first_deliveries(messages)
-            .groupBy(utc_day_key("received_at").alias("day"))
+    # The first receipt of a message is its earliest received_at, so only
+    # (key, time) pairs cross the shuffle, never the message bodies.
+    firsts = (messages.groupBy(*MESSAGE_KEY)
+              .agg(F.min("received_at").alias("received_at")))
+    kept = (firsts.groupBy(utc_day_key("received_at").alias("day"))
             .agg(F.count(F.lit(1)).alias("_kept")))
     return (per_day.join(kept, "day", "left")
             .select("day", "deliveries", "accepted", "rejected", "fallback",
