@@ -265,6 +265,29 @@ def host_return_visitors(spark: SparkSession, folder: str) -> DataFrame:
         "return_rate", F.round(F.col("returning") / F.col("visitors"), 6))
 
 
+# Hosts kept per province and month.
+TOP_HOSTS_PER_PROVINCE = 10
+
+
+def province_top_hosts(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten hosts with most accepted visits per province and UTC month.
+
+    Visits are counted per (province, month, host) with a partial
+    aggregate; the filtered ``row_number`` is planned as a per-task top-k
+    before the shuffle by (province, month).
+    """
+    visits = enriched_visits(spark, folder).withColumn(
+        "month", (F.col("day") / 100).cast("bigint"))
+    counts = visits.groupBy("province", "month", "host").agg(
+        F.count(F.lit(1)).alias("visits"))
+    order = Window.partitionBy("province", "month").orderBy(
+        F.desc("visits"), F.asc("host"))
+    return (counts.withColumn("rank", F.row_number().over(order))
+            .where(F.col("rank") <= TOP_HOSTS_PER_PROVINCE)
+            .select("province", "month", F.col("rank").cast("int").alias("rank"),
+                    "host", "visits"))
+
+
 # Days in the moving average of the province trend.
 TREND_DAYS = 7
 
@@ -559,3 +582,13 @@ flagged AS (
 SELECT host, day, count(*) AS visitors, count(*) FILTER (WHERE back) AS returning,
   round(count(*) FILTER (WHERE back) / count(*), 6) AS return_rate
 FROM flagged GROUP BY host, day"""
+
+PROVINCE_TOP_HOSTS_SQL = f"""WITH {GEOLOCATED_VISITS_CTE},
+counts AS (
+  SELECT province, day // 100 AS month, host, count(*) AS visits
+  FROM geo GROUP BY province, day // 100, host
+)
+SELECT province, month, CAST(rank AS INT) AS rank, host, visits FROM (
+  SELECT *, row_number() OVER (PARTITION BY province, month
+    ORDER BY visits DESC, host ASC) AS rank FROM counts)
+WHERE rank <= {TOP_HOSTS_PER_PROVINCE}"""

@@ -39,6 +39,7 @@ CASES = [
     ("visit_sessions", visits.visit_sessions, visits.VISIT_SESSIONS_SQL),
     ("host_return_visitors", visits.host_return_visitors,
      visits.HOST_RETURN_VISITORS_SQL),
+    ("province_top_hosts", visits.province_top_hosts, visits.PROVINCE_TOP_HOSTS_SQL),
     ("ip_ranges", geo.ip_ranges, geo.IP_RANGES_SQL),
     ("ip_location_parts", geo.ip_location_parts, geo.IP_LOCATION_PARTS_SQL),
     ("ip_database_import", geo.ip_database_import, geo.IP_DATABASE_IMPORT_SQL),
