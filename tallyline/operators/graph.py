@@ -11,6 +11,7 @@ every round to keep lineage short.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,16 +55,19 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     ``nodes`` has a column ``node``; ``edges`` has ``a`` and ``b`` (both
     nodes). Nodes without edges are their own component.
     """
-    current = materialize(
-        edges.where(F.col("a") != F.col("b"))
-        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        .distinct(), "components-edges")
+    # The input edges feed only the first round; keeping them cached is
+    # enough. Every round's output is written, which cuts the lineage.
+    first = (edges.where(F.col("a") != F.col("b"))
+             .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+             .distinct().persist(StorageLevel.MEMORY_AND_DISK))
+    current = first
     for _ in range(MAX_ROUNDS):
         current = materialize(_small_star(_large_star(current)), "components-edges")
         if _is_star_forest(current):
             break
     else:
         raise RuntimeError(f"components did not converge in {MAX_ROUNDS} rounds")
+    first.unpersist()
     labelled = current.select(F.col("a").alias("node"), F.col("b").alias("component"))
     centres = current.select(F.col("b").alias("node"), F.col("b").alias("component"))
     labels = labelled.unionByName(centres).distinct()
