@@ -32,9 +32,12 @@ from pyspark.sql import functions as F
 from tallyline.functions.ip import (LOCATION_PARTS, LOOPBACK_IP, ip_to_long,
                                     location_columns)
 
-# Default limits for broadcasting the release days and the range table.
+# Default limits for broadcasting the release days and the range table. A
+# listed range row holds four longs and four short location strings, about
+# 100 bytes, so the range limit keeps the broadcast near 300 MB; a real
+# IPv4 database (a few hundred thousand ranges per release) stays far below.
 MAX_RELEASE_DAYS = 1_000_000
-MAX_BROADCAST_RANGE_ROWS = 8_000_000
+MAX_BROADCAST_RANGE_ROWS = 3_000_000
 
 
 def distinct_bounds(bounds: DataFrame) -> DataFrame:
