@@ -120,3 +120,16 @@ def test_accepted_plus_rejected_is_input(spark, small):
     from tallyline.sources.tables import visit_messages
     n = visit_messages(spark, small).count()
     assert _visits(spark, small).count() + visit_rejects(spark, small).count() == n
+
+
+def test_shuffled_range_join_matches_broadcast(spark, tiny):
+    from tallyline.plans.visits import _visits
+    from tallyline.sources.tables import ip_bounds
+
+    from .helpers import bag
+    visits, bounds = _visits(spark, tiny), ip_bounds(spark, tiny)
+    broadcast = geo.geolocate(visits, bounds)
+    shuffled = geo.geolocate(visits, bounds, max_broadcast_rows=0)
+    plan = shuffled._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan
+    assert bag(shuffled.collect()) == bag(broadcast.collect())
