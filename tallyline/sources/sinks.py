@@ -128,8 +128,10 @@ class KeyedStore:
         """Latest rows of the keys in ``keys`` only; other keys are dropped
         before the reduction."""
         raw = self._raw(before_batch)
-        if raw is None:
-            return None
+        return None if raw is None else self.latest_of_keys(raw, keys)
+
+    def latest_of_keys(self, raw: DataFrame, keys: DataFrame) -> DataFrame:
+        """Latest rows in ``raw`` (from ``raw_rows``) of the keys in ``keys``."""
         wanted = keys.select(*[F.col(k).alias("_k_" + k) for k in self.keys]).distinct()
         cond = None
         for k in self.keys:
