@@ -40,6 +40,9 @@ ENRICHED_COLUMNS = ("topic_partition", "msg_offset", "received_at", "url", "ip",
 
 BoundsLoader = Callable[[], DataFrame]
 
+# Snapshot a counter store every this many micro-batches.
+SNAPSHOT_EVERY = 20
+
 
 def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
@@ -120,9 +123,15 @@ def counter_stream(spark: SparkSession, source: TopicSource, bounds: DataFrame,
 
 def start_counter_sink(counts: DataFrame, store: KeyedStore, checkpoint: str,
                        trigger: dict | None = None) -> StreamingQuery:
-    """Upsert the absolute count of every changed key, per micro-batch."""
-    writer = (counts.writeStream.outputMode("update")
-              .foreachBatch(lambda df, batch_id: store.write_batch(df, batch_id))
+    """Upsert the absolute count of every changed key, per micro-batch, and
+    snapshot the store every ``SNAPSHOT_EVERY`` batches so readers never
+    scan more than that many batch folders."""
+    def write(df: DataFrame, batch_id: int) -> None:
+        store.write_batch(df, batch_id)
+        if (batch_id + 1) % SNAPSHOT_EVERY == 0:
+            store.snapshot(batch_id)
+
+    writer = (counts.writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, trigger).start()
 
@@ -152,10 +161,6 @@ def daily_counter_stream(spark: SparkSession, source: TopicSource,
 
 # ------------------------------------------------------ per-batch pipelines
 
-# Snapshot a counter store every this many micro-batches.
-SNAPSHOT_EVERY = 20
-
-
 def _batch_counters(store: KeyedStore, delta: DataFrame, batch_id: int) -> None:
     """Write previous + delta for the keys ``delta`` touches as batch
     ``batch_id``; snapshot the store every ``SNAPSHOT_EVERY`` batches."""

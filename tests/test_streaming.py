@@ -117,3 +117,14 @@ def test_hourly_windows_within_allowed_error(spark, tiny, topic, scratch):
     # window loses more than a few late visits.
     missing = sum(exact.values()) - sum(got.values())
     assert missing <= 0.05 * sum(exact.values())
+
+
+def test_counter_sink_snapshots_keep_reads_bounded(spark, tiny, topic, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "SNAPSHOT_EVERY", 2)
+    store = KeyedStore(spark, f"{scratch}/counters", ["category", "clue", "date"])
+    publish_segments(spark, tiny, topic, 0, SEGMENTS)
+    run_counters(spark, tiny, topic, store, f"{scratch}/ck")
+    snap, batches = store._plan(None)
+    assert snap is not None and len(batches) < 2
+    expected = visit_plans.visit_statistics(spark, tiny).collect()
+    assert bag(store.read().collect()) == bag(expected)
