@@ -62,25 +62,25 @@ class KeyedStore:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(conf), p
 
-    def _list_ids(self, folder: str) -> list[int]:
+    def list_markers(self, folder: str) -> list[int]:
         fs, p = self._fs_path(folder)
         if not fs.exists(p):
             return []
         return sorted(int(s.getPath().getName()) for s in fs.listStatus(p))
 
-    def _touch(self, path: str) -> None:
+    def touch_marker(self, path: str) -> None:
         fs, p = self._fs_path(path)
         fs.create(p, True).close()
 
     def committed_batches(self) -> list[int]:
         """Ids of committed batches, ascending."""
-        return self._list_ids(f"{self.path}/_commits")
+        return self.list_markers(f"{self.path}/_commits")
 
     def _plan(self, before_batch: int | None) -> tuple[int | None, list[int]]:
         """Newest usable snapshot and the committed batches after it."""
         batches = [b for b in self.committed_batches()
                    if before_batch is None or b < before_batch]
-        snaps = [s for s in self._list_ids(f"{self.path}/_snapshots")
+        snaps = [s for s in self.list_markers(f"{self.path}/_snapshots")
                  if before_batch is None or s < before_batch]
         snap = snaps[-1] if snaps else None
         if snap is not None:
@@ -151,7 +151,7 @@ class KeyedStore:
 
     def commit_batch(self, batch_id: int) -> None:
         """Make batch ``batch_id`` visible to readers."""
-        self._touch(f"{self.path}/_commits/{batch_id}")
+        self.touch_marker(f"{self.path}/_commits/{batch_id}")
 
     def next_batch_id(self) -> int:
         batches = self.committed_batches()
@@ -164,7 +164,7 @@ class KeyedStore:
             return
         current.write.mode("overwrite").parquet(
             f"{self.path}/snapshots/as_of={as_of}")
-        self._touch(f"{self.path}/_snapshots/{as_of}")
+        self.touch_marker(f"{self.path}/_snapshots/{as_of}")
 
     def compact(self) -> None:
         """Snapshot the store as of its latest committed batch."""

@@ -231,25 +231,49 @@ def dedup_batch(out: str, retention: str = "7 days") -> Callable[[DataFrame, int
 
     Within the batch the earliest delivery per (topic_partition,
     msg_offset) wins (``first_deliveries``). Messages already kept by an
-    earlier batch are removed with an anti-join against the output table
-    itself, limited to rows received within ``retention`` of this batch.
-    The output is written under the batch id and committed, so replays and
-    restarts neither lose nor duplicate messages.
+    earlier batch are removed with an anti-join against the keys kept
+    within ``retention`` of this batch. Those keys come from a seen-index,
+    rewritten every ``SNAPSHOT_EVERY`` batches with only the keys received
+    within two retention periods, plus the batches committed since; so the
+    rows and folders read per batch stay bounded. The output is written
+    under the batch id and committed, so replays and restarts neither lose
+    nor duplicate messages.
     """
+    index_root = f"{out.rstrip('/')}/seen"
+    index_marks = f"{out.rstrip('/')}/_seen"
+
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         store = KeyedStore(spark, out, MESSAGE_KEY)
         firsts = first_deliveries(spread(batch))
-        earlier = [b for b in store.committed_batches() if b < batch_id]
-        if earlier:
-            horizon = batch.agg(F.min("received_at")).first()[0]
-            seen = (spark.read.parquet(f"{store.path}/batches")
-                    .where(F.col("batch_id").isin(earlier))
-                    .where(F.col("received_at") >= F.lit(horizon)
-                           - F.expr(f"INTERVAL {retention}"))
-                    .select(*MESSAGE_KEY))
-            firsts = firsts.join(seen, list(MESSAGE_KEY), "left_anti")
+        horizon = F.lit(batch.agg(F.min("received_at")).first()[0]) \
+            - F.expr(f"INTERVAL {retention}")
+        indexes = [i for i in store.list_markers(index_marks) if i < batch_id]
+        newer = [b for b in store.committed_batches() if b < batch_id
+                 and (not indexes or b > indexes[-1])]
+        parts = []
+        if indexes:
+            parts.append(spark.read.parquet(f"{index_root}/as_of={indexes[-1]}"))
+        if newer:
+            root = f"{store.path}/batches"
+            parts.append(spark.read.option("basePath", root).parquet(
+                *[f"{root}/batch_id={b}" for b in newer])
+                .select(*MESSAGE_KEY, "received_at"))
+        seen = None
+        for part in parts:
+            part = part.select(*MESSAGE_KEY, "received_at")
+            seen = part if seen is None else seen.unionByName(part)
+        if seen is not None:
+            recent = seen.where(F.col("received_at") >= horizon).select(*MESSAGE_KEY)
+            firsts = firsts.join(recent, list(MESSAGE_KEY), "left_anti")
         store.write_batch(firsts, batch_id)
+        if (batch_id + 1) % SNAPSHOT_EVERY == 0:
+            kept = firsts.select(*MESSAGE_KEY, "received_at")
+            if seen is not None:
+                kept = kept.unionByName(seen.where(
+                    F.col("received_at") >= horizon - F.expr(f"INTERVAL {retention}")))
+            kept.write.mode("overwrite").parquet(f"{index_root}/as_of={batch_id}")
+            store.touch_marker(f"{index_marks}/{batch_id}")
     return process
 
 

@@ -128,3 +128,17 @@ def test_counter_sink_snapshots_keep_reads_bounded(spark, tiny, topic, scratch,
     assert snap is not None and len(batches) < 2
     expected = visit_plans.visit_statistics(spark, tiny).collect()
     assert bag(store.read().collect()) == bag(expected)
+
+
+def test_dedup_with_seen_index(spark, tiny, topic, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "SNAPSHOT_EVERY", 2)
+    publish_segments(spark, tiny, topic, 0, SEGMENTS)
+    out = f"{scratch}/dedup"
+    jobs.run_until_done(jobs.start_foreach_batch(
+        spark, file_topic(topic, max_files_per_trigger=1), jobs.dedup_batch(out),
+        f"{scratch}/ck"))
+    assert os.path.isdir(f"{out}/seen")
+    kept = KeyedStore(spark, out, ["topic_partition", "msg_offset"]).read()
+    cols = ["topic_partition", "msg_offset", "msg_time", "value", "received_at"]
+    expected = first_deliveries(visit_messages(spark, tiny)).select(*cols)
+    assert bag(kept.select(*cols).collect()) == bag(expected.collect())
