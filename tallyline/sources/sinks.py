@@ -87,6 +87,10 @@ class KeyedStore:
             batches = [b for b in batches if b > snap]
         return snap, batches
 
+    def visible(self) -> tuple[int | None, list[int]]:
+        """The snapshot a reader starts from and the batches it adds."""
+        return self._plan(None)
+
     # -- reading ------------------------------------------------------------
     def _raw(self, before_batch: int | None) -> DataFrame | None:
         snap, batches = self._plan(before_batch)

@@ -124,7 +124,7 @@ def test_counter_sink_snapshots_keep_reads_bounded(spark, tiny, topic, scratch,
     store = KeyedStore(spark, f"{scratch}/counters", ["category", "clue", "date"])
     publish_segments(spark, tiny, topic, 0, SEGMENTS)
     run_counters(spark, tiny, topic, store, f"{scratch}/ck")
-    snap, batches = store._plan(None)
+    snap, batches = store.visible()
     assert snap is not None and len(batches) < 2
     expected = visit_plans.visit_statistics(spark, tiny).collect()
     assert bag(store.read().collect()) == bag(expected)
