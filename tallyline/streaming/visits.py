@@ -246,8 +246,11 @@ def dedup_batch(out: str, retention: str = "7 days") -> Callable[[DataFrame, int
         spark = batch.sparkSession
         store = KeyedStore(spark, out, MESSAGE_KEY)
         firsts = first_deliveries(spread(batch))
-        horizon = F.lit(batch.agg(F.min("received_at")).first()[0]) \
-            - F.expr(f"INTERVAL {retention}")
+        earliest = batch.agg(F.min("received_at")).first()[0]
+        if earliest is None:
+            store.write_batch(firsts, batch_id)
+            return
+        horizon = F.lit(earliest) - F.expr(f"INTERVAL {retention}")
         indexes = [i for i in store.list_markers(index_marks) if i < batch_id]
         newer = [b for b in store.committed_batches() if b < batch_id
                  and (not indexes or b > indexes[-1])]
