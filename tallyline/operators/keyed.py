@@ -55,8 +55,11 @@ def latest_fields(writes: DataFrame) -> DataFrame:
 def hash_get_all(writes: DataFrame) -> DataFrame:
     """One row per hash: ``hkey, fields map, n_fields``.
 
-    Writes are reduced to one per field first, so a map is built from at
-    most one entry per distinct field; entries are sorted by field.
+    Writes are reduced to one per field first (a partial aggregate, so a
+    hash written millions of times is reduced on the map side), and a map
+    is built from at most one entry per distinct field; entries are sorted
+    by field. A hash's map is itself the output row, so its size is the
+    number of distinct fields of that hash.
     """
     latest = latest_fields(writes)
     entries = F.array_sort(F.collect_list(F.struct("field", "value")))
