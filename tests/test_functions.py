@@ -86,3 +86,31 @@ def test_space_tokens(spark):
                    ["tab\there"], ["end"]]
     exploded = one_col(spark, lines).select(F.explode(space_tokens("s")))
     assert exploded.count() == 4 + 2 + 1 + 0 + 2 + 1 + 1
+
+
+def python_ip_to_long(s):
+    if s is None:
+        return None
+    parts = s.split(".")
+    if len(parts) != 4:
+        return None
+    if not all(1 <= len(p) <= 3 and all(c in "0123456789" for c in p) for p in parts):
+        return None
+    octets = [int(p) for p in parts]
+    if any(o > 255 for o in octets):
+        return None
+    return octets[0] * 16777216 + octets[1] * 65536 + octets[2] * 256 + octets[3]
+
+
+def test_ip_to_long_against_python(spark):
+    import random
+    rng = random.Random(4)
+    pieces = ["0", "7", "10", "255", "256", "999", "010", "0010", "", " 1", "+1", "-1",
+              "a", "１", "1 "]
+    values = []
+    for _ in range(400):
+        n = rng.choice([3, 4, 4, 4, 5])
+        values.append(".".join(rng.choice(pieces) for _ in range(n)))
+    values += ["%d.%d.%d.%d" % tuple(rng.randrange(256) for _ in range(4)) for _ in range(100)]
+    got = [r[0] for r in one_col(spark, values).select(ip_to_long("s")).collect()]
+    assert got == [python_ip_to_long(v) for v in values]
