@@ -114,3 +114,36 @@ def test_ip_to_long_against_python(spark):
     values += ["%d.%d.%d.%d" % tuple(rng.randrange(256) for _ in range(4)) for _ in range(100)]
     got = [r[0] for r in one_col(spark, values).select(ip_to_long("s")).collect()]
     assert got == [python_ip_to_long(v) for v in values]
+
+
+def python_statement_date(s):
+    import re
+    m = re.fullmatch(r"([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})",
+                     s)
+    if not m:
+        return None
+    y, mo, d, h, mi, se = (int(x) for x in m.groups())
+    if h > 23 or mi > 59 or se > 59:
+        return None
+    try:
+        return dt.date(y, mo, d)
+    except ValueError:
+        return None
+
+
+def test_statement_date_against_python(spark):
+    import random
+    rng = random.Random(8)
+    values = []
+    for _ in range(400):
+        y = rng.choice(["2024", "2025", "0999", "24", "20240"])
+        mo = rng.choice(["1", "01", "2", "02", "12", "13", "0", "001"])
+        d = rng.choice(["1", "09", "28", "29", "30", "31", "32", "0"])
+        h = rng.choice(["0", "00", "9", "23", "24"])
+        mi = rng.choice(["0", "59", "60", "5"])
+        se = rng.choice(["0", "59", "60", "7"])
+        sep = rng.choice([" ", " ", " ", "T", "  "])
+        tail = rng.choice(["", "", "", ".0", " "])
+        values.append(f"{y}-{mo}-{d}{sep}{h}:{mi}:{se}{tail}")
+    got = [r[0] for r in one_col(spark, values).select(statement_date("s")).collect()]
+    assert got == [python_statement_date(v) for v in values]
