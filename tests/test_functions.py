@@ -147,3 +147,24 @@ def test_statement_date_against_python(spark):
         values.append(f"{y}-{mo}-{d}{sep}{h}:{mi}:{se}{tail}")
     got = [r[0] for r in one_col(spark, values).select(statement_date("s")).collect()]
     assert got == [python_statement_date(v) for v in values]
+
+
+def test_url_host_against_python(spark):
+    import random
+    import re
+
+    from tallyline.functions.url import HOST_PATTERN
+    rng = random.Random(6)
+    schemes = ["http://", "https://", "ftp://", "HTTP://", "x+y.z://", "1http://", "", "http:/"]
+    users = ["", "", "u@", "u:p@", "@"]
+    hosts = ["a.example.com", "A_b.Example.COM", "[::1]", "", "h.example.com", "例子.example"]
+    tails = ["", "/", "/p?q=1", "?id=1", "#x", ":8080/", ":", "/a b"]
+    values = [rng.choice(schemes) + rng.choice(users) + rng.choice(hosts) + rng.choice(tails)
+              for _ in range(400)]
+
+    def expected(url):
+        m = re.match(HOST_PATTERN, url)
+        return (m.group(1) or None) if m else None
+
+    got = [r[0] for r in one_col(spark, values).select(url_host("s")).collect()]
+    assert got == [expected(v) for v in values]
