@@ -8,8 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.llm.byte_pairs import decode_ids, encode_texts, read_ranks
+from tallyline.llm.fingerprints import edited_fingerprints
+from tallyline.llm.licenses import find_licenses
 from tallyline.llm.mixing import mix_sources
 from tallyline.llm.near_duplicates import near_duplicates
+from tallyline.llm.nearest import top_inner_products
 from tallyline.llm.personal_data import KINDS, find_personal_data, span_list
 from tallyline.llm.toxicity import ToxicityModel, toxicity_scores, train_toxicity
 from tallyline.sources.tables import table_path
@@ -71,3 +74,23 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` at a similarity of 0.85."""
     return near_duplicates(read_documents(spark, folder), percent=85)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """``query_id, rank, vec_id, score``: the 20 best partners of every
+    twentieth vector, with components rounded down to 64ths."""
+    vectors = spark.read.parquet(table_path(folder, "embeddings")).select("vec_id", F.transform(
+        "embedding", lambda x: F.when(~F.isnan(x) & (F.abs(x) < float("inf")),
+                                      F.floor(x.cast("double") * 64))).alias("vector"))
+    return top_inner_products(vectors, vectors.where("vec_id % 20 = 0"), 20)
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """``doc_id, license, coverage, start, end``: licence notices in texts."""
+    return find_licenses(read_documents(spark, folder))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint, and how near an edited copy and the next
+    document come to it."""
+    return edited_fingerprints(read_documents(spark, folder))
