@@ -9,9 +9,9 @@ pair counts only after its full shingle sets have been compared.
 Groups of candidates are never expanded into all pairs. Equal sets are merged
 before anything is compared. Within a band, members are compared with one
 centre, the member that shares most bands with others (the original of a
-family of edited copies). Members it does not match elect a further centre,
-until a pass over all bands confirms no new link. Components of the confirmed
-links are found by distributed star contraction.
+family of edited copies). Components of the confirmed links are found by
+distributed star contraction. Bands whose members are not connected by then
+elect a further centre, until a pass confirms no new link.
 """
 
 from __future__ import annotations
@@ -107,33 +107,39 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("a", "b"))
 
 
-def _links(groups: DataFrame, docs: DataFrame, percent: int) -> DataFrame | None:
-    """Confirmed links between different shingle sets; None without candidates."""
+def _linked_sets(groups: DataFrame, docs: DataFrame, percent: int) -> DataFrame | None:
+    """``set_key, component`` of the sets that share a band with another, by
+    confirmed links; None if there are no such sets."""
     bands = groups.select("set_key", F.explode("bands").alias("band"))
     # The counts are written before they are joined: two plain shuffles can be
     # split by Spark when one band holds a large share of the rows.
     shared = materialize(bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"),
                          "shared-bands")
     members = materialize(bands.join(shared, "band"), "band-members")
-    if members.isEmpty():
-        return None
     popular = materialize(members.groupBy("set_key").agg(F.sum("n").alias("weight")),
                           "band-weights")
+    if popular.isEmpty():
+        return None
     members = materialize(members.join(popular, "set_key").select(
         "band", "set_key", F.struct("weight", "set_key").alias("rank")), "ranked-members")
     wanted = popular.join(groups, "set_key").select("doc_id").distinct()
-    sets = (docs.join(wanted, "doc_id", "left_semi").select("text")
+    # Texts are shuffled at every size, not only where the ids are many.
+    sets = (docs.join(wanted.hint("merge"), "doc_id", "left_semi").select("text")
             .mapInArrow(_full_sets, "set_key string, shingles array<bigint>")
             .dropDuplicates(["set_key"])
             .join(popular.select("set_key"), "set_key", "left_semi"))
     sets = materialize(sets, "shingle-sets")
 
+    nodes = popular.select(F.col("set_key").alias("node"))
+    components = popular.select("set_key", F.col("set_key").alias("component"))
     links = tried = None
-    waiting = members
+    apart = members.withColumn("component", F.col("set_key"))
     while True:
-        centres = materialize(waiting.groupBy("band").agg(
-            F.max("rank")["set_key"].alias("centre")), "band-centres")
-        pairs = (members.join(centres, "band").where("set_key != centre")
+        centres = materialize(apart.groupBy("band").agg(
+            F.max(F.struct("rank", "component")).alias("c")).select(
+            "band", F.col("c.rank.set_key").alias("centre"), F.col("c.component").alias("of")),
+            "band-centres")
+        pairs = (apart.join(centres, "band").where("component != of")
                  .select(F.greatest("set_key", "centre").alias("a"),
                          F.least("set_key", "centre").alias("b")).distinct())
         if tried is not None:
@@ -141,15 +147,24 @@ def _links(groups: DataFrame, docs: DataFrame, percent: int) -> DataFrame | None
         pairs = materialize(pairs, "candidate-pairs")
         found = materialize(_confirmed(pairs, sets, percent), "confirmed-pairs")
         if found.isEmpty():
-            return links if links is not None else found
-        links = found if links is None else links.unionByName(found)
+            return components
         tried = pairs if tried is None else tried.unionByName(pairs)
-        matched = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        waiting = materialize(
-            waiting.join(centres, "band").where("set_key != centre")
-            .join(matched.select(F.col("a").alias("set_key"), F.col("b").alias("centre")),
-                  ["set_key", "centre"], "left_anti")
-            .select("band", "set_key", "rank"), "waiting-members")
+        links = found if links is None else links.unionByName(found)
+        components = materialize(connected_components(nodes, links).select(
+            F.col("node").alias("set_key"), "component"), "linked-sets")
+        # Go on with bands whose members aren't connected yet. The component of
+        # the last centre stands aside, so that another one elects the next.
+        placed = materialize(members.join(components, "set_key"), "placed-members")
+        mixed_bands = materialize(placed.groupBy("band").agg(
+            F.min("component").alias("low"), F.max("component").alias("high"))
+            .where("low != high").select("band"), "unconnected-bands")
+        last = centres.join(components, F.col("centre") == F.col("set_key")).select(
+            "band", F.col("component").alias("passed"))
+        apart = materialize(
+            placed.join(mixed_bands, "band").join(materialize(last, "passed-centres"), "band", "left")
+            .withColumn("rank", F.when(F.col("component").eqNullSafe(F.col("passed")), F.struct(
+                F.lit(0).cast("bigint").alias("weight"), F.col("rank.set_key").alias("set_key")))
+                .otherwise(F.col("rank"))).drop("passed"), "unconnected-members")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -173,13 +188,9 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
         signed.where("set_key is not null").groupBy("set_key")
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"),
              F.first("bands").alias("bands")), "shingle-groups")
-    links = _links(groups, docs, percent)
+    linked = _linked_sets(groups, docs, percent)
     label = groups.select("set_key", "n", F.col("doc_id").alias("component_id"))
-    if links is not None:
-        ends = links.select(F.col("a").alias("node")).unionByName(
-            links.select(F.col("b").alias("node")))
-        linked = materialize(connected_components(ends, links), "linked-sets").select(
-            F.col("node").alias("set_key"), "component")
+    if linked is not None:
         least = (linked.join(groups.select("set_key", "doc_id"), "set_key")
                  .groupBy("component").agg(F.min("doc_id").alias("least")))
         label = (label.join(linked.join(least, "component").select("set_key", "least"),
