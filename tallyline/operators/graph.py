@@ -4,14 +4,14 @@ The algorithm of Kiveris et al. ("Connected Components in MapReduce and
 Beyond", SoCC 2014) rewrites the edge set until every component is a star
 around its smallest node. Each step is a partial ``min`` aggregation per
 node plus one join, so a hub with millions of neighbours is reduced on the
-map side and its join partition is split by AQE. Rounds needed grow with
+map side. The minima are written before they are joined: with a plain shuffle
+on both sides of the join, AQE splits a hub's partition over several tasks. Rounds needed grow with
 log² of the component size. The edge set is written to the shared folder
 every round to keep lineage short.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +27,8 @@ def _undirected(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     both = _undirected(edges)
-    low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    low = materialize(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")),
+                      "components-least")
     return (both.where(F.col("v") > F.col("u")).join(low, "u")
             .select(F.col("v").alias("a"), F.col("m").alias("b")).distinct())
 
@@ -35,7 +36,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     oriented = edges.select(F.greatest("a", "b").alias("u"),
                             F.least("a", "b").alias("v"))
-    low = oriented.groupBy("u").agg(F.min("v").alias("m"))
+    low = materialize(oriented.groupBy("u").agg(F.min("v").alias("m")), "components-least")
     leaves = oriented.join(low, "u").select(F.col("v").alias("a"),
                                             F.col("m").alias("b"))
     centres = low.select(F.col("u").alias("a"), F.col("m").alias("b"))
@@ -55,19 +56,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     ``nodes`` has a column ``node``; ``edges`` has ``a`` and ``b`` (both
     nodes). Nodes without edges are their own component.
     """
-    # The input edges feed only the first round; keeping them cached is
-    # enough. Every round's output is written, which cuts the lineage.
-    first = (edges.where(F.col("a") != F.col("b"))
+    # The input edges and every round's output are written, which cuts the lineage.
+    current = materialize((edges.where(F.col("a") != F.col("b"))
              .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-             .distinct().persist(StorageLevel.MEMORY_AND_DISK))
-    current = first
+             .distinct()), "components-edges")
     for _ in range(MAX_ROUNDS):
         current = materialize(_small_star(_large_star(current)), "components-edges")
         if _is_star_forest(current):
             break
     else:
         raise RuntimeError(f"components did not converge in {MAX_ROUNDS} rounds")
-    first.unpersist()
     labelled = current.select(F.col("a").alias("node"), F.col("b").alias("component"))
     centres = current.select(F.col("b").alias("node"), F.col("b").alias("component"))
     labels = labelled.unionByName(centres).distinct()
@@ -80,4 +78,5 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 def with_component_size(components: DataFrame) -> DataFrame:
     """Add ``size``: nodes in the component (counted with a partial aggregate)."""
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return components.join(sizes, "component").select("node", "component", "size")
+    return components.join(materialize(sizes, "component-sizes"), "component").select(
+        "node", "component", "size")

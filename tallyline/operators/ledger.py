@@ -60,6 +60,15 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         reason.alias("reason"))
 
 
+def fail_on_bad_values(classified: DataFrame) -> DataFrame:
+    """``classified`` lines, failing on the first with a bad time or amount."""
+    place = F.concat_ws(":", "file_name", F.col("line_no").cast("string"))
+    return classified.withColumn("reason", F.when(
+        F.col("reason").isin(REASON_TIME, REASON_AMOUNT),
+        F.raise_error(F.concat_ws(" ", "reason", F.lit("in"), place)).cast("string"))
+        .otherwise(F.col("reason")))
+
+
 def valid_rows(lines: DataFrame) -> DataFrame:
     """Lines with exactly eleven fields: ``file_name, line_no, fields``."""
     fields = split_fields("value", "\t")

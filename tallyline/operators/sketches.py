@@ -5,84 +5,31 @@
   ``hll_union_agg`` (per-day sketches give any longer span without
   rereading visits).
 * Quantiles use Spark's ``percentile_approx`` summaries.
-* Heavy hitters use Misra-Gries summaries: each task folds its rows into at
-  most ``k`` counters, the summaries are added per item across tasks and
-  reduced once more by the (k+1)-th largest sum. Every estimate is at most
-  the true count and at least the true count minus ``N / (k + 1)``, so only
-  ``k`` rows per task cross the shuffle whatever the skew.
+* Heavy hitters use DataSketches frequent-item sketches (``approx_top_k``),
+  which hold a bounded number of counters whatever the skew.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _misra_gries_partition(column: str, k: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            items = batch[column].dropna()
-            total += len(batch)
-            counters = counters.add(items.value_counts(), fill_value=0)
-            if len(counters) > k:
-                cut = counters.nlargest(k + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        out = pd.DataFrame({"item": counters.index.astype(str),
-                            "count": counters.astype("int64").to_numpy(),
-                            "rows": 0})
-        yield pd.concat([out, pd.DataFrame({"item": [None], "count": [0],
-                                            "rows": [total]})],
-                        ignore_index=True)
-    return summarize
-
-
 def heavy_hitters(df: DataFrame, column: str, min_share: float,
                   k: int | None = None) -> DataFrame:
     """Items holding at least ``min_share`` of rows: ``item, count_est``.
 
-    ``count_est`` underestimates by at most ``rows / (k + 1)``, so the
-    report threshold sits one error bound below ``min_share``: every item
-    at or above ``min_share`` is reported, and no item whose share is below
-    ``min_share - 1/(k+1)``. ``k`` must keep that error below half of
-    ``min_share``; by default it keeps it below a quarter.
+    One aggregate keeps up to ``k`` counters (by default 100 for each item
+    that can hold the share), which errs by a few ``rows / k`` at most. The
+    threshold sits a quarter of ``min_share`` lower, so no such item is missed.
     """
-    if k is None:
-        k = int(4 / min_share)
-    if 1.0 / (k + 1) > min_share / 2:
-        raise ValueError(f"k={k} counters cannot separate a {min_share} share")
-    summaries = df.select(column).mapInPandas(
-        _misra_gries_partition(column, k),
-        "item string, count bigint, rows bigint")
-    # Sum the summaries per item (distributed), then keep only the k+1
-    # largest: an item outside them has an estimate of at most zero.
-    merged = (summaries.where(F.col("item").isNotNull()).groupBy("item")
-              .agg(F.sum("count").alias("c")))
-    top = (merged.orderBy(F.desc("c"), F.asc("item")).limit(k + 1)
-           .withColumn("rows", F.lit(0).cast("bigint")))
-    total = summaries.agg(F.sum("rows").alias("rows")).select(
-        F.lit(None).cast("string").alias("item"), F.lit(0).cast("bigint").alias("c"),
-        "rows")
-    # At most k + 2 rows meet here.
-    candidates = top.unionByName(total)
-    everything = Window.rowsBetween(Window.unboundedPreceding,
-                                    Window.unboundedFollowing)
-    with_cut = candidates.select(
-        "item", "c",
-        F.sum("rows").over(everything).alias("_n"),
-        F.count("item").over(everything).alias("_listed"),
-        F.min(F.when(F.col("item").isNotNull(), F.col("c"))).over(everything)
-        .alias("_smallest"))
-    cut = F.when(F.col("_listed") == k + 1, F.col("_smallest")).otherwise(F.lit(0))
-    est = F.col("c") - cut
-    threshold = (F.lit(min_share) - F.lit(1.0 / (k + 1))) * F.col("_n")
-    return (with_cut.where(F.col("item").isNotNull() & (est > 0)
-                           & (est >= threshold))
-            .select(F.col("item"), est.cast("bigint").alias("count_est")))
+    most = int(1 / min_share)
+    k = k or 100 * most
+    found = df.agg(F.count(F.lit(1)).alias("n"), F.expr(
+        f"approx_top_k(`{column}`, {2 * most}, {k})").alias("top"))
+    return (found.select("n", F.inline("top")).where(
+        F.col("item").isNotNull() & (F.col("count") >= 0.75 * min_share * F.col("n")))
+        .select("item", F.col("count").alias("count_est")))
 
 
 # log2 of the HLL sketch buckets: about 1.6 % relative standard error.

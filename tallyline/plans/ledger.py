@@ -51,7 +51,8 @@ def warehouse_location(spark: SparkSession, database: str) -> str:
 def run_ledger_job(spark: SparkSession, lines: DataFrame,
                    database: str = DEFAULT_DATABASE,
                    trade_category: str = ledger.TRADE_CATEGORY,
-                   reuse_parse: bool = True) -> dict[str, str]:
+                   reuse_parse: bool = True,
+                   on_error: str = "quarantine") -> dict[str, str]:
     """Parse statement lines into ``finance``, then ``trade_amount_monthly``.
 
     Both ORC tables are replaced; unusable lines are replaced in the
@@ -59,11 +60,16 @@ def run_ledger_job(spark: SparkSession, lines: DataFrame,
     missing. The monthly totals are computed from the stored finance table.
     With ``reuse_parse`` the parsed lines are kept (memory, spilling to
     disk) for the two writes; without it they are parsed twice, which
-    trades CPU for executor disk on very large inputs. Returns the table
-    names.
+    trades CPU for executor disk on very large inputs. With ``on_error`` set
+    to ``fail``, a line with a bad time or amount fails the job instead.
+    Returns the table names.
     """
+    if on_error not in ("quarantine", "fail"):
+        raise ValueError(f"on_error must be quarantine or fail, not {on_error!r}")
     ensure_database(spark, database, warehouse_location(spark, database))
     classified = ledger.classify_lines(lines)
+    if on_error == "fail":
+        classified = ledger.fail_on_bad_values(classified)
     if reuse_parse:
         classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -84,11 +90,11 @@ def run_ledger_job(spark: SparkSession, lines: DataFrame,
 def run_ledger_job_on_folder(spark: SparkSession, input_folder: str,
                              database: str = DEFAULT_DATABASE,
                              trade_category: str = ledger.TRADE_CATEGORY,
-                             ) -> dict[str, str]:
+                             on_error: str = "quarantine") -> dict[str, str]:
     """The ledger job over a folder of landed statement text files."""
     from tallyline.sources.landing import read_statement_folder
     return run_ledger_job(spark, read_statement_folder(spark, input_folder),
-                          database, trade_category)
+                          database, trade_category, on_error=on_error)
 
 
 def ledger_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -421,7 +427,9 @@ def trade_amount_monthly_incremental(spark: SparkSession, folder: str) -> DataFr
             .orderBy("d").collect()]
 
     def landed_on(day):
-        return lines.where(utc_day == F.lit(day))
+        # A plain range of times, which the scan uses to skip row groups.
+        start, end = (F.timestamp_seconds(F.lit((day + k) * 86400)) for k in (0, 1))
+        return lines.where((F.col("landed_at") >= start) & (F.col("landed_at") < end))
 
     totals = IncrementalTradeTotals(spark, path)
     for day in days:

@@ -17,11 +17,13 @@ from tallyline.session import work_dir
 from tallyline.sources import tables
 from tallyline.sources.sinks import KeyedStore
 from tallyline.streaming import visits as jobs
-from tallyline.streaming.source import table_topic
+from tallyline.streaming.source import file_topic, table_topic
 
 COUNTER_KEY = ["category", "clue", "date"]
 
 # Trigger of the enrichment job: one micro-batch every ten seconds.
+# Segments, and so at most micro-batches, of the topic that is read in two runs.
+RESTART_SEGMENTS = 6
 ENRICH_TRIGGER = {"processingTime": "10 seconds"}
 
 
@@ -48,15 +50,11 @@ def stream_visit_enrich(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{base}/out")
 
 
-def _run_counters(spark: SparkSession, folder: str, purpose: str,
-                  restarts: int = 0) -> DataFrame:
+def _run_counters(spark: SparkSession, folder: str, purpose: str) -> DataFrame:
     base = work_dir(spark, purpose)
     store = KeyedStore(spark, f"{base}/counters", COUNTER_KEY)
-    for _ in range(restarts + 1):
-        counts = jobs.counter_stream(spark, table_topic(folder),
-                                     tables.ip_bounds(spark, folder))
-        jobs.run_until_done(jobs.start_counter_sink(
-            counts, store, f"{base}/checkpoint"))
+    counts = jobs.counter_stream(spark, table_topic(folder), tables.ip_bounds(spark, folder))
+    jobs.run_until_done(jobs.start_counter_sink(counts, store, f"{base}/checkpoint"))
     return store.read() if store.committed_batches() else _no_counters(spark)
 
 
@@ -75,8 +73,19 @@ def stream_counter_sink(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_restart(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the counting stream, stop it, start it again from its checkpoint."""
-    return _run_counters(spark, folder, "stream-restart", restarts=1)
+    """Count the topic in several micro-batches, stop after the second, and
+    start again from the checkpoint with the rest of the input to come."""
+    base = work_dir(spark, "stream-restart")
+    (tables.visit_messages(spark, folder).repartitionByRange(RESTART_SEGMENTS, "received_at")
+     .write.parquet(f"{base}/topic"))
+    topic = file_topic(f"{base}/topic", max_files_per_trigger=1)
+    store = KeyedStore(spark, f"{base}/counters", COUNTER_KEY)
+    bounds = tables.ip_bounds(spark, folder)
+    jobs.stop_after(jobs.start_counter_sink(
+        jobs.counter_stream(spark, topic, bounds), store, f"{base}/checkpoint"), store, 2)
+    jobs.run_until_done(jobs.start_counter_sink(
+        jobs.counter_stream(spark, topic, bounds), store, f"{base}/checkpoint"))
+    return store.read() if store.committed_batches() else _no_counters(spark)
 
 
 def stream_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,8 +125,7 @@ def stream_dedup_messages(spark: SparkSession, folder: str) -> DataFrame:
     jobs.run_until_done(jobs.start_foreach_batch(
         spark, table_topic(folder), jobs.dedup_batch(f"{base}/out"),
         f"{base}/checkpoint"))
-    store = KeyedStore(spark, f"{base}/out", MESSAGE_KEY)
-    kept = store.read()
+    kept = jobs.kept_messages(spark, f"{base}/out").read()
     if kept is None:
         return spark.createDataFrame([], "topic_partition int, msg_offset bigint, "
                                          "msg_time timestamp, value string, "

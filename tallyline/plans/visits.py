@@ -238,10 +238,8 @@ def host_return_visitors(spark: SparkSession, folder: str) -> DataFrame:
     """Per host and UTC day: distinct visitors and how many of them visit the
     same host again within the next seven days.
 
-    Visits are first reduced to distinct (host, visitor, day) rows. Each row
-    probes the seven following days as equi-join keys against the same set
-    (a left semi-join), so a visitor's days are never paired with each other
-    and the expansion is bounded by seven rows per visitor-day.
+    Visits are first reduced to distinct (host, visitor, day) rows; a visitor
+    returns if the next of their days at the host is near enough.
     """
     from tallyline.operators.geo import utc_day_number
     from tallyline.operators.recommend import visitor_id
@@ -249,15 +247,9 @@ def host_return_visitors(spark: SparkSession, folder: str) -> DataFrame:
             .select("host", visitor_id().alias("visitor"), "day",
                     utc_day_number("received_at").alias("day_no"))
             .distinct())
-    probes = days.select(
-        "host", "visitor", "day", "day_no",
-        F.explode(F.sequence(F.col("day_no") + 1,
-                             F.col("day_no") + RETURN_WINDOW_DAYS)).alias("_later"))
-    later = days.select("host", "visitor", F.col("day_no").alias("_later"))
-    returned = (probes.join(later, ["host", "visitor", "_later"], "left_semi")
-                .select("host", "visitor", "day").distinct()
-                .withColumn("_returned", F.lit(1)))
-    flagged = days.join(returned, ["host", "visitor", "day"], "left")
+    following = F.lead("day_no").over(Window.partitionBy("host", "visitor").orderBy("day_no"))
+    flagged = days.withColumn("_returned", F.when(
+        following - F.col("day_no") <= RETURN_WINDOW_DAYS, 1))
     counts = flagged.groupBy("host", "day").agg(
         F.count(F.lit(1)).alias("visitors"),
         F.count("_returned").alias("returning"))

@@ -71,11 +71,6 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/tallyline/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` usable (reliable, shared folder)."""
-    shared_root(spark)
-
-
 def materialize(df, purpose: str):
     """Write ``df`` as a Parquet table under the shared root and read it back.
 

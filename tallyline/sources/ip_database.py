@@ -61,10 +61,15 @@ def _decode_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def read_ip_database_files(spark: SparkSession, paths: str | list[str],
                            strict: bool = False) -> DataFrame:
-    """``file, record_no, end_ip, location`` for every record of every file."""
+    """``file, record_no, end_ip, location`` for every record of every file.
+
+    With ``strict``, a file under 512 KiB fails the read as incomplete.
+    """
     files = spark.read.format("binaryFile").load(paths)
     if strict:
-        files = files.where(F.col("length") >= STRICT_MIN_BYTES)
+        files = files.withColumn("content", F.when(
+            F.col("length") >= STRICT_MIN_BYTES, F.col("content")).otherwise(F.raise_error(
+                F.concat(F.lit("too small for an IP database: "), F.col("path")))))
     return files.select("path", "content").mapInPandas(_decode_files, BOUNDS_SCHEMA)
 
 

@@ -48,12 +48,18 @@ def save_orc_table(df: DataFrame, database: str, table: str) -> str:
 
 
 class KeyedStore:
-    """Upsert table of rows keyed by ``keys``, stored as batch folders."""
+    """Upsert table of rows keyed by ``keys``, stored as batch folders.
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+    Readers see each key's newest row, or with ``least`` the one that is
+    smallest in that column.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str],
+                 least: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
+        self.least = least
 
     # -- markers ------------------------------------------------------------
     def _fs_path(self, path: str):
@@ -117,8 +123,9 @@ class KeyedStore:
     def _latest(self, raw: DataFrame) -> DataFrame:
         value_cols = [c for c in raw.columns if c not in self.keys
                       and c != "batch_id"]
-        latest = raw.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*value_cols), "batch_id").alias("_v"))
+        chosen = (F.min_by(F.struct(*value_cols), F.struct(self.least, "batch_id"))
+                  if self.least else F.max_by(F.struct(*value_cols), "batch_id"))
+        latest = raw.groupBy(*self.keys).agg(chosen.alias("_v"))
         return latest.select(*self.keys,
                              *[F.col("_v." + c).alias(c) for c in value_cols])
 

@@ -48,6 +48,14 @@ def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
 
 
+def stop_after(query: StreamingQuery, store: KeyedStore, batches: int) -> None:
+    """Stop ``query`` once ``store`` has so many batches, as an operator might
+    at any moment; its checkpoint says where to go on."""
+    while query.isActive and len(store.committed_batches()) < batches:
+        query.awaitTermination(0.05)
+    query.stop()
+
+
 def run_until_done(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query, or drain and stop a timed one."""
     if query.isActive:
@@ -98,18 +106,6 @@ def start_enrich(spark: SparkSession, source: TopicSource, bounds: DataFrame,
     return _trigger(writer, trigger).start(out)
 
 
-def start_console_preview(spark: SparkSession, source: TopicSource,
-                          rows: int = 3, trigger: dict | None = None,
-                          checkpoint: str | None = None) -> StreamingQuery:
-    """Print the first ``rows`` raw messages of every micro-batch."""
-    writer = (read_topic(spark, source).select("value").writeStream
-              .format("console").option("numRows", rows)
-              .option("truncate", False))
-    if checkpoint:
-        writer = writer.option("checkpointLocation", checkpoint)
-    return _trigger(writer, trigger).start()
-
-
 # ---------------------------------------------------------------- counters
 
 def counter_stream(spark: SparkSession, source: TopicSource, bounds: DataFrame,
@@ -137,11 +133,11 @@ def start_counter_sink(counts: DataFrame, store: KeyedStore, checkpoint: str,
 
 
 def daily_counter_stream(spark: SparkSession, source: TopicSource,
-                         bounds: DataFrame, watermark: str = "1 hour") -> DataFrame:
+                         bounds: DataFrame) -> DataFrame:
     """Per-day host and province counters keyed by a one-day window.
 
-    Keying on ``window(received_at, '1 day')`` (UTC days) with a watermark
-    lets Spark drop a day's state once the stream has moved past it.
+    Days have no end: a delivery counts for its day however late it comes, so
+    the state holds one count for each key and day of the result.
     """
     visits = geo.geolocate(accepted_visits(read_topic(spark, source)), bounds)
     keyed = visits.select(
@@ -150,7 +146,7 @@ def daily_counter_stream(spark: SparkSession, source: TopicSource,
             F.struct(F.lit("host").alias("category"), F.col("host").alias("clue")),
             F.struct(F.lit("province").alias("category"),
                      F.col("province").alias("clue")))).alias("k"))
-    counts = (keyed.withWatermark("received_at", watermark)
+    counts = (keyed
               .groupBy(F.col("k.category").alias("category"),
                        F.col("k.clue").alias("clue"),
                        F.window("received_at", "1 day").alias("w"))
@@ -226,57 +222,26 @@ def start_foreach_batch(spark: SparkSession, source: TopicSource,
 
 # ------------------------------------------------------------------- dedup
 
-def dedup_batch(out: str, retention: str = "7 days") -> Callable[[DataFrame, int], None]:
+def kept_messages(spark: SparkSession, path: str) -> KeyedStore:
+    """The store of deduplicated messages at ``path``: each message has the row
+    of its earliest receipt, in whichever batch that was delivered."""
+    return KeyedStore(spark, path, MESSAGE_KEY, least="received_at")
+
+
+def dedup_batch(out: str) -> Callable[[DataFrame, int], None]:
     """foreachBatch body keeping each message once, at its first receipt.
 
-    Within the batch the earliest delivery per (topic_partition,
-    msg_offset) wins (``first_deliveries``). Messages already kept by an
-    earlier batch are removed with an anti-join against the keys kept
-    within ``retention`` of this batch. Those keys come from a seen-index,
-    rewritten every ``SNAPSHOT_EVERY`` batches with only the keys received
-    within two retention periods, plus the batches committed since; so the
-    rows and folders read per batch stay bounded. The output is written
-    under the batch id and committed, so replays and restarts neither lose
-    nor duplicate messages.
+    A batch writes the earliest delivery of each of its messages; readers of
+    ``kept_messages`` and its snapshots take the earliest of all batches. So a
+    redelivery adds nothing however late it comes, an earlier receipt wins
+    even if it is delivered last, and no batch has to read what came before.
+    Rows are written under the batch id, so replays change nothing.
     """
-    index_root = f"{out.rstrip('/')}/seen"
-    index_marks = f"{out.rstrip('/')}/_seen"
-
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        store = KeyedStore(spark, out, MESSAGE_KEY)
-        firsts = first_deliveries(spread(batch))
-        earliest = batch.agg(F.min("received_at")).first()[0]
-        if earliest is None:
-            store.write_batch(firsts, batch_id)
-            return
-        horizon = F.lit(earliest) - F.expr(f"INTERVAL {retention}")
-        indexes = [i for i in store.list_markers(index_marks) if i < batch_id]
-        newer = [b for b in store.committed_batches() if b < batch_id
-                 and (not indexes or b > indexes[-1])]
-        parts = []
-        if indexes:
-            parts.append(spark.read.parquet(f"{index_root}/as_of={indexes[-1]}"))
-        if newer:
-            root = f"{store.path}/batches"
-            parts.append(spark.read.option("basePath", root).parquet(
-                *[f"{root}/batch_id={b}" for b in newer])
-                .select(*MESSAGE_KEY, "received_at"))
-        seen = None
-        for part in parts:
-            part = part.select(*MESSAGE_KEY, "received_at")
-            seen = part if seen is None else seen.unionByName(part)
-        if seen is not None:
-            recent = seen.where(F.col("received_at") >= horizon).select(*MESSAGE_KEY)
-            firsts = firsts.join(recent, list(MESSAGE_KEY), "left_anti")
-        store.write_batch(firsts, batch_id)
+        store = kept_messages(batch.sparkSession, out)
+        store.write_batch(first_deliveries(spread(batch)), batch_id)
         if (batch_id + 1) % SNAPSHOT_EVERY == 0:
-            kept = firsts.select(*MESSAGE_KEY, "received_at")
-            if seen is not None:
-                kept = kept.unionByName(seen.where(
-                    F.col("received_at") >= horizon - F.expr(f"INTERVAL {retention}")))
-            kept.write.mode("overwrite").parquet(f"{index_root}/as_of={batch_id}")
-            store.touch_marker(f"{index_marks}/{batch_id}")
+            store.snapshot(batch_id)
     return process
 
 

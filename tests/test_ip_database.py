@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import struct
 
+import pytest
+
 from tallyline.sources.ip_database import (STRICT_MIN_BYTES, ranges_from_files,
                                            read_ip_database_files)
 
@@ -36,8 +38,10 @@ def test_round_trip(spark, scratch):
     rows = read_ip_database_files(spark, folder).collect()
     small = sorted((r["end_ip"], r["location"]) for r in rows if r["file"].endswith("small.dat"))
     assert small == BOUNDS
-    strict = {r["file"].rsplit("/", 1)[1] for r in read_ip_database_files(spark, folder, strict=True).collect()}
-    assert strict == {"full.dat"}
+    full = os.path.join(folder, "full.dat")
+    assert read_ip_database_files(spark, full, strict=True).count() == len(BOUNDS) - 1
+    with pytest.raises(Exception, match="too small for an IP database"):
+        read_ip_database_files(spark, folder, strict=True).collect()
     ranges = {(r["file"].rsplit("/", 1)[1], r["start_ip"], r["end_ip"])
               for r in ranges_from_files(spark, folder).collect()}
     assert ("full.dat", 2130706432, 4294967295) in ranges

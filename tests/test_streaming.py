@@ -91,7 +91,7 @@ def test_dedup_stream_keeps_first_receipt(spark, tiny, topic, scratch):
     jobs.run_until_done(jobs.start_foreach_batch(
         spark, file_topic(topic, max_files_per_trigger=1), jobs.dedup_batch(out),
         f"{scratch}/ck"))
-    kept = KeyedStore(spark, out, ["topic_partition", "msg_offset"]).read()
+    kept = jobs.kept_messages(spark, out).read()
     cols = ["topic_partition", "msg_offset", "msg_time", "value", "received_at"]
     expected = first_deliveries(visit_messages(spark, tiny)).select(*cols)
     assert bag(kept.select(*cols).collect()) == bag(expected.collect())
@@ -130,15 +130,15 @@ def test_counter_sink_snapshots_keep_reads_bounded(spark, tiny, topic, scratch,
     assert bag(store.read().collect()) == bag(expected)
 
 
-def test_dedup_with_seen_index(spark, tiny, topic, scratch, monkeypatch):
+def test_dedup_with_snapshots(spark, tiny, topic, scratch, monkeypatch):
     monkeypatch.setattr(jobs, "SNAPSHOT_EVERY", 2)
     publish_segments(spark, tiny, topic, 0, SEGMENTS)
     out = f"{scratch}/dedup"
     jobs.run_until_done(jobs.start_foreach_batch(
         spark, file_topic(topic, max_files_per_trigger=1), jobs.dedup_batch(out),
         f"{scratch}/ck"))
-    assert os.path.isdir(f"{out}/seen")
-    kept = KeyedStore(spark, out, ["topic_partition", "msg_offset"]).read()
+    assert jobs.kept_messages(spark, out).visible()[0] is not None
+    kept = jobs.kept_messages(spark, out).read()
     cols = ["topic_partition", "msg_offset", "msg_time", "value", "received_at"]
     expected = first_deliveries(visit_messages(spark, tiny)).select(*cols)
     assert bag(kept.select(*cols).collect()) == bag(expected.collect())
