@@ -14,6 +14,7 @@ from tallyline.llm.mixing import mix_sources
 from tallyline.llm.near_duplicates import near_duplicates
 from tallyline.llm.nearest import top_inner_products
 from tallyline.llm.personal_data import KINDS, find_personal_data, span_list
+from tallyline.llm.repeats import without_repeats
 from tallyline.llm.toxicity import ToxicityModel, toxicity_scores, train_toxicity
 from tallyline.sources.tables import table_path
 
@@ -94,3 +95,10 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint, and how near an edited copy and the next
     document come to it."""
     return edited_fingerprints(read_documents(spark, folder))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """``doc_id, n_bytes, n_removed, n_spans, kept_sha256``: documents without
+    50-byte strings that an earlier document has."""
+    return without_repeats(read_documents(spark, folder)).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
