@@ -30,6 +30,7 @@ WINDOW = 50
 ANCHOR = 24
 SHARD_BYTES = 1 << 24
 MANY_STRETCHES = 2000
+_TEXTS_AT_ONCE = 4000
 _PLACES = WINDOW - ANCHOR + 1  # anchors' places in a window
 
 
@@ -90,29 +91,22 @@ def _starts(ordered: np.ndarray) -> np.ndarray:
         else np.zeros(0, np.int64)
 
 
-def repeated_windows(stretches: list[bytes], doc_ids: np.ndarray) -> list[list[int]]:
-    """For each stretch, the starts of windows that an earlier document has."""
+def repeated_ranges_of(stretches: list[bytes], doc_ids: np.ndarray) -> tuple[np.ndarray, ...]:
+    """What an earlier document has of each stretch: its number, start, end."""
     data = np.frombuffer(b"".join(stretches), np.uint8)
     sizes = np.array([len(s) for s in stretches], np.int64)
-    begin = np.cumsum(sizes) - sizes
-    of = np.repeat(np.arange(len(stretches)), sizes - WINDOW + 1)
-    at = np.arange(len(of)) - np.repeat(np.cumsum(sizes - WINDOW + 1) - (sizes - WINDOW + 1),
-                                        sizes - WINDOW + 1)
-    rank = suffix_ranks(data)[begin[of] + at]
+    windows = sizes - WINDOW + 1
+    of = np.repeat(np.arange(len(stretches)), windows)
+    at = np.arange(len(of)) - np.repeat(np.cumsum(windows) - windows, windows)
+    rank = suffix_ranks(data)[np.repeat(np.cumsum(sizes) - sizes, windows) + at]
     order = np.lexsort((doc_ids[of], rank))
     least = doc_ids[of[order]][_starts(rank[order])]
     hit = np.sort(order[doc_ids[of[order]] > least])
-    out: list[list[int]] = [[] for _ in stretches]
-    for k, p in zip(of[hit].tolist(), at[hit].tolist()):
-        out[k].append(p)
-    return out
-
-
-def _runs(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Merged (start, end) of the windows at ascending ``starts``."""
-    cut = np.r_[True, starts[1:] > starts[:-1] + WINDOW] if len(starts) else np.zeros(0, bool)
-    first = np.flatnonzero(cut)
-    return starts[first], starts[np.r_[first[1:], len(starts)] - 1] + WINDOW if len(starts) else starts
+    of, at = of[hit], at[hit]
+    if not len(hit):
+        return of, at, at
+    first = np.flatnonzero(np.r_[True, (of[1:] != of[:-1]) | (at[1:] > at[:-1] + WINDOW)])
+    return of[first], at[first], at[np.r_[first[1:], len(at)] - 1] + WINDOW
 
 
 def _in_two_documents(hashes: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
@@ -148,7 +142,8 @@ def _local_anchors(ranges: int):
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bounds = np.linspace(-(2 ** 63), 2 ** 63, ranges + 1)[1:-1].astype(np.int64)
-        for batch in batches:
+        for batch in (b.slice(k, _TEXTS_AT_ONCE) for b in batches
+                      for k in range(0, len(b), _TEXTS_AT_ONCE)):
             ids, row, found = batch.column(0).to_numpy(zero_copy_only=False), 0, []
             for data, offsets in slices(batch.column(1)):
                 for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
@@ -197,7 +192,7 @@ def _merged_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _stretch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of all windows of each run that starts in ``firsts``."""
-    for batch in batches:
+    for batch in (b.slice(k, 500) for b in batches for k in range(0, len(b), 500)):
         rows = []
         for doc_id, text, text_hash, firsts in zip(*(c.to_pylist() for c in batch.columns)):
             data = (text or "").encode()
@@ -225,22 +220,22 @@ def _as_batch(rows: list[tuple]) -> pa.RecordBatch:
 def _search_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """All of a shard's stretches at once; its size is bounded by the shards'
     number."""
-    table = pa.Table.from_batches(list(batches)) if batches else None
-    if table is None or not len(table):
+    batches = list(batches)
+    if not sum(map(len, batches)):
         return
-    stretches = table.column("stretch").to_pylist()
-    found = repeated_windows(stretches, table.column("doc_id").to_numpy())
-    hit = [k for k, x in enumerate(found) if x]
+    table = pa.Table.from_batches(batches)
+    which, start, end = repeated_ranges_of(table.column("stretch").to_pylist(),
+                                           table.column("doc_id").to_numpy())
+    shift = table.column("shift").to_numpy()[which]
     yield pa.RecordBatch.from_arrays(
-        [table.column("whole").combine_chunks().take(pa.array(hit, pa.int64())),
-         pa.array([[p + o for p in found[k]] for k, o in zip(hit, table.column(
-             "shift").take(pa.array(hit, pa.int64())).to_pylist())], pa.list_(pa.int32()))],
-        ["whole", "windows"])
+        [table.column("whole").combine_chunks().take(pa.array(which)),
+         pa.array((start + shift).astype(np.int32)), pa.array((end + shift).astype(np.int32))],
+        ["whole", "start", "end"])
 
 
 def repeated_ranges(docs: DataFrame) -> DataFrame:
-    """``doc_id, text_hash, windows``: where 50-byte windows start that a
-    document with a smaller id has as well."""
+    """``doc_id, text_hash, ranges``: bytes covered by 50-byte windows that a
+    document with a smaller id has as well, as (start, end)."""
     ranges = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     likely = (docs.mapInArrow(_local_anchors(ranges), "place bigint, doc_id bigint, firsts array<int>, "
                               "anchors binary, doc_ids binary, positions binary")
@@ -273,27 +268,37 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
         pieces.select("whole", "doc_id", F.greatest("at", F.lit(0)).alias("shift"),
                       piece.alias("stretch"), key.alias("key"))
         .repartition(shards, "key").drop("key")
-        .mapInArrow(_search_shard, "whole string, windows array<int>")
-        .groupBy("whole").agg(F.flatten(F.collect_list("windows")).alias("windows")),
-        "repeated-windows")
+        .mapInArrow(_search_shard, "whole string, start int, end int")
+        .groupBy("whole").agg(F.collect_list(F.struct("start", "end")).alias("ranges")),
+        "repeated-ranges")
     owners = distinct.select("whole", F.col("doc_id").alias("owner"))
-    all_windows = F.sequence(F.lit(0), F.length("stretch") - WINDOW)
+    whole = F.array(F.struct(F.lit(0).alias("start"), F.length("stretch").alias("end")))
     hits = stretches.join(owners, "whole").join(found, "whole", "left").select(
-        "doc_id", "text_hash", F.transform(F.when(F.col("doc_id") > F.col("owner"), all_windows)
-                              .otherwise(F.col("windows")), lambda w: w + F.col("first"))
-        .alias("windows")).where("windows is not null")
-    return hits.groupBy("doc_id", "text_hash").agg(F.flatten(F.collect_list("windows")).alias("windows"))
+        "doc_id", "text_hash", F.transform(
+            F.when(F.col("doc_id") > F.col("owner"), whole).otherwise(F.col("ranges")),
+            lambda r: F.struct((r["start"] + F.col("first")).alias("start"),
+                               (r["end"] + F.col("first")).alias("end"))).alias("ranges"))
+    return (hits.where("ranges is not null").groupBy("doc_id", "text_hash")
+            .agg(F.flatten(F.collect_list("ranges")).alias("ranges")))
+
+
+def _merged(ranges: pa.StructArray) -> tuple[list[int], list[int]]:
+    """The starts and ends of the runs that the ranges cover together."""
+    start, end = (ranges.field(k).to_numpy(zero_copy_only=False) for k in (0, 1))
+    order = np.argsort(start, kind="stable")
+    start, end = start[order], np.maximum.accumulate(end[order]) if len(end) else end
+    first = np.flatnonzero(np.r_[True, start[1:] > end[:-1]]) if len(end) else order
+    return start[first].tolist(), end[np.r_[first[1:], len(end)] - 1].tolist() if len(end) else []
 
 
 def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
-        for doc_id, text, windows in zip(*(c.to_pylist() for c in batch.columns)):
-            data = (text or "").encode()
-            first, end = _runs(np.unique(np.array(windows or [], np.int64)))
-            kept = b"".join(data[a:b] for a, b in zip([0, *end.tolist()],
-                                                      [*first.tolist(), len(data)]))
-            rows.append((doc_id, len(data), len(data) - len(kept), len(first), kept))
+        for doc_id, text, ranges in zip(*batch.columns):
+            data = (text.as_py() or "").encode()
+            first, end = _merged(ranges.values) if ranges.is_valid else ([], [])
+            kept = b"".join(data[a:b] for a, b in zip([0, *end], [*first, len(data)]))
+            rows.append((doc_id.as_py(), len(data), len(data) - len(kept), len(first), kept))
         columns = zip(*rows) if rows else [[]] * 5
         yield pa.RecordBatch.from_arrays(
             [pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 4 + [pa.binary()])],
@@ -312,7 +317,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), none).alias("doc_id"), "text")
     found = materialize(repeated_ranges(docs), "repeats")
     return (docs.withColumn("text_hash", F.xxhash64("text"))
-            .join(found, ["doc_id", "text_hash"], "left").select("doc_id", "text", "windows")
+            .join(found, ["doc_id", "text_hash"], "left").select("doc_id", "text", "ranges")
             .mapInArrow(_kept, "doc_id bigint, n_bytes bigint, n_removed bigint, "
                                "n_spans bigint, kept binary")
             .withColumn("doc_id", F.nullif("doc_id", none)))
