@@ -98,20 +98,20 @@ def train_words(insults: list[str], others: list[str]) -> tuple[np.ndarray, floa
     """
     step = max(1, -(-len(insults) // (3 * LANDMARKS // 4)))
     landmarks = insults[::step] + others[:LANDMARKS // 4]
-    spread = [_spread(w) for w in landmarks]
-    similar = np.stack([weighted_sums(landmarks, z) for z in spread], axis=1)
+    # One landmark's weights at a time: each takes two megabytes.
+    similar = np.stack([weighted_sums(landmarks, _spread(z)) for z in landmarks], axis=1)
     values, vectors = np.linalg.eigh((similar + similar.T) / 2)
     kept = values > 1e-6 * max(values.max(), 1e-6)
     whitened = vectors[:, kept] / np.sqrt(values[kept])
     against = others[:TRAINED_AT_ONCE]
     for hard in (True, False):
         words = insults + against
-        x = np.stack([weighted_sums(words, z) for z in spread], axis=1) @ whitened
+        x = np.stack([weighted_sums(words, _spread(z)) for z in landmarks], axis=1) @ whitened
         y = np.r_[np.ones(len(insults)), -np.ones(len(against))]
         w = _squared_hinge(np.c_[x, np.ones(len(x))], y, np.where(y > 0, 20.0, 5.0))
         weights = np.zeros(_LETTERS ** 3)
-        for share, z in zip(whitened @ w[:-1], spread):
-            weights += share * z
+        for share, z in zip(whitened @ w[:-1], landmarks):
+            weights += share * _spread(z)
         if hard:
             order = np.argsort(-weighted_sums(others, weights), kind="stable")
             against = sorted({*against[::2], *(others[k] for k in order[:TRAINED_AT_ONCE])})
