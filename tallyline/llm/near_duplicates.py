@@ -175,9 +175,9 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     ``doc_id`` reachable over links; the document that has it is ``kept``.
 
     A null or blank text has no shingles, is linked with nothing and is kept.
-    Rows that repeat a ``doc_id`` each get a row. Rows without a ``doc_id``
-    count as smaller than all others and are kept only if their component has
-    no other documents. Other columns of ``docs`` are ignored.
+    Rows that repeat a ``doc_id`` each get a row. A missing ``doc_id`` counts as
+    the smallest: its row is kept, and its component's id is null. Other
+    columns of ``docs`` are ignored.
     """
     none = F.lit(-(1 << 63)).cast("bigint")
     docs = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), none).alias("doc_id"), "text")
