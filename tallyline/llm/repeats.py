@@ -5,13 +5,15 @@ with a smaller id. Comparing all documents' suffixes with each other would not
 scale, so the work is dealt by content first. In every 50-byte window the
 24-byte string with the smallest hash is its anchor; equal windows have equal
 anchors, so only text around anchors that occur in two documents can repeat.
-These stretches go to shards by anchor, each shard sorts the suffixes of its
-stretches (Larsson and Sadakane's refinement: ranks by 8 bytes double until
-they tell 32 bytes apart), and equal neighbours in the order are repeats.
 
-Equal stretches are merged before the shards see them, whatever number of
-documents share them. An anchor with very many different stretches (the edges
-of a passage that many documents quote) is dealt by single windows instead.
+Such a stretch of text is first known by two hashes alone. Whoever shares a
+whole stretch with an earlier document repeats all of it. Only where stretches
+around one anchor differ, as at the edges of a quoted passage, are their bytes
+compared: one stretch of each kind goes to the anchor's shard, the shard sorts
+the suffixes of its stretches (Larsson and Sadakane's refinement: ranks by 8
+bytes double until they tell 32 bytes apart), and equal neighbours in the order
+are repeats. An anchor with very many different stretches is compared by single
+windows instead, which Spark can aggregate before it shuffles them.
 """
 
 from __future__ import annotations
@@ -35,8 +37,8 @@ _PLACES = WINDOW - ANCHOR + 1  # anchors' places in a window
 
 
 def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the anchors of ``data``'s windows, in order, their positions,
-    and the first and last window of each run of windows that share one."""
+    """For each run of windows of ``data`` that share an anchor: the hashes of
+    the anchor and of the whole run's bytes, and where these start and end."""
     if len(data) < WINDOW:
         return (np.zeros(0, np.int64),) * 4
     sums = np.zeros(len(data) + 1, np.uint64)
@@ -48,9 +50,10 @@ def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     while width < _PLACES:
         step = min(width, _PLACES - width)
         least, width = np.minimum(least[:-step], least[step:]), width + step
-    first = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
-    last = np.r_[first[1:], len(least)] - 1
-    return least[first].view(np.int64), first, first, last
+    start = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
+    end = np.r_[start[1:], len(least)] - 1 + WINDOW
+    wholes = mixed((sums[end] - sums[start]) * _powers_of(_BASE_INVERSE, len(data))[start])
+    return least[start].view(np.int64), wholes.view(np.int64), start, end
 
 
 def suffix_ranks(data: np.ndarray) -> np.ndarray:
@@ -102,11 +105,26 @@ def repeated_ranges_of(stretches: list[bytes], doc_ids: np.ndarray) -> tuple[np.
     order = np.lexsort((doc_ids[of], rank))
     least = doc_ids[of[order]][_starts(rank[order])]
     hit = np.sort(order[doc_ids[of[order]] > least])
-    of, at = of[hit], at[hit]
-    if not len(hit):
-        return of, at, at
-    first = np.flatnonzero(np.r_[True, (of[1:] != of[:-1]) | (at[1:] > at[:-1] + WINDOW)])
-    return of[first], at[first], at[np.r_[first[1:], len(at)] - 1] + WINDOW
+    return _joined(of[hit], at[hit], at[hit] + WINDOW)
+
+
+def _joined(of: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Ordered ranges, with those of one text that touch made one."""
+    if not len(of):
+        return of, start, end
+    first = np.flatnonzero(np.r_[True, (of[1:] != of[:-1]) | (start[1:] > end[:-1])])
+    return of[first], start[first], end[np.r_[first[1:], len(of)] - 1]
+
+
+def _planes(values: np.ndarray) -> bytes:
+    """The values' first bytes, then their second bytes and so on: most of them
+    are alike then, and Spark's compression removes them from the shuffle."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def _from_planes(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
 def _in_two_documents(hashes: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
@@ -161,8 +179,8 @@ def _local_anchors(ranges: int):
             first = np.where(shared, -1, first)[sent].astype(np.int32)
             hashes, doc_ids = hashes[sent], doc_ids[sent]
             cuts = [0, *np.searchsorted(hashes, bounds).tolist(), len(hashes)]
-            rows = [(k, None, None, hashes[a:b].tobytes(), doc_ids[a:b].tobytes(),
-                     first[a:b].tobytes()) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+            rows = [(k, None, None, _planes(hashes[a:b]), _planes(doc_ids[a:b]),
+                     _planes(first[a:b])) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, f.type) for c, f in zip(zip(*rows), _LIKELY)] if rows else
                 [pa.array([], f.type) for f in _LIKELY], schema=_LIKELY)
@@ -178,8 +196,8 @@ def _merged_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         sent = batch.filter(batch.column("anchors").is_valid())
         parts += zip(*(sent.column(c).to_pylist() for c in ("anchors", "doc_ids", "positions")))
     if parts:
-        hashes, doc_ids, first = (np.frombuffer(b"".join(x), kind) for x, kind in zip(
-            zip(*parts), (np.int64, np.int64, np.int32)))
+        hashes, doc_ids, first = (np.concatenate([_from_planes(x, kind) for x in column])
+                                  for column, kind in zip(zip(*parts), (np.int64, np.int64, np.int32)))
         order = np.argsort(hashes, kind="stable")
         hashes, doc_ids, first = hashes[order], doc_ids[order], first[order]
         # A position of -1 stands for an anchor shared within its batch.
@@ -190,31 +208,70 @@ def _merged_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield _by_document(doc_ids[shared], first[shared]).select(["doc_id", "firsts"])
 
 
-def _stretch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of all windows of each run that starts in ``firsts``."""
-    for batch in (b.slice(k, 500) for b in batches for k in range(0, len(b), 500)):
-        rows = []
-        for doc_id, text, text_hash, firsts in zip(*(c.to_pylist() for c in batch.columns)):
-            data = (text or "").encode()
-            hashes, _, first, last = anchors(np.frombuffer(data, np.uint8))
-            for k in np.flatnonzero(np.isin(first, firsts)).tolist():
-                rows.append((int(hashes[k]), doc_id, text_hash, int(first[k]),
-                             data[first[k]:last[k] + WINDOW]))
-            if len(rows) > 20_000:
-                yield _as_batch(rows)
-                rows = []
-        yield _as_batch(rows)
+def _marked_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The stretches that start in ``firsts``, by their hashes.
+
+    What an earlier document of the same batch has as a whole is a repeat
+    already and comes without hashes, so a common passage sends its stretches
+    on once a batch, not once a document.
+    """
+    for batch in (b.slice(k, _TEXTS_AT_ONCE) for b in batches for k in range(0, len(b), _TEXTS_AT_ONCE)):
+        found, row = [], 0
+        firsts = batch.column("firsts")
+        for data, offsets in slices(batch.column("text")):
+            for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
+                columns = anchors(data[a:b])
+                likely = np.isin(columns[2], firsts[row].values.to_numpy())
+                found.append((np.full(likely.sum(), row), *(c[likely] for c in columns)))
+                row += 1
+        if not found:
+            continue
+        of, anchor, whole, start, end = (np.concatenate(x) for x in zip(*found))
+        doc_ids = batch.column("doc_id").to_numpy()[of]
+        order = np.lexsort((doc_ids, whole, anchor))
+        a, w = anchor[order], whole[order]
+        new = np.r_[True, (a[1:] != a[:-1]) | (w[1:] != w[:-1])][:len(order)]
+        least = doc_ids[order][np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+        repeat = np.zeros(len(order), bool)
+        repeat[order] = doc_ids[order] > least
+        done, left = _joined(of[repeat], start[repeat], end[repeat]), ~repeat
+        of, start, end = (np.r_[x, y[left]].astype(np.int32) for x, y in zip(done, (of, start, end)))
+        known = np.arange(len(of)) < len(done[0])
+        hashes = [pa.array(np.r_[np.zeros(len(done[0]), np.int64), x[left]], mask=known)
+                  for x in (anchor, whole)]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id").take(pa.array(of)), batch.column("text_hash").take(pa.array(of)),
+             pa.array(start), pa.array(end), *hashes],
+            ["doc_id", "text_hash", "start", "end", "anchor", "whole"])
 
 
-_STRETCH = pa.schema([("anchor", pa.int64()), ("doc_id", pa.int64()),
-                      ("text_hash", pa.int64()), ("first", pa.int32()),
-                      ("stretch", pa.binary())])
+_PIECE = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("text_hash", pa.int64()),
+                    ("start", pa.int32()), ("piece", pa.binary())])
 
 
-def _as_batch(rows: list[tuple]) -> pa.RecordBatch:
-    columns = zip(*rows) if rows else [[]] * 5
-    return pa.RecordBatch.from_arrays(
-        [pa.array(c, f.type) for c, f in zip(columns, _STRETCH)], schema=_STRETCH)
+def _cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes of ``stretches``: whole, keyed by anchor, or for a crowded
+    anchor each window alone, without a key."""
+    def packed(rows: list[tuple]) -> pa.RecordBatch:
+        columns = zip(*rows) if rows else [[]] * len(_PIECE)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c, f.type) for c, f in zip(columns, _PIECE)], schema=_PIECE)
+
+    rows = []
+    for batch in batches:
+        for doc_id, text, text_hash, stretches in zip(*batch.columns):
+            doc_id, text_hash, data = doc_id.as_py(), text_hash.as_py(), text.as_py().encode()
+            fields = (stretches.values.field(k).to_pylist() for k in range(4))
+            for anchor, start, end, crowded in zip(*fields):
+                if crowded:
+                    rows += [(None, doc_id, text_hash, k, data[k:k + WINDOW])
+                             for k in range(start, end - WINDOW + 1)]
+                else:
+                    rows.append((anchor, doc_id, text_hash, start, data[start:end]))
+            if len(rows) > 20_000:
+                yield packed(rows)
+                rows = []
+    yield packed(rows)
 
 
 def _search_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,62 +281,69 @@ def _search_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     if not sum(map(len, batches)):
         return
     table = pa.Table.from_batches(batches)
-    which, start, end = repeated_ranges_of(table.column("stretch").to_pylist(),
+    which, start, end = repeated_ranges_of(table.column("piece").to_pylist(),
                                            table.column("doc_id").to_numpy())
-    shift = table.column("shift").to_numpy()[which]
+    shift = table.column("start").to_numpy()[which]
     yield pa.RecordBatch.from_arrays(
-        [table.column("whole").combine_chunks().take(pa.array(which)),
+        [*(table.column(c).combine_chunks().take(pa.array(which)) for c in ("doc_id", "text_hash")),
          pa.array((start + shift).astype(np.int32)), pa.array((end + shift).astype(np.int32))],
-        ["whole", "start", "end"])
+        _RANGE)
+
+
+_RANGE = ["doc_id", "text_hash", "start", "end"]
+_RANGE_TYPES = "doc_id bigint, text_hash bigint, start int, end int"
 
 
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """``doc_id, text_hash, ranges``: bytes covered by 50-byte windows that a
     document with a smaller id has as well, as (start, end)."""
-    ranges = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    likely = (docs.mapInArrow(_local_anchors(ranges), "place bigint, doc_id bigint, firsts array<int>, "
-                              "anchors binary, doc_ids binary, positions binary")
-              .repartition(ranges // 8, "place")
-              .mapInArrow(_merged_anchors, "doc_id bigint, firsts array<int>")
-              .groupBy("doc_id").agg(F.flatten(F.collect_list("firsts")).alias("firsts")))
-    likely = materialize(likely, "likely-documents")
-    stretches = materialize(
-        docs.join(likely, "doc_id").select("doc_id", "text", F.xxhash64("text"), "firsts")
-        .mapInArrow(_stretch_rows, "anchor bigint, doc_id bigint, text_hash bigint, first int, "
-                                   "stretch binary")
-        .withColumn("whole", F.md5("stretch")), "stretches")
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    likely = materialize(
+        docs.mapInArrow(_local_anchors(8 * partitions), "place bigint, doc_id bigint, "
+                        "firsts array<int>, anchors binary, doc_ids binary, positions binary")
+        .repartition(partitions, "place")
+        .mapInArrow(_merged_anchors, "doc_id bigint, firsts array<int>")
+        .groupBy("doc_id").agg(F.flatten(F.collect_list("firsts")).alias("firsts")),
+        "likely-documents")
+    texts = docs.withColumn("text_hash", F.xxhash64("text"))
+    # Texts are shuffled at every size, not only where the other side is large.
+    marked = materialize(texts.join(likely.hint("merge"), "doc_id").mapInArrow(
+        _marked_stretches, f"{_RANGE_TYPES}, anchor bigint, whole bigint"), "marked-stretches")
+
     # Whoever shares a whole stretch with an earlier document repeats all of it.
-    distinct = materialize(stretches.groupBy("whole").agg(
-        F.min("doc_id").alias("doc_id"), F.first("anchor").alias("anchor"),
-        F.first("stretch").alias("stretch")), "distinct-stretches")
-    crowded = materialize(distinct.groupBy("anchor").agg(F.count("*").alias("n"))
-                          .where(f"n > {MANY_STRETCHES}"), "crowded-anchors")
-    dealt = distinct.join(crowded, "anchor", "left")
-    starts = F.sequence(F.lit(0), F.length("stretch") - WINDOW)
-    pieces = dealt.select("whole", "doc_id", "anchor", "stretch", F.explode(F.when(
-        F.col("n").isNull(), F.array(F.lit(-1))).otherwise(starts)).alias("at"))
-    piece = F.when(F.col("at") < 0, F.col("stretch")).otherwise(
-        F.substring("stretch", F.col("at") + 1, F.lit(WINDOW)))
-    key = F.when(F.col("at") < 0, F.col("anchor")).otherwise(F.xxhash64(piece))
-    total = distinct.agg(F.sum(F.length("stretch"))).first()[0] or 0
-    shards = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-                 -(-total // SHARD_BYTES))
-    found = materialize(
-        pieces.select("whole", "doc_id", F.greatest("at", F.lit(0)).alias("shift"),
-                      piece.alias("stretch"), key.alias("key"))
-        .repartition(shards, "key").drop("key")
-        .mapInArrow(_search_shard, "whole string, start int, end int")
-        .groupBy("whole").agg(F.collect_list(F.struct("start", "end")).alias("ranges")),
-        "repeated-ranges")
-    owners = distinct.select("whole", F.col("doc_id").alias("owner"))
-    whole = F.array(F.struct(F.lit(0).alias("start"), F.length("stretch").alias("end")))
-    hits = stretches.join(owners, "whole").join(found, "whole", "left").select(
-        "doc_id", "text_hash", F.transform(
-            F.when(F.col("doc_id") > F.col("owner"), whole).otherwise(F.col("ranges")),
-            lambda r: F.struct((r["start"] + F.col("first")).alias("start"),
-                               (r["end"] + F.col("first")).alias("end"))).alias("ranges"))
-    return (hits.where("ranges is not null").groupBy("doc_id", "text_hash")
-            .agg(F.flatten(F.collect_list("ranges")).alias("ranges")))
+    stretches = marked.where("anchor is not null")
+    owners = materialize(stretches.groupBy("anchor", "whole").agg(F.min("doc_id").alias("owner")),
+                         "stretch-owners")
+    varied = materialize(owners.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1"),
+                         "varied-anchors")
+    placed = materialize(
+        stretches.join(owners, ["anchor", "whole"]).join(varied, "anchor", "left")
+        .where("doc_id > owner or kinds is not null")
+        .select(*_RANGE, "anchor", "kinds", (F.col("doc_id") > F.col("owner")).alias("repeat")),
+        "placed-stretches")
+
+    # The bytes of one document's stretch of each kind, where kinds differ.
+    open_ = placed.where("not repeat")
+    total = open_.agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 0
+    wanted = open_.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct(
+        "anchor", "start", "end", (F.col("kinds") > MANY_STRETCHES).alias("crowded"))).alias("stretches"))
+    pieces = materialize(
+        texts.join(wanted.hint("merge"), ["doc_id", "text_hash"])
+        .select("doc_id", "text", "text_hash", "stretches")
+        .mapInArrow(_cut_pieces, "key bigint, doc_id bigint, text_hash bigint, start int, piece binary"),
+        "stretch-pieces")
+    sorted_ = (pieces.where("key is not null")
+               .repartition(max(partitions, -(-total // SHARD_BYTES)), "key")
+               .mapInArrow(_search_shard, _RANGE_TYPES))
+    windows = pieces.where("key is null").drop("key")
+    least = materialize(windows.groupBy("piece").agg(F.min("doc_id").alias("owner")), "window-owners")
+    single = windows.join(least, "piece").where("doc_id > owner").select(
+        "doc_id", "text_hash", "start", (F.col("start") + WINDOW).alias("end"))
+    return (marked.where("anchor is null").select(*_RANGE)
+            .unionByName(placed.where("repeat").select(*_RANGE))
+            .unionByName(sorted_).unionByName(single)
+            .groupBy("doc_id", "text_hash")
+            .agg(F.collect_list(F.struct("start", "end")).alias("ranges")))
 
 
 def _merged(ranges: pa.StructArray) -> tuple[list[int], list[int]]:
