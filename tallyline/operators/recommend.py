@@ -10,11 +10,14 @@ Recommendations exclude hosts the visitor already visited.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.operators.ordering import with_position
+from tallyline.session import materialize
 
 # The visitor id in a cookie string: the value of the ``uid`` entry.
 UID_PATTERN = r"(?:^|;\s*)uid=([^;]*)"
@@ -36,10 +39,12 @@ def visit_ratings(visits: DataFrame) -> DataFrame:
 def recommend_hosts(ratings: DataFrame, k: int = 10, rank: int = 16,
                     max_iter: int = 10, reg: float = 0.05, alpha: float = 4.0,
                     seed: int = 7) -> DataFrame:
-    """Up to ``k`` unvisited hosts per visitor: ``visitor, rank, host, score``.
+    """The ``k`` best unvisited hosts per visitor: ``visitor, rank, host, score``.
 
-    The model's best ``2k`` hosts per visitor are scored and visited ones
-    dropped, so a visitor who already visited most of them gets fewer.
+    Visitors are taken in classes by how many hosts they have visited (up to
+    1, 2, 4, ...), and each class is given that many more than ``k`` hosts, so
+    ``k`` remain once visited ones are dropped. Only a visitor with fewer
+    unvisited hosts gets fewer.
     """
     visitors = with_position(ratings.select("visitor").distinct(),
                              [F.asc("visitor")], "visitor_idx")
@@ -54,8 +59,12 @@ def recommend_hosts(ratings: DataFrame, k: int = 10, rank: int = 16,
                 alpha=alpha, seed=seed, coldStartStrategy="drop",
                 nonnegative=True).fit(indexed)
     known = indexed.select("visitor_idx", "host_idx")
-    # Ask for more than k so that k remain after dropping visited hosts.
-    recs = (model.recommendForAllUsers(2 * k)
+    visited = materialize(known.groupBy("visitor_idx").agg(
+        F.pow(2, F.ceil(F.log2(F.count(F.lit(1))))).cast("int").alias("most")), "visited-hosts")
+    classes = [r.most for r in visited.select("most").distinct().orderBy("most").collect()]
+    recs = (reduce(DataFrame.unionByName, (
+                model.recommendForUserSubset(visited.where(F.col("most") == most), k + most)
+                for most in classes))
             .select("visitor_idx", F.posexplode("recommendations").alias("pos", "r"))
             .select("visitor_idx", F.col("r.host_idx").alias("host_idx"),
                     F.col("r.rating").cast("double").alias("score")))

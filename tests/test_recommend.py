@@ -41,3 +41,13 @@ def test_held_out_hosts_are_recommended(spark):
     visited = set((r[0], r[1]) for r in rows)
     assert not any((r["visitor"], r["host"]) in visited for r in recs.collect())
     assert recs.groupBy("visitor").count().agg(F.max("count")).first()[0] <= 3
+
+
+def test_busy_visitors_get_as_many_hosts_as_others(spark):
+    visited = {"v1": 1, "v2": 3, "v3": 12, "v4": 14, "v5": 16}
+    rows = [(v, "h%02d" % ((k + n) % 16), 1) for v, n in visited.items() for k in range(n)]
+    ratings = spark.createDataFrame(rows, "visitor string, host string, visits long")
+    got = recommend_hosts(ratings, k=3, rank=2, max_iter=2).groupBy("visitor").count().collect()
+    hosts = len({h for _, h, _ in rows})
+    assert {r[0]: r[1] for r in got} == {
+        v: min(3, hosts - n) for v, n in visited.items() if n < hosts}
