@@ -6,12 +6,16 @@ of its shingles under each of 128 permutations, so 256 signature values cost
 minima and four maxima; documents that agree on a band are candidates, and a
 pair counts only after its full shingle sets have been compared.
 
-Groups of candidates are never expanded into all pairs. Equal sets are merged
-before anything is compared. Within a band, members are compared with one
-centre, the member that shares most bands with others (the original of a
-family of edited copies). Components of the confirmed links are found by
-distributed star contraction. Bands whose members are not connected by then
-elect a further centre, until a pass confirms no new link.
+Equal sets are merged before anything is compared. Within a band, members are
+first compared with one centre, the member that shares most bands with others
+(the original of a family of edited copies). Components of the confirmed links
+are found by distributed star contraction.
+
+Members of bands that are not connected by then are grouped by their rarest
+shingles: sets that are alike enough must have one of those in common. Small
+groups are compared whole. Larger ones are first compared with a few centres,
+then with ever more, leaving out what is connected already, until no pair that
+could be a link is left.
 """
 
 from __future__ import annotations
@@ -35,6 +39,7 @@ _FACTORS = _rng.integers(0, 1 << 32, PERMUTATIONS, dtype=np.uint32) | np.uint32(
 _SHIFTS = _rng.integers(0, 1 << 32, PERMUTATIONS, dtype=np.uint32)
 _BAND_FACTORS = _rng.integers(0, 1 << 64, (2, PERMUTATIONS // BANDS), dtype=np.uint64)
 _AT_ONCE = 4096  # shingles permuted at once, so long texts need little memory
+_CENTRES = 8  # of a group at first, and how many times more in each pass
 
 
 def min_max_signature(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -107,6 +112,31 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("a", "b"))
 
 
+def _by_rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """``shingle, set_key, size, rest``: the shingles by which links are found.
+
+    Shingles are ordered by the number of sets that have them, and ``rest``
+    counts a set's shingles from this one on. If it is the first that two sets
+    share, they share no more than the lesser ``rest``.
+    """
+    each = sets.select("set_key", F.size("shingles").alias("size"),
+                       F.explode("shingles").alias("shingle"))
+    shared = materialize(each.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"),
+                         "shared-shingles")
+    # Those of one set alone come first in the order, and link nothing.
+    ordered = each.join(shared, "shingle").groupBy("set_key", "size").agg(
+        F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("found"))
+    return (ordered.select("set_key", "size", F.size("found").alias("n_found"),
+                           F.posexplode("found").alias("at", "s"))
+            .select("s.shingle", "set_key", "size", (F.col("n_found") - F.col("at")).alias("rest"))
+            .where(100 * F.col("rest") >= percent * F.col("size")))
+
+
+def _components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    return materialize(connected_components(nodes, links).select(
+        F.col("node").alias("set_key"), "component"), "linked-sets")
+
+
 def _linked_sets(groups: DataFrame, docs: DataFrame, percent: int) -> DataFrame | None:
     """``set_key, component`` of the sets that share a band with another, by
     confirmed links; None if there are no such sets."""
@@ -131,40 +161,50 @@ def _linked_sets(groups: DataFrame, docs: DataFrame, percent: int) -> DataFrame
     sets = materialize(sets, "shingle-sets")
 
     nodes = popular.select(F.col("set_key").alias("node"))
-    components = popular.select("set_key", F.col("set_key").alias("component"))
-    links = tried = None
-    apart = members.withColumn("component", F.col("set_key"))
+    centres = materialize(members.groupBy("band").agg(
+        F.max("rank")["set_key"].alias("centre")), "band-centres")
+    pairs = materialize(members.join(centres, "band").where("set_key != centre").select(
+        F.greatest("set_key", "centre").alias("a"), F.least("set_key", "centre").alias("b"))
+        .distinct(), "candidate-pairs")
+    links = materialize(_confirmed(pairs, sets, percent), "confirmed-pairs")
+    components = _components(nodes, links)
+
+    placed = materialize(members.select("band", "set_key").join(components, "set_key"),
+                         "placed-members")
+    apart = materialize(placed.groupBy("band").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
+        .where("low != high and n > 2").select("band"), "unconnected-bands")
+    if apart.isEmpty():
+        return components
+    left = materialize(placed.join(apart, "band").select("set_key").distinct(), "unconnected-sets")
+    rare = materialize(_by_rare_shingles(sets.join(left, "set_key", "left_semi"), percent),
+                       "rare-shingles")
+    compared, centres_each = 1, _CENTRES
     while True:
-        centres = materialize(apart.groupBy("band").agg(
-            F.max(F.struct("rank", "component")).alias("c")).select(
-            "band", F.col("c.rank.set_key").alias("centre"), F.col("c.component").alias("of")),
-            "band-centres")
-        pairs = (apart.join(centres, "band").where("component != of")
-                 .select(F.greatest("set_key", "centre").alias("a"),
-                         F.least("set_key", "centre").alias("b")).distinct())
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = materialize(pairs, "candidate-pairs")
-        found = materialize(_confirmed(pairs, sets, percent), "confirmed-pairs")
-        if found.isEmpty():
+        placed = materialize(rare.join(components, "set_key"), "placed-sets")
+        # Groups of up to ``compared`` sets have been compared whole.
+        groups = materialize(placed.groupBy("shingle").agg(
+            F.count("*").alias("n"), F.min("component").alias("low"),
+            F.max("component").alias("high")).where("low != high").where(F.col("n") > compared)
+            .select("shingle", "n"), "unconnected-groups")
+        if groups.isEmpty():
             return components
-        tried = pairs if tried is None else tried.unionByName(pairs)
-        links = found if links is None else links.unionByName(found)
-        components = materialize(connected_components(nodes, links).select(
-            F.col("node").alias("set_key"), "component"), "linked-sets")
-        # Go on with bands whose members aren't connected yet. The component of
-        # the last centre stands aside, so that another one elects the next.
-        placed = materialize(members.join(components, "set_key"), "placed-members")
-        mixed_bands = materialize(placed.groupBy("band").agg(
-            F.min("component").alias("low"), F.max("component").alias("high"))
-            .where("low != high").select("band"), "unconnected-bands")
-        last = centres.join(components, F.col("centre") == F.col("set_key")).select(
-            "band", F.col("component").alias("passed"))
-        apart = materialize(
-            placed.join(mixed_bands, "band").join(materialize(last, "passed-centres"), "band", "left")
-            .withColumn("rank", F.when(F.col("component").eqNullSafe(F.col("passed")), F.struct(
-                F.lit(0).cast("bigint").alias("weight"), F.col("rank.set_key").alias("set_key")))
-                .otherwise(F.col("rank"))).drop("passed"), "unconnected-members")
+        placed = materialize(placed.join(groups, "shingle"), "unconnected-members")
+        seat = F.when(F.col("n") > centres_each, F.pmod(F.xxhash64("set_key"), F.lit(centres_each))
+                      .cast("string")).otherwise(F.col("set_key"))
+        centres = materialize(placed.groupBy("shingle", seat.alias("seat")).agg(
+            F.max(F.struct("rest", "size", "set_key", "component")).alias("c"))
+            .select("shingle", "c"), "group-centres")
+        most = F.least("rest", "c.rest")
+        pairs = materialize(placed.join(centres, "shingle").where("component != c.component")
+            .where((100 + percent) * most >= percent * (F.col("size") + F.col("c.size")))
+            .select(F.greatest("set_key", "c.set_key").alias("a"),
+                    F.least("set_key", "c.set_key").alias("b")).distinct(), "candidate-pairs")
+        found = materialize(_confirmed(pairs, sets, percent), "confirmed-pairs")
+        if not found.isEmpty():
+            links = links.unionByName(found)
+            components = _components(nodes, links)
+        compared, centres_each = centres_each, centres_each * _CENTRES
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:

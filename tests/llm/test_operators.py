@@ -92,6 +92,30 @@ def test_a_family_of_copies_is_found_through_its_original(spark):
     assert len({got[k] for k in linked}) == 1
 
 
+def test_links_in_a_family_without_its_original(spark):
+    rng = random.Random(13)
+    base = prose(1000, rng).split(" ")
+    rows = []
+    for k in range(60):
+        # Any two copies are too far apart, but for two that share three edits.
+        edits = rng.sample(range(1000), 17)
+        for own in (edits[:10], edits[7:])[:1 + (k == 0)]:
+            words = list(base)
+            for at in own:
+                words[at] = f"new{k}x{at}"
+            rows.append((len(rows), " ".join(words)))
+    sets = {k: shingles(t) for k, t in rows}
+    component = {k: k for k in sets}
+    for a in sets:
+        for b in sets:
+            if a < b and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                old, new = sorted((component[a], component[b]), reverse=True)
+                component = {k: new if c == old else c for k, c in component.items()}
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"), 85)
+    assert {r.doc_id: r.component_id for r in found.collect()} == component
+    assert [k for k, c in component.items() if k != c] == [1]
+
+
 @pytest.mark.parametrize("many", [2000, 1])
 def test_repeated_passages(docs, texts, nothing, monkeypatch, many):
     monkeypatch.setattr(repeats, "MANY_STRETCHES", many)
