@@ -24,7 +24,7 @@ from tallyline.session import materialize
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a model trained on the folder's labels finds clean."""
-    return without_toxic(docs, queries.toxicity_model(spark, docs, sf_dir))
+    return without_toxic(docs, queries.toxicity_model(spark, docs, sf_dir), queries.TOXIC_FROM)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

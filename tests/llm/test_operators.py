@@ -15,7 +15,8 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from tallyline.llm import byte_pairs, near_duplicates, personal_data, repeats, toxicity
+import corpus_pipeline
+from tallyline.llm import byte_pairs, near_duplicates, personal_data, queries, repeats, toxicity
 from tallyline.llm.fingerprints import edited_fingerprints
 from tallyline.llm.licenses import find_licenses, patience_alignment
 from tallyline.llm.mixing import mix_sources, mixed_documents
@@ -243,6 +244,18 @@ def test_toxicity_on_held_out_texts(spark, nothing):
     assert toxicity.toxicity_scores(held, empty).where("score between 0 and 1").count() == 203
 
 
+def test_the_corpus_loses_exactly_the_documents_predicted_toxic(spark, monkeypatch):
+    docs = spark.createDataFrame([(k, " ".join(map(str, range(k)))) for k in range(40)],
+                                 "doc_id bigint, text string")
+    # Scores grow with the number of different words, from 0.1 to 0.8.
+    model = toxicity.ToxicityModel(np.zeros(64 ** 3), 0.0, np.array([-2.2, 0, 0, 0, 5]))
+    monkeypatch.setattr(queries, "read_documents", lambda spark, folder: docs)
+    monkeypatch.setattr(queries, "toxicity_model", lambda spark, docs, folder: model)
+    clean = {r.doc_id for r in queries.toxicity(spark, "").where("predicted = 0").collect()}
+    assert 0 < len(clean) < 40
+    assert {r.doc_id for r in corpus_pipeline.drop_toxic(spark, docs, "").collect()} == clean
+
+
 def test_top_inner_products(spark):
     rng = np.random.default_rng(4)
     vectors = [(k, rng.integers(-20, 20, 8).tolist()) for k in range(300)]
