@@ -3,7 +3,8 @@
 Words that occur once in a stretch of text and once in a template are anchors.
 The longest run of anchors in the same order in both splits the stretch, and
 the gaps between them are aligned in the same way. A notice is reported with
-the share of the template's words that were matched.
+the share of the template's words that were matched. Words that tell one licence
+from another, such as its version, must be among them.
 """
 
 from __future__ import annotations
@@ -17,22 +18,65 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Notices by which works name their licence.
+_GNU = "GNU {}General Public License"
+_GNU_NOTICES = (
+    "licensed under the " + _GNU + ", version {}",
+    _GNU + " as published by the Free Software Foundation, version {}",
+    "under the terms of the " + _GNU + " as published by the Free Software Foundation, either "
+    "version {} of the License, or (at your option) any later version",
+    _GNU + " Version {} Copyright Free Software Foundation, Inc. Everyone is permitted to copy "
+    "and distribute verbatim copies of this license document, but changing it is not allowed",
+)
+
+
+def _gnu(kind: str, version: str, *short: str) -> tuple[str, ...]:
+    return *(n.format(kind, version) for n in _GNU_NOTICES), *short
+
+
+def _creative_commons(short: str, long: str) -> tuple[str, ...]:
+    return (f"Licensed under CC =BY{short} =4.0",
+            f"Licensed under a Creative Commons =Attribution{long} =4.0 International License",
+            f"Creative Commons =Attribution{long} =4.0 International Public License")
+
+
+# Notices by which works name their licence, and beginnings of licences' own
+# texts. A word after "=" must be matched.
 NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "CC-BY-4.0": "Licensed under a Creative Commons Attribution 4.0 International License",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "GPL-3.0": "licensed under the GNU General Public License, version 3",
-    "MIT": "Released under the MIT License",
+    "Apache-2.0": (
+        "Licensed under the =Apache License, Version =2.0",
+        "=Apache License Version =2.0, January 2004 TERMS AND CONDITIONS FOR USE, REPRODUCTION, "
+        "AND DISTRIBUTION"),
+    "CC-BY-4.0": _creative_commons("", ""),
+    "CC-BY-SA-4.0": _creative_commons("-=SA", "-=ShareAlike"),
+    "CC-BY-ND-4.0": _creative_commons("-=ND", "-=NoDerivatives"),
+    "CC-BY-NC-4.0": _creative_commons("-=NC", "-=NonCommercial"),
+    "CC-BY-NC-SA-4.0": _creative_commons("-=NC-=SA", "-=NonCommercial-=ShareAlike"),
+    "CC-BY-NC-ND-4.0": _creative_commons("-=NC-=ND", "-=NonCommercial-=NoDerivatives"),
+    "GPL-2.0": _gnu("", "=2", "licensed under =GPLv2"),
+    "GPL-3.0": _gnu("", "=3", "licensed under =GPLv3"),
+    "LGPL-2.1": _gnu("=Lesser ", "=2.=1", "licensed under =LGPLv2.=1"),
+    "LGPL-3.0": _gnu("=Lesser ", "=3", "licensed under =LGPLv3"),
+    "AGPL-3.0": _gnu("=Affero ", "=3", "licensed under =AGPLv3"),
+    "ISC": (
+        "Licensed under the =ISC License", "Released under the =ISC License",
+        "Permission to use, copy, modify, and distribute this software for any purpose with or "
+        "without =fee is hereby granted, provided that the above copyright notice and this "
+        "permission notice appear in all copies"),
+    "MIT": ("Released under the =MIT License", "Licensed under the =MIT License"),
     "MIT-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy "
                  "of this software and associated documentation files",
     "BSD-grant": "Redistribution and use in source and binary forms, with or without "
                  "modification, are permitted provided that the following conditions are met",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, "
-               "v. 2.0",
+    "MPL-2.0": (
+        "This Source Code Form is subject to the terms of the =Mozilla Public License, v. =2.0",
+        "Licensed under the =Mozilla Public License, version =2.0"),
 }
+# These make another licence of the one whose name they stand in.
+_VARIANTS = {"nc", "sa", "nd", "noncommercial", "sharealike", "noderivatives", "noderivs",
+             "lesser", "library", "affero"}
 LEAST_COVERAGE = 0.8
 _WORD = re.compile(r"[^\W_]+")
+_MARKED = re.compile(r"(=?)([^\W_]+)")
 
 
 def _anchors(a: list[str], b: list[str], a0: int, a1: int, b0: int, b1: int) -> list[tuple]:
@@ -79,29 +123,54 @@ class Template:
     """A notice's words, and those of which every good match has one."""
 
     def __init__(self, name: str, notice: str):
-        self.name, self.words = name, _WORD.findall(notice.lower())
+        marked = _MARKED.findall(notice.lower())
+        self.name, self.words = name, [w for _, w in marked]
+        self.required = {k for k, (mark, _) in enumerate(marked) if mark}
+        self.foreign = _VARIANTS - set(self.words)
         spare = len(self.words) - -(-len(self.words) * LEAST_COVERAGE // 1)
         # So many positions can't all be missing; the longest words are rarest.
         order = sorted(range(len(self.words)), key=lambda k: (-len(self.words[k]), k))
-        self.telling = {self.words[k]: k for k in reversed(order[:int(spare) + 1])}
+        self.telling = [(self.words[k], k) for k in order[:int(spare) + 1]]
+
+    def _fits(self, words: list[str], pairs: list[tuple[int, int]]) -> bool:
+        """Whether enough is matched, and nothing tells of another licence."""
+        if len(pairs) < LEAST_COVERAGE * len(self.words) or not self.required <= {
+                j for _, j in pairs}:
+            return False
+        # A version is the next number, not one further on.
+        skipped = any(w.isdigit() for (i, _), (k, j) in zip(pairs, pairs[1:])
+                      if j in self.required and self.words[j].isdigit() for w in words[i + 1:k])
+        return not skipped and self.foreign.isdisjoint(words[pairs[0][0]:pairs[-1][0] + 1])
 
     def matches(self, words: list[str], places: dict[str, list[int]]) -> Iterator[tuple]:
-        """(coverage, first word, last word) of the text's own notices."""
-        n, room, found = len(self.words), len(self.words) // 4 + 2, []
-        for w, k in self.telling.items():
+        """(coverage, first word, last word) of each place that fits."""
+        n = len(self.words)
+        for w, k in self.telling:
             for p in places.get(w, ()):
-                lo = max(0, p - k - room)
-                pairs = patience_alignment(words[lo:p - k + n + room], self.words)
-                if pairs and len(pairs) >= LEAST_COVERAGE * n:
-                    found.append((-len(pairs) / n, lo + pairs[0][0], lo + pairs[-1][0]))
-        taken: list[tuple[int, int]] = []
-        for share, first, last in sorted(set(found)):
-            if all(last < a or first > b for a, b in taken):
-                taken.append((first, last))
-                yield -share, first, last
-
-
-def find_licenses(docs: DataFrame, notices: dict[str, str] | None = None) -> DataFrame:
+                room, before = n // 4 + 2, 0
+                while True:
+                    lo = max(0, p - k - room)
+                    part = words[lo:p - k + n + room]
+                    pairs = patience_alignment(part, self.words)
+                    if self._fits(part, pairs):
+                        yield len(pairs) / n, lo + pairs[0][0], lo + pairs[-1][0]
+                    # Words put into the notice may have pushed its end out.
+                    elif len(pairs) > before:
+                        room, before = 2 * room, len(pairs)
+                        continue
+                    break
+
+
+def _apart(found: set[tuple]) -> Iterator[tuple]:
+    """The best of the places that overlap: by coverage, then by length."""
+    taken: list[tuple[int, int]] = []
+    for share, first, last in sorted(found, key=lambda f: (-f[0], f[1] - f[2], f[1])):
+        if all(last < a or first > b for a, b in taken):
+            taken.append((first, last))
+            yield share, first, last
+
+
+def find_licenses(docs: DataFrame, notices: dict[str, str | tuple[str, ...]] | None = None) -> DataFrame:
     """``doc_id, license, coverage, start, end`` for each notice in each row.
 
     ``start`` and ``end`` are code points, end exclusive. Case and signs make
@@ -111,23 +180,26 @@ def find_licenses(docs: DataFrame, notices: dict[str, str] | None = None) -> Dat
     notices = NOTICES if notices is None else notices
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        templates = [Template(*x) for x in sorted(notices.items())]
+        templates = [Template(name, n) for name, known in sorted(notices.items())
+                     for n in ([known] if isinstance(known, str) else known)]
+        telling = {w for t in templates for w, _ in t.telling}
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 lower = (text or "").lower()
-                likely = [t for t in templates if any(w in lower for w in t.telling)]
-                if not likely:
+                if not any(w in lower for w in telling):
                     continue
                 at = [m.span() for m in _WORD.finditer(text)]
                 words = [text[a:b].lower() for a, b in at]
                 places: dict[str, list[int]] = {}
-                wanted = set().union(*(t.telling for t in likely))
                 for k, w in enumerate(words):
-                    if w in wanted:
+                    if w in telling:
                         places.setdefault(w, []).append(k)
-                rows += [(doc_id, t.name, share, at[a][0], at[b][1])
-                         for t in likely for share, a, b in t.matches(words, places)]
+                found: dict[str, set[tuple]] = {}
+                for t in templates:
+                    found.setdefault(t.name, set()).update(t.matches(words, places))
+                rows += [(doc_id, name, share, at[a][0], at[b][1])
+                         for name, of in found.items() for share, a, b in _apart(of)]
             yield pa.RecordBatch.from_pylist(
                 [dict(zip(schema.names, r)) for r in rows], schema=schema)
 

@@ -296,6 +296,25 @@ def test_licenses(spark, nothing):
     assert find_licenses(nothing).count() == 0
 
 
+def test_licenses_are_told_apart(spark):
+    gnu = "under the terms of the GNU {}General Public License as published by the Free Software Foundation, "
+    cases = [
+        (gnu.format("") + "either version 3 of the License, or (at your option) any later version.", "GPL-3.0"),
+        ("Licensed under the GNU General Public License as published by the Free Software Foundation, "
+         "either version 3", "GPL-3.0"),
+        (gnu.format("") + "version 2. See section 3 for more.", "GPL-2.0"),
+        (gnu.format("Lesser ") + "either version 2.1 of the License", "LGPL-2.1"),
+        ("It is licensed under the GNU General Public License, version 2", "GPL-2.0"),
+        ("Licensed under CC BY 4.0", "CC-BY-4.0"), ("Licensed under CC BY-NC 4.0", "CC-BY-NC-4.0"),
+        ("Licensed under CC BY-SA 4.0", "CC-BY-SA-4.0"), ("Licensed under CC BY 3.0", None),
+        ("Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License", "CC-BY-SA-4.0"),
+        ("Released under the ISC License", "ISC"), ("Released under the Foo License", None)]
+    rows = [(k, f"Some words. {text} And more words.") for k, (text, _) in enumerate(cases)]
+    found = find_licenses(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [
+        (k, name) for k, (_, name) in enumerate(cases) if name]
+
+
 def test_preferences(spark):
     turns = "array<struct<role:string,text:string>>"
     ask, good, bad = ("user", "hi"), ("assistant", "good day"), ("assistant", "no")
