@@ -2,7 +2,8 @@
 
 Two words are alike when they share subsequences of three letters, also with
 up to three other characters between them, each at a discount; so a padded or
-gapped spelling of an insult stays near the plain one. A support vector
+gapped spelling of an insult stays near the plain one. Very short words in a
+row are also joined, as an insult may be spaced out. A support vector
 machine is trained in the space spanned by the kernel's similarities to a set
 of landmark words (the Nyström method), on the words that tell labelled
 sentences apart. Its decision for a word is a weighted sum of similarities to
@@ -14,6 +15,7 @@ A document's score is a logistic function of its words' largest decisions.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -33,6 +35,9 @@ _LETTERS, _SIGN = 64, 28
 _GAPS = [(j, k) for k in range(2, SPAN) for j in range(1, k)]
 _KNOWN_WORDS = 600_000
 _TOP = 8
+# Three or more words of one or two characters, each a single space apart.
+_SPACED = re.compile(r"(?<!\S)\S{1,2}(?: \S{1,2}(?!\S)){2,}")
+_JOINED, _STEP = 12, 3  # characters of a long run that are scored together
 
 
 def _letters(text: str) -> np.ndarray:
@@ -59,6 +64,16 @@ def subsequences(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, flo
                GAP_DISCOUNT ** (k - 2))
 
 
+def spaced_words(text: str) -> set[str]:
+    """What runs of very short words spell; of long runs, overlapping parts."""
+    out = set()
+    for run in set(_SPACED.findall(text)):
+        joined = run.replace(" ", "")
+        out.update(joined[k:k + _JOINED]
+                   for k in range(0, max(1, len(joined) - _JOINED + _STEP), _STEP))
+    return out
+
+
 def weighted_sums(words: list[str], weights: np.ndarray) -> np.ndarray:
     """Each word's normalised subsequence counts times ``weights``."""
     total, norm = np.zeros(len(words)), np.zeros(len(words))
@@ -129,15 +144,18 @@ class ToxicityModel:
     def features(self, texts: list[str], known: dict[str, float]) -> np.ndarray:
         """For each text: its largest word decision, the mean and the count of
         the large ones, and the number of different words."""
-        bags = [set(t.lower().split()) for t in texts]
-        new = list(set().union(*bags) - known.keys())
+        texts = [t.lower() for t in texts]
+        bags = [set(t.split()) for t in texts]
+        spaced = [spaced_words(t) for t in texts]
+        new = list(set().union(*bags, *spaced) - known.keys())
         if new:
             known.update(zip(new, (weighted_sums(new, self.weights) + self.bias).tolist()))
         out = np.zeros((len(texts), 5))
         out[:, 0] = 1
-        for row, bag in zip(out, bags):
+        for row, bag, joined in zip(out, bags, spaced):
             if bag:
-                margins = np.fromiter(map(known.__getitem__, bag), float, len(bag))
+                scored = bag | joined
+                margins = np.fromiter(map(known.__getitem__, scored), float, len(scored))
                 top = np.clip(np.sort(margins)[-_TOP:], -1.5, 1.5)
                 row[1:] = (top[-1], top[-3:].mean(), np.log1p((margins > 0).sum()),
                            np.log1p(len(bag)) / 5)

@@ -233,15 +233,16 @@ def test_toxicity_on_held_out_texts(spark, nothing):
             for k in range(600)]
     model = toxicity.train_toxicity(spark.createDataFrame(
         [*rows[:400], (900, None, 1), (901, "x", None)], "doc_id bigint, text string, toxic int"))
-    # Letters may be padded with signs, and texts may be missing.
-    odd = [(700, "this g-r-u-m-b-o-l-t again"), (701, None), (702, "")]
+    # Letters may be padded with signs or spaces, and texts may be missing.
+    odd = [(700, "this g-r-u-m-b-o-l-t again"), (701, None), (702, ""), (703, "this g r u m b o l t again")]
     held = spark.createDataFrame([r[:2] for r in rows[400:]] + odd, "doc_id bigint, text string")
     score = {r.doc_id: r.score for r in toxicity.toxicity_scores(held, model).collect()}
     right = [(score[k] >= 0.3) == bool(y) for k, _, y in rows[400:]]
     assert np.mean(right) > 0.95 and score[700] > 0.3 > score[701] == score[702]
+    assert score[703] > 0.3
     assert {r.doc_id for r in toxicity.without_toxic(held, model).collect()} >= {701, 702}
     empty = toxicity.train_toxicity(nothing.select("doc_id", "text", F.lit(1).alias("toxic")))
-    assert toxicity.toxicity_scores(held, empty).where("score between 0 and 1").count() == 203
+    assert toxicity.toxicity_scores(held, empty).where("score between 0 and 1").count() == 204
 
 
 def test_the_corpus_loses_exactly_the_documents_predicted_toxic(spark, monkeypatch):
