@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,10 +16,16 @@ from tallyline.llm.near_duplicates import near_duplicates
 from tallyline.llm.nearest import top_inner_products
 from tallyline.llm.personal_data import KINDS, find_personal_data, span_list
 from tallyline.llm.repeats import without_repeats
+from tallyline.llm.token_files import read_token_files, write_token_files
 from tallyline.llm.toxicity import ToxicityModel, toxicity_scores, train_toxicity
+from tallyline.llm.vector_codes import encode_vectors, fit_codebooks
+from tallyline.llm.vectors import scaled_vectors
+from tallyline.llm.whitening import fit_whitening, whitened
+from tallyline.session import materialize, work_dir
 from tallyline.sources.tables import table_path
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+WORD_TOKENIZER, END_OF_DOCUMENT = "word_bpe_49k.json", 2
 TOXIC_FROM = 0.3
 
 
@@ -86,6 +93,52 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return top_inner_products(vectors, vectors.where("vec_id % 20 = 0"), 20)
 
 
+def token_files(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """``doc_id, start, n_tokens, ids_crc32``: every document's place and token
+    ids, read back from the binary files that they were written to."""
+    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)
+    with open(path, encoding="utf-8") as f:
+        tokenizer = f.read()
+    target = work_dir(spark, "token-files")
+    write_token_files(read_documents(spark, folder), tokenizer, END_OF_DOCUMENT, target)
+    return read_token_files(spark, target).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """``vec_id, component, n, deviation, whitened, explained, identity_error``:
+    each vector, with components rounded down to 256ths, along the four
+    directions of most variance."""
+    vectors = scaled_vectors(spark.read.parquet(table_path(folder, "embeddings")), "embedding", 256)
+    found = fit_whitening(vectors, 4)
+    sums = F.array(*(F.lit(int(s)) for s in found.sums)).cast("array<bigint>")
+    apart = F.zip_with("vector", sums, lambda x, s: F.try_subtract(F.try_multiply(x, F.lit(found.n)), s))
+    share = F.array(*(F.lit(float(v / (found.total_variance or 1))) for v in found.variances))
+    return whitened(vectors.select("vec_id", "vector"), found).select(
+        "vec_id", F.aggregate(apart, F.lit(0).cast("bigint"), lambda total, d: F.try_add(
+            total, F.try_multiply(d, d))).alias("deviation"),
+        F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(found.n).cast("bigint").alias("n"),
+        "deviation", "whitened", F.get(share, "at").alias("explained"),
+        F.lit(found.identity_error).alias("identity_error"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """``vec_id, code, error, label_error, codebooks_sha256``: each vector, with
+    components rounded down to 256ths, as 16 codebook entries."""
+    vectors = scaled_vectors(spark.read.parquet(table_path(folder, "embeddings")), "embedding", 256
+                             ).select("vec_id", "label", "vector")
+    codebooks = fit_codebooks(vectors)
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    coded = materialize(encode_vectors(vectors, codebooks).drop("vector"), "vector-codes")
+    totals = materialize(coded.groupBy(F.col("label").alias("of")).agg(
+        F.sum("error").alias("label_error")), "label-errors")
+    return coded.join(totals, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+        .alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """``doc_id, license, coverage, start, end``: licence notices in texts."""
     return find_licenses(read_documents(spark, folder))
