@@ -54,10 +54,11 @@ def slices(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A hash for each word, and where each text's words begin among them."""
+def find_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """A hash for each word, where it starts and ends, and where each text's
+    words begin among them."""
     if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+        return np.zeros(0, np.uint64), *(np.zeros(0, np.int64),) * 2, np.zeros(len(offsets), np.int64)
     data = data + ((data >= 65) & (data <= 90)) * np.uint8(32)
     in_word = (data != 32) & ((data < 9) | (data > 13))
     cut = np.zeros(len(data) + 1, bool)
@@ -68,7 +69,13 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[data] * _powers_of(_BASE, len(data)), out=sums[1:])
     hashes = (sums[ends] - sums[starts]) * _powers_of(_BASE_INVERSE, len(data))[starts]
-    return mixed(hashes), np.searchsorted(starts, offsets)
+    return mixed(hashes), starts, ends, np.searchsorted(starts, offsets)
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for each word, and where each text's words begin among them."""
+    hashes, _, _, first = find_words(data, offsets)
+    return hashes, first
 
 
 def _sequence_hash(words: list[np.ndarray]) -> np.ndarray:

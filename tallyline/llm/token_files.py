@@ -21,6 +21,8 @@ from __future__ import annotations
 import os
 import struct
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,13 +31,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tallyline.llm.shingles import find_words, slices
+
 MAGIC = b"TLTOKEN1"
 # Magic, documents, documents without an id, the first id, ids, bytes an id.
 HEADER = struct.Struct("<8sqqqqq")
 FILE_BYTES = 32 << 20  # of text in a file, about
 SELECT_STEP = 128
-_TEXTS_AT_ONCE = 500
-_KNOWN_CHARACTERS = 6_000_000
+_WORDS_AT_ONCE = 10_000
+_KNOWN_IDS = 12_000_000
 _IDS_AT_ONCE = 2_000_000
 
 
@@ -146,38 +150,71 @@ class TokenFile:
 
 
 class _Encoder:
-    """Texts to ids, one word at a time: the tokenizer puts white space aside
-    and never joins words across it, so a word's ids are always the same."""
+    """Texts to ids, each different word once: the tokenizer puts white space
+    aside, never joins words across it and ignores case, so a word's ids are
+    always the same. Words are known by 64-bit hashes."""
 
-    def __init__(self, tokenizer: str):
+    def __init__(self, tokenizer: str, end_id: int):
         # Spark runs one worker for each core already.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(tokenizer)
         self._tokenizer.encode_special_tokens = True
-        self.width = 2 if self._tokenizer.get_vocab_size() <= 1 << 16 else 4
-        self._known: dict[str, bytes] = {}
-        self._characters = 0
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        words = [t.replace("\n", " ").split(" ") for t in texts]
-        if self._characters > _KNOWN_CHARACTERS:
-            self._known, self._characters = {}, 0
-        new = list(set().union(*words) - self._known.keys())
-        self._characters += sum(map(len, new))
-        ids = [e.ids for e in self._tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) * self.width
-        coded = np.fromiter((i for some in ids for i in some), f"<u{self.width}").tobytes()
-        ends = np.cumsum(sizes).tolist()
-        self._known.update(zip(new, (coded[a:b] for a, b in zip([0, *ends], ends))))
-        for some in words:
-            yield b"".join(map(self._known.__getitem__, some))
+        self.width = 2 if max(self._tokenizer.get_vocab_size(), end_id) < 1 << 16 else 4
+        self._end_id = end_id
+        self._forget()
+
+    def _forget(self) -> None:
+        """Know no words; the first place is that of a document's end."""
+        self._hashes, self._places = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+        self._ids, self._ends = np.array([self._end_id], f"<u{self.width}"), np.array([0, 1])
+
+    def _learn(self, hashes: np.ndarray, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> None:
+        if len(self._ids) > _KNOWN_IDS:
+            self._forget()
+        hashes, at = np.unique(hashes, return_index=True)
+        new = ~np.isin(hashes, self._hashes, assume_unique=True)
+        hashes, at = hashes[new], at[new]
+        ids, sizes = [self._ids], []
+        for k in range(0, len(at), _WORDS_AT_ONCE):
+            some = at[k:k + _WORDS_AT_ONCE]
+            words = [data[a:b].tobytes().decode() for a, b in zip(start[some].tolist(), end[some].tolist())]
+            coded = [e.ids for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+            sizes += map(len, coded)
+            ids.append(np.fromiter(chain.from_iterable(coded), f"<u{self.width}"))
+        places = np.r_[self._places, np.arange(len(at), dtype=np.int32) + np.int32(len(self._ends) - 1)]
+        self._ids = np.concatenate(ids)
+        self._ends = np.r_[self._ends, self._ends[-1] + np.cumsum(np.array(sizes, np.int64))]
+        hashes = np.r_[self._hashes, hashes]
+        order = np.argsort(hashes)
+        self._hashes, self._places = hashes[order], places[order]
+
+    def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, bytes]]:
+        """For runs of texts: their numbers of ids, and all these ids."""
+        for data, offsets in slices(texts):
+            hashes, start, end, first = find_words(data, offsets)
+            self._learn(hashes, data, start, end)
+            places = self._places[np.searchsorted(self._hashes, hashes)] if len(hashes) \
+                else np.zeros(0, np.int32)
+            # After each text's words comes its end.
+            places = np.insert(places, first[1:], 0)
+            begin = self._ends[places]
+            sizes = self._ends[places + 1] - begin
+            done = np.cumsum(sizes)
+            ids = self._ids[np.repeat(begin - done + sizes, sizes) + np.arange(done[-1])]
+            yield np.diff(done[first[1:] + np.arange(len(first) - 1)], prepend=0), ids.tobytes()
+
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer: str, end_id: int) -> _Encoder:
+    """Kept by each Python worker from task to task."""
+    return _Encoder(tokenizer, end_id)
 
 
 def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str) -> None:
     """Write every row's whole text as token ids, in rising order of ``doc_id``.
 
     ``tokenizer`` is the definition (JSON) of a tokenizer that splits at white
-    space; special tokens' strings count as ordinary text. ``end_id`` follows
+    space and lower-cases; special tokens' strings count as ordinary text. ``end_id`` follows
     each document. A null text is empty. Rows without an id come first, rows of
     one id in an order that depends only on their texts. Other columns of
     ``docs`` are ignored. ``folder`` must be new; an empty table leaves it empty.
@@ -189,18 +226,15 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str)
     files = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // FILE_BYTES))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, doc_ids, sizes, ids = _Encoder(tokenizer), [], [], []
-        end = end_id.to_bytes(encoder.width, "little")
+        encoder, doc_ids, coded = _encoder(tokenizer, end_id), [], []
         for batch in batches:
             doc_ids += batch.column(0).to_pylist()
-            for k in range(0, len(batch), _TEXTS_AT_ONCE):
-                some = list(encoder.encode(batch.column(1).slice(k, _TEXTS_AT_ONCE).to_pylist()))
-                sizes += [len(x) // encoder.width + 1 for x in some]
-                ids.append(end.join([*some, b""]))
+            coded += encoder.encode(batch.column(1))
         if doc_ids:
-            data = TokenFile.encode(doc_ids, np.array(sizes), ids, encoder.width)
+            sizes = np.concatenate([x for x, _ in coded])
+            data = TokenFile.encode(doc_ids, sizes, [x for _, x in coded], encoder.width)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([TaskContext.get().partitionId()]), pa.array([sum(sizes)]), pa.array([data])],
+                [pa.array([TaskContext.get().partitionId()]), pa.array([sizes.sum()]), pa.array([data])],
                 ["file", "ids", "data"])
 
     order = ["doc_id", "turn", "text"]
