@@ -22,6 +22,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.llm.workers import returns_memory
+
 # The split pattern that the rank files were made for.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
@@ -165,6 +167,7 @@ def encode_texts(docs: DataFrame, ranks: bytes) -> DataFrame:
     A null or empty text has no ids. Special tokens' strings are ordinary
     text. Other columns of ``docs`` are ignored; repeated rows are kept.
     """
+    @returns_memory
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(ranks)
         for batch in batches:
@@ -184,6 +187,7 @@ def decode_ids(encoded: DataFrame, ranks: bytes) -> DataFrame:
     """``doc_id, ids, ids_sha256, data``: ``data`` are the bytes that the ids
     stand for, ``ids_sha256`` a digest of the ids as little-endian unsigned
     32-bit integers."""
+    @returns_memory
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(ranks)
         for batch in batches:

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.llm.shingles import mixed, shingle_sets
+from tallyline.llm.workers import returns_memory
 from tallyline.operators.graph import connected_components
 from tallyline.session import materialize
 
@@ -67,6 +68,7 @@ def _set_key(shingles: np.ndarray) -> str | None:
         if len(shingles) else None
 
 
+@returns_memory
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, keys, bands = [], [], []
@@ -80,6 +82,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "n_shingles", "set_key", "bands"])
 
 
+@returns_memory
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keys, sets = [], []
@@ -231,8 +234,9 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     linked = _linked_sets(groups, docs, percent)
     label = groups.select("set_key", "n", F.col("doc_id").alias("component_id"))
     if linked is not None:
-        least = (linked.join(groups.select("set_key", "doc_id"), "set_key")
-                 .groupBy("component").agg(F.min("doc_id").alias("least")))
+        # Written before it is joined, so that Spark can split a large component.
+        least = materialize(linked.join(groups.select("set_key", "doc_id"), "set_key")
+                            .groupBy("component").agg(F.min("doc_id").alias("least")), "least-ids")
         label = (label.join(linked.join(least, "component").select("set_key", "least"),
                             "set_key", "left")
                  .select("set_key", F.when(F.col("least").isNull(), F.col("n"))

@@ -26,13 +26,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.llm.shingles import _BASE, _BASE_INVERSE, _BYTE_VALUES, _powers_of, mixed, slices
+from tallyline.llm.workers import returns_memory
 from tallyline.session import materialize
 
 WINDOW = 50
 ANCHOR = 24
+RANGE_BYTES = 4 << 20  # of text, for each range of anchors that is merged at once
 SHARD_BYTES = 1 << 24
-MANY_STRETCHES = 2000
-_TEXTS_AT_ONCE = 4000
+SEARCHED_BYTES = 1 << 20  # of a shard's stretches that are sorted at once
+# Stretches, and their bytes, around an anchor that are still sorted together.
+MANY_STRETCHES, MANY_BYTES = 2000, 1 << 19
+_TEXTS_AT_ONCE = 1000
 _PLACES = WINDOW - ANCHOR + 1  # anchors' places in a window
 
 
@@ -152,12 +156,32 @@ def _by_document(doc_ids: np.ndarray, first: np.ndarray) -> pa.RecordBatch:
          nothing, nothing, nothing], schema=_LIKELY)
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], n_bytes: int) -> Iterator[pa.Table]:
+    """Rows sorted by their first column, in tables of about ``n_bytes`` that
+    never part rows of one value: what a task holds doesn't grow with its input."""
+    held, size, last = [], 0, None
+    for batch in batches:
+        values = batch.column(0).to_numpy(zero_copy_only=False)
+        cuts = [0, *(np.flatnonzero(values[1:] != values[:-1]) + 1).tolist(), len(values)]
+        for a, b in zip(cuts, cuts[1:]):
+            if a == b:
+                continue
+            if held and values[a] != last and size >= n_bytes:
+                yield pa.Table.from_batches(held)
+                held, size = [], 0
+            held.append(batch.slice(a, b - a))
+            size, last = size + held[-1].nbytes, values[a]
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def _local_anchors(ranges: int):
     """Anchors of each batch of documents, sorted and cut into ranges of hashes.
 
     Those shared within the batch are reported at once, and only one of each
     goes on, so a common passage sends a row a batch, not a document.
     """
+    @returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bounds = np.linspace(-(2 ** 63), 2 ** 63, ranges + 1)[1:-1].astype(np.int64)
         for batch in (b.slice(k, _TEXTS_AT_ONCE) for b in batches
@@ -187,17 +211,18 @@ def _local_anchors(ranges: int):
     return run
 
 
+@returns_memory
 def _merged_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Anchors of a range from all batches, and what is known already."""
-    parts: list[tuple] = []
-    for batch in batches:
-        known = batch.filter(batch.column("doc_id").is_valid())
-        yield known.select(["doc_id", "firsts"])
-        sent = batch.filter(batch.column("anchors").is_valid())
-        parts += zip(*(sent.column(c).to_pylist() for c in ("anchors", "doc_ids", "positions")))
-    if parts:
-        hashes, doc_ids, first = (np.concatenate([_from_planes(x, kind) for x in column])
-                                  for column, kind in zip(zip(*parts), (np.int64, np.int64, np.int32)))
+    """Anchors of each range from all batches, and what is known already."""
+    for table in whole_groups(batches, 1):
+        known = table.filter(table.column("doc_id").is_valid())
+        yield from known.select(["doc_id", "firsts"]).to_batches()
+        sent = table.filter(table.column("anchors").is_valid())
+        if not len(sent):
+            continue
+        hashes, doc_ids, first = (
+            np.concatenate([_from_planes(x.as_buffer(), kind) for x in sent.column(c)])
+            for c, kind in (("anchors", np.int64), ("doc_ids", np.int64), ("positions", np.int32)))
         order = np.argsort(hashes, kind="stable")
         hashes, doc_ids, first = hashes[order], doc_ids[order], first[order]
         # A position of -1 stands for an anchor shared within its batch.
@@ -208,6 +233,7 @@ def _merged_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield _by_document(doc_ids[shared], first[shared]).select(["doc_id", "firsts"])
 
 
+@returns_memory
 def _marked_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The stretches that start in ``firsts``, by their hashes.
 
@@ -249,6 +275,7 @@ _PIECE = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("text_hash", p
                     ("start", pa.int32()), ("piece", pa.binary())])
 
 
+@returns_memory
 def _cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of ``stretches``: whole, keyed by anchor, or for a crowded
     anchor each window alone, without a key."""
@@ -274,20 +301,17 @@ def _cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield packed(rows)
 
 
+@returns_memory
 def _search_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All of a shard's stretches at once; its size is bounded by the shards'
-    number."""
-    batches = list(batches)
-    if not sum(map(len, batches)):
-        return
-    table = pa.Table.from_batches(batches)
-    which, start, end = repeated_ranges_of(table.column("piece").to_pylist(),
-                                           table.column("doc_id").to_numpy())
-    shift = table.column("start").to_numpy()[which]
-    yield pa.RecordBatch.from_arrays(
-        [*(table.column(c).combine_chunks().take(pa.array(which)) for c in ("doc_id", "text_hash")),
-         pa.array((start + shift).astype(np.int32)), pa.array((end + shift).astype(np.int32))],
-        _RANGE)
+    """Repeats among a shard's stretches, some anchors at a time."""
+    for table in whole_groups(batches, SEARCHED_BYTES):
+        which, start, end = repeated_ranges_of(table.column("piece").to_pylist(),
+                                               table.column("doc_id").to_numpy())
+        shift = table.column("start").to_numpy()[which]
+        yield pa.RecordBatch.from_arrays(
+            [*(table.column(c).combine_chunks().take(pa.array(which)) for c in ("doc_id", "text_hash")),
+             pa.array((start + shift).astype(np.int32)), pa.array((end + shift).astype(np.int32))],
+            _RANGE)
 
 
 _RANGE = ["doc_id", "text_hash", "start", "end"]
@@ -298,10 +322,12 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     """``doc_id, text_hash, ranges``: bytes covered by 50-byte windows that a
     document with a smaller id has as well, as (start, end)."""
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    text_bytes = docs.agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 0
+    ranges = max(partitions, -(-text_bytes // RANGE_BYTES))
     likely = materialize(
-        docs.mapInArrow(_local_anchors(8 * partitions), "place bigint, doc_id bigint, "
+        docs.mapInArrow(_local_anchors(ranges), "place bigint, doc_id bigint, "
                         "firsts array<int>, anchors binary, doc_ids binary, positions binary")
-        .repartition(partitions, "place")
+        .repartition(partitions, "place").sortWithinPartitions("place")
         .mapInArrow(_merged_anchors, "doc_id bigint, firsts array<int>")
         .groupBy("doc_id").agg(F.flatten(F.collect_list("firsts")).alias("firsts")),
         "likely-documents")
@@ -312,28 +338,31 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
 
     # Whoever shares a whole stretch with an earlier document repeats all of it.
     stretches = marked.where("anchor is not null")
-    owners = materialize(stretches.groupBy("anchor", "whole").agg(F.min("doc_id").alias("owner")),
-                         "stretch-owners")
-    varied = materialize(owners.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1"),
-                         "varied-anchors")
+    owners = materialize(stretches.groupBy("anchor", "whole").agg(
+        F.min("doc_id").alias("owner"), F.max(F.col("end") - F.col("start")).alias("size")),
+        "stretch-owners")
+    varied = materialize(owners.groupBy("anchor").agg(
+        F.count("*").alias("kinds"), F.sum("size").alias("size")).where("kinds > 1").select(
+        "anchor", ((F.col("kinds") > MANY_STRETCHES) | (F.col("size") > MANY_BYTES)).alias("crowded")),
+        "varied-anchors")
     placed = materialize(
-        stretches.join(owners, ["anchor", "whole"]).join(varied, "anchor", "left")
-        .where("doc_id > owner or kinds is not null")
-        .select(*_RANGE, "anchor", "kinds", (F.col("doc_id") > F.col("owner")).alias("repeat")),
+        stretches.join(owners.drop("size"), ["anchor", "whole"]).join(varied, "anchor", "left")
+        .where("doc_id > owner or crowded is not null")
+        .select(*_RANGE, "anchor", "crowded", (F.col("doc_id") > F.col("owner")).alias("repeat")),
         "placed-stretches")
 
     # The bytes of one document's stretch of each kind, where kinds differ.
     open_ = placed.where("not repeat")
     total = open_.agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 0
     wanted = open_.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct(
-        "anchor", "start", "end", (F.col("kinds") > MANY_STRETCHES).alias("crowded"))).alias("stretches"))
+        "anchor", "start", "end", "crowded")).alias("stretches"))
     pieces = materialize(
         texts.join(wanted.hint("merge"), ["doc_id", "text_hash"])
         .select("doc_id", "text", "text_hash", "stretches")
         .mapInArrow(_cut_pieces, "key bigint, doc_id bigint, text_hash bigint, start int, piece binary"),
         "stretch-pieces")
     sorted_ = (pieces.where("key is not null")
-               .repartition(max(partitions, -(-total // SHARD_BYTES)), "key")
+               .repartition(max(partitions, -(-total // SHARD_BYTES)), "key").sortWithinPartitions("key")
                .mapInArrow(_search_shard, _RANGE_TYPES))
     windows = pieces.where("key is null").drop("key")
     least = materialize(windows.groupBy("piece").agg(F.min("doc_id").alias("owner")), "window-owners")
@@ -355,6 +384,7 @@ def _merged(ranges: pa.StructArray) -> tuple[list[int], list[int]]:
     return start[first].tolist(), end[np.r_[first[1:], len(end)] - 1].tolist() if len(end) else []
 
 
+@returns_memory
 def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []

@@ -16,7 +16,7 @@ WORDS_PER_SHINGLE = 5
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE_VALUES = np.random.default_rng(11).integers(0, 1 << 64, 256, dtype=np.uint64)
-_SLICE_BYTES = 1 << 21
+_SLICE_BYTES = 1 << 19
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -40,8 +40,8 @@ def _powers_of(base: int, n: int) -> np.ndarray:
 
 
 def slices(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Runs of consecutive texts as (UTF-8 bytes, text offsets), about 2 MB
-    each; a longer text comes alone. A null text is empty."""
+    """Runs of consecutive texts as (UTF-8 bytes, text offsets), about half a
+    megabyte each; a longer text comes alone. A null text is empty."""
     texts = texts.fill_null("").cast(pa.large_binary())
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[
         texts.offset:texts.offset + len(texts) + 1]

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyline.llm.shingles import find_words, slices
+from tallyline.llm.workers import returns_memory
 
 MAGIC = b"TLTOKEN1"
 # Magic, documents, documents without an id, the first id, ids, bytes an id.
@@ -225,6 +226,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str)
     total = docs.agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 0
     files = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // FILE_BYTES))
 
+    @returns_memory
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, doc_ids, coded = _encoder(tokenizer, end_id), [], []
         for batch in batches:
@@ -259,6 +261,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     for file, ids in sorted(files.select(*place).collect()):
         before[file], total = total, total + ids
 
+    @returns_memory
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, data in zip(*batch.columns):

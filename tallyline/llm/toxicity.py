@@ -24,6 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.llm.workers import returns_memory
+
 # Bounds of what is learned from: labelled documents, and words, of each label.
 LABELLED_DOCUMENTS = 6000
 LABELLED_WORDS = (1500, 60_000)
@@ -33,7 +35,7 @@ GAP_DISCOUNT = 0.5
 SPAN = 6  # characters that a subsequence of three may cover
 _LETTERS, _SIGN = 64, 28
 _GAPS = [(j, k) for k in range(2, SPAN) for j in range(1, k)]
-_KNOWN_WORDS = 600_000
+_KNOWN_WORDS = 300_000
 _TOP = 8
 # Three or more words of one or two characters, each a single space apart.
 _SPACED = re.compile(r"(?<!\S)\S{1,2}(?: \S{1,2}(?!\S)){2,}")
@@ -166,6 +168,7 @@ class ToxicityModel:
 
 def _document_features(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``docs``' first two columns with ``features`` for the text in the third."""
+    @returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, float] = {}
         for batch in batches:
@@ -257,6 +260,7 @@ def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5)
     all their columns; no row moves to another task."""
     at = docs.columns.index("text")
 
+    @returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, float] = {}
         for batch in batches:
