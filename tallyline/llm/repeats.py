@@ -35,7 +35,7 @@ RANGE_BYTES = 4 << 20  # of text, for each range of anchors that is merged at on
 SHARD_BYTES = 1 << 24
 SEARCHED_BYTES = 1 << 20  # of a shard's stretches that are sorted at once
 # Stretches, and their bytes, around an anchor that are still sorted together.
-MANY_STRETCHES, MANY_BYTES = 2000, 1 << 19
+MANY_STRETCHES, MANY_BYTES = 20_000, 2 << 20
 _TEXTS_AT_ONCE = 1000
 _PLACES = WINDOW - ANCHOR + 1  # anchors' places in a window
 
@@ -214,9 +214,15 @@ def _local_anchors(ranges: int):
 @returns_memory
 def _merged_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Anchors of each range from all batches, and what is known already."""
+    def rows(doc_ids: np.ndarray, first: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(doc_ids), pa.array(first.astype(np.int32))], ["doc_id", "first"])
+
     for table in whole_groups(batches, 1):
-        known = table.filter(table.column("doc_id").is_valid())
-        yield from known.select(["doc_id", "firsts"]).to_batches()
+        for known in table.filter(table.column("doc_id").is_valid()).to_batches():
+            firsts = known.column("firsts")
+            yield rows(np.repeat(known.column("doc_id").to_numpy(), firsts.value_lengths().to_numpy()),
+                       firsts.flatten().to_numpy())
         sent = table.filter(table.column("anchors").is_valid())
         if not len(sent):
             continue
@@ -230,7 +236,7 @@ def _merged_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         reported = np.zeros(len(hashes), bool)
         reported[runs[first < 0]] = True
         shared = (_in_two_documents(hashes, doc_ids) | reported[runs]) & (first >= 0)
-        yield _by_document(doc_ids[shared], first[shared]).select(["doc_id", "firsts"])
+        yield rows(doc_ids[shared], first[shared])
 
 
 @returns_memory
@@ -328,8 +334,8 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
         docs.mapInArrow(_local_anchors(ranges), "place bigint, doc_id bigint, "
                         "firsts array<int>, anchors binary, doc_ids binary, positions binary")
         .repartition(partitions, "place").sortWithinPartitions("place")
-        .mapInArrow(_merged_anchors, "doc_id bigint, firsts array<int>")
-        .groupBy("doc_id").agg(F.flatten(F.collect_list("firsts")).alias("firsts")),
+        .mapInArrow(_merged_anchors, "doc_id bigint, first int")
+        .groupBy("doc_id").agg(F.collect_list("first").alias("firsts")),
         "likely-documents")
     texts = docs.withColumn("text_hash", F.xxhash64("text"))
     # Texts are shuffled at every size, not only where the other side is large.
