@@ -1,7 +1,7 @@
 """Command-line entry points for the jobs.
 
     python -m tallyline ledger --input FOLDER [--database ledger]
-        [--trade-category 交易付款]
+        [--trade-category 交易付款] [--on-error quarantine|fail|refuse]
     python -m tallyline wordcount --input FOLDER --output FOLDER
     python -m tallyline visits --bounds IP_BOUNDS --output FOLDER
         --checkpoint FOLDER (--kafka-servers HOSTS --kafka-topic TOPIC |
@@ -9,7 +9,8 @@
 
 ``ledger`` parses every landed statement file under ``--input`` into the
 ``finance`` and ``trade_amount_monthly`` ORC tables (both replaced) and the
-``statement_rejects`` quarantine. ``wordcount`` counts whole ASCII words in
+``statement_rejects`` quarantine; with ``--on-error`` a line with a bad time or
+amount fails the job, or its whole file is refused. ``wordcount`` counts whole ASCII words in
 the text files under ``--input`` and writes ``(word,count)`` lines by
 frequency to a new folder. ``visits`` runs the visit application: counters,
 visit log and rejects under ``--output``, restart-safe through
@@ -21,7 +22,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from tallyline.operators.ledger import TRADE_CATEGORY
+from tallyline.operators.ledger import ON_ERROR, TRADE_CATEGORY
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -33,6 +34,9 @@ def _parser() -> argparse.ArgumentParser:
     ledger.add_argument("--input", required=True)
     ledger.add_argument("--database", default="ledger")
     ledger.add_argument("--trade-category", default=TRADE_CATEGORY)
+    ledger.add_argument("--on-error", default="quarantine", choices=ON_ERROR,
+                        help="lines with a bad time or amount: set them aside, "
+                             "fail the job, or refuse their whole files")
 
     words = sub.add_parser("wordcount", help="count words and write them as text")
     words.add_argument("--input", required=True)
@@ -56,7 +60,7 @@ def _parser() -> argparse.ArgumentParser:
 def run_ledger(spark, args) -> None:
     from tallyline.plans.ledger import run_ledger_job_on_folder
     names = run_ledger_job_on_folder(spark, args.input, args.database,
-                                     args.trade_category)
+                                     args.trade_category, args.on_error)
     for name in names.values():
         print(name)
 

@@ -27,6 +27,10 @@ FINANCE_COLUMNS = ("category", "order_num", "account_id", "price", "item",
 
 LINE_KEY = ("file_name", "line_no")
 
+# What a job does with lines that have a bad time or amount: set them aside,
+# fail, or refuse their whole files.
+ON_ERROR = ("quarantine", "fail", "refuse")
+
 REASON_FIELDS = "field_count"
 REASON_TIME = "bad_time"
 REASON_AMOUNT = "bad_amount"
@@ -69,6 +73,15 @@ def fail_on_bad_values(classified: DataFrame) -> DataFrame:
         .otherwise(F.col("reason")))
 
 
+def refused_files(classified: DataFrame) -> DataFrame:
+    """``file_name, line_no, reason``: files that hold a bad time or amount, each
+    with the first such line. One partial aggregate, so a large file's lines
+    never gather in one task."""
+    bad = classified.where(F.col("reason").isin(REASON_TIME, REASON_AMOUNT))
+    return bad.groupBy("file_name").agg(F.min(F.struct("line_no", "reason")).alias("_first")).select(
+        "file_name", "_first.line_no", "_first.reason")
+
+
 def valid_rows(lines: DataFrame) -> DataFrame:
     """Lines with exactly eleven fields: ``file_name, line_no, fields``."""
     fields = split_fields("value", "\t")
@@ -191,22 +204,47 @@ def top_accounts_by_month(monthly: DataFrame, k: int = 10) -> DataFrame:
                     "account_id", "price"))
 
 
-def dedup_statements(lines: DataFrame) -> DataFrame:
-    """One finance row per transaction number across re-exported files.
+def dedup_statements(lines: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """One finance row per transaction number across re-exported files, with
+    ``extra`` columns of the classified lines.
 
     The kept line comes from the file landed first, then the smallest
     file name, then the smallest line number. ``min`` over a struct
     aggregates partially, so heavily repeated numbers stay cheap.
     """
-    usable = finance_from_classified(classify_lines(lines),
-                             extra=("landed_at", "file_name", "line_no"))
-    payload = [c for c in FINANCE_COLUMNS if c != "order_num"]
+    usable = finance_from_classified(
+        classify_lines(lines).withColumn("buyer", field("_fields", 5)),
+        extra=("landed_at", "file_name", "line_no", *extra))
+    payload = [*(c for c in FINANCE_COLUMNS if c != "order_num"), *extra]
     best = usable.groupBy("order_num").agg(F.min(F.struct(
         "landed_at", "file_name", "line_no", *payload)).alias("_b"))
     return best.select("order_num", *[F.col("_b." + c).alias(c) for c in payload],
                        F.col("_b.file_name").alias("file_name"))
 
 
+# Counterparty of payments whose buyer isn't known.
+NO_BUYER = "dummy"
+
+
+def buyer_cohorts(lines: DataFrame, category: str = TRADE_CATEGORY) -> DataFrame:
+    """How buyers first won in ``cohort_month`` go on buying from an account:
+    ``account_id, cohort_month, order_month, buyers, price``.
+
+    Trades are first summed by account, buyer and month, which splits a busy
+    account over all its buyers. A buyer's months are few, so they are gathered
+    to find the first, and no row is joined or sorted.
+    """
+    trades_ = trades(dedup_statements(lines, extra=("buyer",)), category).where(
+        F.col("buyer").isNotNull() & ~F.col("buyer").isin("", NO_BUYER))
+    months = trades_.groupBy("account_id", "buyer", "order_month").agg(F.sum("price").alias("price"))
+    buyers = months.groupBy("account_id", "buyer").agg(
+        F.min("order_month").alias("cohort_month"),
+        F.collect_list(F.struct("order_month", "price")).alias("months"))
+    return (buyers.select("account_id", "cohort_month", F.inline("months"))
+            .groupBy("account_id", "cohort_month", "order_month")
+            .agg(F.count(F.lit(1)).alias("buyers"), F.sum("price").cast(PRICE_TYPE).alias("price")))
+
+
 def file_report(lines: DataFrame) -> DataFrame:
     """Per file: lines, usable lines and rejected lines per reason."""
     c = classify_lines(lines)

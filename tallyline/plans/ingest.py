@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyline.session import work_dir
 from tallyline.sources import relational, topic
+from tallyline.sources.ip_files import decode_ip_files
 from tallyline.sources.tables import table_path
 from tallyline.streaming.source import file_topic
 
@@ -63,6 +64,31 @@ def jdbc_incremental(spark: SparkSession, folder: str) -> DataFrame:
         "account_id", "login", "shop_name", "status", "created_at", "modified_at")
 
 
+# Column and number of the ranges of the parallel import.
+RANGE_COLUMN, MOST_RANGES = "modified_at", 16
+
+
+def import_key_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Copy the account table by ranges of its uneven modification times;
+    returns the ranges and how many rows each brought."""
+    _, ranges = relational.import_in_ranges(
+        spark, _account_source(folder), WAREHOUSE, "shop_accounts_by_range", RANGE_COLUMN,
+        MOST_RANGES, _warehouse_location(spark))
+    return spark.createDataFrame(
+        [(k, r.lower, r.upper, r.rows) for k, r in enumerate(ranges)],
+        "range_no int, lower timestamp, upper timestamp, rows bigint")
+
+
+def ip_file_import(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the range tables of landed IP database files, and a table of the
+    files refused; returns the ranges."""
+    base = work_dir(spark, "ip-files")
+    ranges, refused = decode_ip_files(spark.read.parquet(table_path(folder, "ip_files")))
+    ranges.write.parquet(f"{base}/ranges")
+    refused.write.parquet(f"{base}/refused")
+    return spark.read.parquet(f"{base}/ranges")
+
+
 def topic_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Publish every text line as one message, then replay the topic."""
     base = work_dir(spark, "topic")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.statement import AMOUNT_SHAPE
 from tallyline.operators import ledger
-from tallyline.session import work_dir
+from tallyline.session import materialize, work_dir
 from tallyline.sources import tables
 from tallyline.sources.sinks import (append_table, ensure_database,
                                      save_orc_table, sql_identifier)
@@ -60,20 +60,32 @@ def run_ledger_job(spark: SparkSession, lines: DataFrame,
     missing. The monthly totals are computed from the stored finance table.
     With ``reuse_parse`` the parsed lines are kept (memory, spilling to
     disk) for the two writes; without it they are parsed twice, which
-    trades CPU for executor disk on very large inputs. With ``on_error`` set
-    to ``fail``, a line with a bad time or amount fails the job instead.
-    Returns the table names.
+    trades CPU for executor disk on very large inputs.
+
+    ``on_error`` says what a line with a bad time or amount does: it goes to the
+    quarantine, fails the job (``fail``), or has its whole file refused
+    (``refuse``). In the last case ``finance`` also holds each row's file and
+    line, and the table ``refused_files`` the first bad line of each refused
+    file. Returns the table names.
     """
-    if on_error not in ("quarantine", "fail"):
-        raise ValueError(f"on_error must be quarantine or fail, not {on_error!r}")
+    if on_error not in ledger.ON_ERROR:
+        raise ValueError(f"on_error must be one of {ledger.ON_ERROR}, not {on_error!r}")
     ensure_database(spark, database, warehouse_location(spark, database))
-    classified = ledger.classify_lines(lines)
+    classified, names = ledger.classify_lines(lines), {}
     if on_error == "fail":
         classified = ledger.fail_on_bad_values(classified)
-    if reuse_parse:
+    if on_error == "refuse":
+        # Written once: the refusals must be known before any row is loaded.
+        classified = materialize(classified.drop("_fields"), "classified-lines")
+        names["refused_files"] = save_orc_table(
+            ledger.refused_files(classified), database, "refused_files")
+        classified = classified.join(
+            spark.table(names["refused_files"]).select("file_name"), "file_name", "left_anti")
+    elif reuse_parse:
         classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        finance_name = save_orc_table(ledger.finance_from_classified(classified),
+        extra = ledger.LINE_KEY if on_error == "refuse" else ()
+        finance_name = save_orc_table(ledger.finance_from_classified(classified, extra),
                                       database, "finance")
         rejects = classified.where(F.col("reason").isNotNull()).select(
             *ledger.LINE_KEY, "value", "reason")
@@ -84,7 +96,7 @@ def run_ledger_job(spark: SparkSession, lines: DataFrame,
                                           trade_category)
     monthly_name = save_orc_table(monthly, database, "trade_amount_monthly")
     return {"finance": finance_name, "trade_amount_monthly": monthly_name,
-            "statement_rejects": rejects_name}
+            "statement_rejects": rejects_name, **names}
 
 
 def run_ledger_job_on_folder(spark: SparkSession, input_folder: str,
@@ -103,6 +115,19 @@ def ledger_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(names["trade_amount_monthly"])
 
 
+def ledger_strict_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the statement files that hold no bad time or amount; any other
+    file is refused whole."""
+    names = run_ledger_job(spark, _lines(spark, folder), "ledger_strict", on_error="refuse")
+    return spark.table(names["finance"]).select(*ledger.LINE_KEY, *ledger.FINANCE_COLUMNS)
+
+
+def buyer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per shop account, the buyers first won in each month and what they buy
+    in that month and later ones."""
+    return ledger.buyer_cohorts(_lines(spark, folder))
+
+
 # ----------------------------------------------------------- stage queries
 
 def ledger_valid_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -376,6 +401,24 @@ SELECT order_num, category, account_id, price, item, order_year, order_month,
     ORDER BY landed_at, file_name, line_no) AS rn FROM finance)
 WHERE rn = 1"""
 
+LEDGER_STRICT_LOAD_SQL = f"""WITH {_LINES_CTE}
+SELECT file_name, line_no, {_FINANCE_COLS} FROM finance WHERE file_name NOT IN (
+  SELECT file_name FROM classified WHERE reason IN ('bad_time', 'bad_amount'))"""
+
+BUYER_COHORTS_SQL = f"""WITH {_LINES_CTE},
+firsts AS (
+  SELECT f[5] AS account_id, f[6] AS buyer, price, f[2] AS category,
+    CAST(year(order_time) * 100 + month(order_time) AS INT) AS order_month
+  FROM (SELECT *, row_number() OVER (PARTITION BY f[3]
+    ORDER BY landed_at, file_name, line_no) AS rn FROM classified WHERE reason IS NULL)
+  WHERE rn = 1),
+bought AS (
+  SELECT *, min(order_month) OVER (PARTITION BY account_id, buyer) AS cohort_month FROM firsts
+  WHERE category = '{ledger.TRADE_CATEGORY}' AND buyer NOT IN ('', '{ledger.NO_BUYER}'))
+SELECT account_id, cohort_month, order_month, count(DISTINCT buyer) AS buyers,
+  CAST(sum(price) AS DECIMAL(38,18)) AS price
+FROM bought GROUP BY account_id, cohort_month, order_month"""
+
 TRADE_AMOUNT_BY_SHOP_SQL = f"""WITH {_LINES_CTE},
 monthly AS (
   SELECT account_id, order_month, CAST(sum(price) AS DECIMAL(38,18)) AS price

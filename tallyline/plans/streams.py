@@ -8,10 +8,13 @@ live in a new folder under the shared root.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.operators.visits import MESSAGE_KEY
+from tallyline.operators.geo import geolocate
+from tallyline.operators.visits import MESSAGE_KEY, accepted_visits, count_counters
 from tallyline.plans import visits as _visit_sql
 from tallyline.session import work_dir
 from tallyline.sources import tables
@@ -22,9 +25,11 @@ from tallyline.streaming.source import file_topic, table_topic
 COUNTER_KEY = ["category", "clue", "date"]
 
 # Trigger of the enrichment job: one micro-batch every ten seconds.
+ENRICH_TRIGGER = {"processingTime": "10 seconds"}
 # Segments, and so at most micro-batches, of the topic that is read in two runs.
 RESTART_SEGMENTS = 6
-ENRICH_TRIGGER = {"processingTime": "10 seconds"}
+# When the counters pass to a query with a new checkpoint.
+HANDOVER = dt.datetime(2025, 3, 15, tzinfo=dt.timezone.utc)
 
 
 def stream_source(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,6 +93,25 @@ def stream_restart(spark: SparkSession, folder: str) -> DataFrame:
     return store.read() if store.committed_batches() else _no_counters(spark)
 
 
+def stream_counter_handover(spark: SparkSession, folder: str,
+                            cut: dt.datetime = HANDOVER) -> DataFrame:
+    """Go on counting from stored counters with a new checkpoint.
+
+    The counter table holds the messages received before ``cut``, but the
+    checkpoint that led to it is gone. The rest of the topic is streamed, and
+    the totals are those of one uninterrupted count.
+    """
+    base = work_dir(spark, "stream-handover")
+    store = KeyedStore(spark, f"{base}/counters", COUNTER_KEY)
+    messages, bounds = tables.visit_messages(spark, folder), tables.ip_bounds(spark, folder)
+    store.write_batch(count_counters(geolocate(accepted_visits(
+        messages.where(F.col("received_at") < F.lit(cut))), bounds)), 0)
+    jobs.run_until_done(jobs.start_counter_sink(
+        jobs.counter_stream(spark, table_topic(folder), bounds, since=cut), store,
+        f"{base}/new-checkpoint"))
+    return store.read()
+
+
 def stream_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
     base = work_dir(spark, "stream-daily")
     store = KeyedStore(spark, f"{base}/counters", COUNTER_KEY)
@@ -182,6 +206,8 @@ SELECT topic_partition, msg_offset, received_at, url, ip, cookies, host, day,
 
 STREAM_VISIT_STATISTICS_SQL = _visit_sql.VISIT_STATISTICS_SQL
 
+STREAM_COUNTER_HANDOVER_SQL = _visit_sql.VISIT_STATISTICS_SQL
+
 STREAM_DAILY_COUNTS_SQL = (f"SELECT * FROM ({_visit_sql.VISIT_STATISTICS_SQL}) s "
                            "WHERE date <> 0")
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.ip import ip_to_long
 from tallyline.functions.url import HOST_PATTERN
-from tallyline.operators import geo
+from tallyline.operators import cube, geo, visitors
 from tallyline.operators.visits import (MESSAGE_KEY, accepted_visits,
                                         classify_messages,
                                         count_counters, first_deliveries,
@@ -22,7 +22,7 @@ from tallyline.operators.visits import (MESSAGE_KEY, accepted_visits,
                                         rejected_messages, utc_day_key)
 from tallyline.session import work_dir
 from tallyline.sources import tables
-from tallyline.sources.sinks import append_table
+from tallyline.sources.sinks import append_table, ensure_database, save_lookup_table
 
 GEO_PARTS = ("country", "province", "city", "county")
 
@@ -216,6 +216,36 @@ def visit_quality_by_day(spark: SparkSession, folder: str) -> DataFrame:
                     .alias("redelivered")))
 
 
+def visit_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits and distinct visitors for every subset of day, province and host."""
+    return cube.visit_cube(enriched_visits(spark, folder))
+
+
+def _first_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted visits, each message once."""
+    return accepted_visits(first_deliveries(tables.visit_messages(spark, folder)))
+
+
+# Length of the window in which an address's visits are counted, in seconds.
+PEAK_SECONDS = 3600
+
+
+def ip_peak_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Each address's visits, and its busiest 60 minutes."""
+    visits = _first_visits(spark, folder).where(F.col("ip") != "")
+    return visitors.busiest_windows(visits, "ip", "received_at", PEAK_SECONDS)
+
+
+PROFILE_DATABASE = "visitors"
+
+
+def visitor_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the visitor profile table, laid out for look-ups by visitor."""
+    profiles = visitors.visitor_profiles(_first_visits(spark, folder), tables.ip_bounds(spark, folder))
+    ensure_database(spark, PROFILE_DATABASE, f"{work_dir(spark, 'warehouse')}/{PROFILE_DATABASE}.db")
+    return spark.table(save_lookup_table(profiles, PROFILE_DATABASE, "profiles", "visitor"))
+
+
 # Inactivity that ends a visit session, in seconds.
 SESSION_GAP_SECONDS = 1800
 
@@ -455,6 +485,40 @@ VISIT_STATISTICS_DEDUPLICATED_SQL = (
         _BY.format(cat="province", col="province", src="geo"),
         _BY_DAY.format(cat="province", col="province", src="geo")]))
 
+VISIT_CUBE_SQL = f"""WITH {GEOLOCATED_VISITS_CTE}
+SELECT day, province, host, count(*) AS visits, count(DISTINCT nullif(ip, '')) AS visitors
+FROM geo GROUP BY CUBE (day, province, host) HAVING count(*) > 0"""
+
+_FIRST_VISITS_CTE = FIRST_DELIVERIES_CTE + ",\n" + GEOLOCATED_VISITS_CTE.replace(
+    "FROM visit_messages WHERE", "FROM firsts WHERE", 1)
+
+IP_PEAK_HOUR_SQL = f"""WITH {_FIRST_VISITS_CTE},
+hours AS (
+  SELECT ip, received_at, count(*) OVER (PARTITION BY ip ORDER BY epoch_us(received_at)
+    RANGE BETWEEN CURRENT ROW AND {PEAK_SECONDS * 1_000_000 - 1} FOLLOWING) AS held
+  FROM visits WHERE ip <> '')
+SELECT ip, count(*) AS visits, max(held) AS peak,
+  min(received_at) FILTER (WHERE held = most) AS peak_start
+FROM (SELECT *, max(held) OVER (PARTITION BY ip) AS most FROM hours) GROUP BY ip"""
+
+VISITOR_PROFILES_SQL = f"""WITH {_FIRST_VISITS_CTE},
+uids AS (
+  SELECT *, list_filter(list_transform(string_split(cookies, ';'), lambda e: trim(e)),
+                        lambda e: starts_with(e, 'uid='))[1][5:] AS uid FROM geo),
+who AS (SELECT *, coalesce(nullif(uid, ''), ip) AS visitor FROM uids),
+favourites AS (
+  SELECT visitor, host AS top_host FROM (SELECT visitor, host, row_number() OVER (
+    PARTITION BY visitor ORDER BY count(*) DESC, host) AS place FROM who GROUP BY visitor, host)
+  WHERE place = 1),
+latest AS (
+  SELECT visitor, host AS last_host, province AS last_province FROM (SELECT *, row_number() OVER (
+    PARTITION BY visitor ORDER BY received_at DESC, topic_partition DESC, msg_offset DESC) AS place
+    FROM who) WHERE place = 1)
+SELECT visitor, min(received_at) AS first_seen, max(received_at) AS last_seen, count(*) AS visits,
+  count(DISTINCT host) AS hosts, any_value(top_host) AS top_host,
+  any_value(last_host) AS last_host, any_value(last_province) AS last_province
+FROM who JOIN favourites USING (visitor) JOIN latest USING (visitor) GROUP BY visitor"""
+
 VISIT_QUALITY_BY_DAY_SQL = f"""WITH {FIRST_DELIVERIES_CTE},
 rows AS (
   SELECT m.*, CAST(strftime(received_at AT TIME ZONE 'UTC', '%Y%m%d') AS BIGINT) AS day,

@@ -23,6 +23,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyline.sources.key_ranges import KeyRange, key_ranges
 from tallyline.sources.sinks import KeyedStore, ensure_database, sql_identifier
 
 
@@ -86,6 +87,38 @@ def import_table(spark: SparkSession, source: RelationalSource, database: str,
     return spark.table(name)
 
 
+def read_ranges(spark: SparkSession, source: RelationalSource, key: str,
+                ranges: list[KeyRange]) -> DataFrame:
+    """The source's rows, with one reader for each range; the ranges' conditions
+    are evaluated in the source."""
+    if source.format == "jdbc":
+        options = dict(source.options)
+        return spark.read.jdbc(options.pop("url"), options.pop("dbtable"), properties=options,
+                               predicates=[r.predicate(key) for r in ranges])
+    df = read_source(spark, source)
+    out = df.where(ranges[0].holds(key))
+    for r in ranges[1:]:
+        out = out.unionByName(df.where(r.holds(key)))
+    return out
+
+
+def import_in_ranges(spark: SparkSession, source: RelationalSource, database: str, table: str,
+                     key: str, most: int = 16, location: str | None = None
+                     ) -> tuple[DataFrame, list[KeyRange]]:
+    """Copy the source into ``database.table`` (Parquet, replaced) by at most
+    ``most`` ranges of ``key`` of similar size, however uneven its values are.
+
+    Each range is written by the task that reads it, without a shuffle. Returns
+    the written table and the ranges.
+    """
+    ranges = key_ranges(read_source(spark, source), key, most)
+    ensure_database(spark, database, location)
+    name = f"{sql_identifier(database)}.{sql_identifier(table)}"
+    (read_ranges(spark, source, key, ranges).write.format("parquet")
+     .mode("overwrite").saveAsTable(name))
+    return spark.table(name), ranges
+
+
 class IncrementalImport:
     """Incremental import by a temporal check column with a stored mark."""
 

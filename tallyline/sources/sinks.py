@@ -9,6 +9,10 @@ twice, and a reader between batches always sees a complete snapshot.
 ``snapshot(n)`` folds everything up to batch ``n`` into
 ``snapshots/as_of=<n>``; later reads start from the newest snapshot, so the
 files read per batch stay bounded however long a stream runs.
+
+A streaming query numbers its batches from 0, and does so again when it gets a
+new checkpoint. ``place_of`` puts the batches of each checkpoint after what the
+store already holds, so a restart without the old checkpoint replaces nothing.
 """
 
 from __future__ import annotations
@@ -47,19 +51,33 @@ def save_orc_table(df: DataFrame, database: str, table: str) -> str:
     return name
 
 
+def save_lookup_table(df: DataFrame, database: str, table: str, key: str,
+                      buckets: int = 64) -> str:
+    """Write ``df`` as the Parquet catalog table ``database.table``, laid out for
+    look-ups by ``key``.
+
+    Rows are dealt into ``buckets`` files by the key's hash and sorted in each,
+    so a filter on one key opens one file and, within it, few row groups.
+    """
+    name = f"{sql_identifier(database)}.{sql_identifier(table)}"
+    (df.repartition(buckets, key).write.format("parquet").mode("overwrite")
+     .bucketBy(buckets, key).sortBy(key).saveAsTable(name))
+    return name
+
+
 class KeyedStore:
     """Upsert table of rows keyed by ``keys``, stored as batch folders.
 
     Readers see each key's newest row, or with ``least`` the one that is
-    smallest in that column.
+    smallest in those columns, nulls first.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str],
-                 least: str | None = None):
+                 least: Sequence[str] = ()):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
-        self.least = least
+        self.least = list(least)
 
     # -- markers ------------------------------------------------------------
     def _fs_path(self, path: str):
@@ -68,11 +86,12 @@ class KeyedStore:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(conf), p
 
-    def list_markers(self, folder: str) -> list[int]:
+    def _names(self, folder: str) -> list[str]:
         fs, p = self._fs_path(folder)
-        if not fs.exists(p):
-            return []
-        return sorted(int(s.getPath().getName()) for s in fs.listStatus(p))
+        return [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+
+    def list_markers(self, folder: str) -> list[int]:
+        return sorted(map(int, self._names(folder)))
 
     def touch_marker(self, path: str) -> None:
         fs, p = self._fs_path(path)
@@ -123,7 +142,7 @@ class KeyedStore:
     def _latest(self, raw: DataFrame) -> DataFrame:
         value_cols = [c for c in raw.columns if c not in self.keys
                       and c != "batch_id"]
-        chosen = (F.min_by(F.struct(*value_cols), F.struct(self.least, "batch_id"))
+        chosen = (F.min_by(F.struct(*value_cols), F.struct(*self.least, "batch_id"))
                   if self.least else F.max_by(F.struct(*value_cols), "batch_id"))
         latest = raw.groupBy(*self.keys).agg(chosen.alias("_v"))
         return latest.select(*self.keys,
@@ -168,6 +187,26 @@ class KeyedStore:
         batches = self.committed_batches()
         return batches[-1] + 1 if batches else 0
 
+    def place_of(self, batch: DataFrame, batch_id: int) -> tuple[int, int]:
+        """Where the batches of the streaming query that made ``batch`` begin in
+        this store, and where this one belongs.
+
+        A query keeps its id, and so its place, as long as it has its
+        checkpoint. A new one begins after the stored batches, which are folded
+        into a snapshot for it to go on from.
+        """
+        query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if query is None:
+            return 0, batch_id
+        known = dict(name.rsplit("_", 1) for name in self._names(f"{self.path}/_queries"))
+        if query not in known:
+            known[query] = self.next_batch_id()
+            if known[query]:
+                self.snapshot(known[query] - 1)
+            self.touch_marker(f"{self.path}/_queries/{query}_{known[query]}")
+        first = int(known[query])
+        return first, first + batch_id
+
     def snapshot(self, as_of: int) -> None:
         """Fold every committed batch up to ``as_of`` into one snapshot."""
         current = self.read(before_batch=as_of + 1)

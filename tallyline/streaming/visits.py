@@ -11,11 +11,14 @@ replayed after a failure overwrites its own earlier attempt.
 
 Counters are kept either as Spark streaming state (update mode, state
 store) or, where a batch must see a freshly read IP database, as absolute
-values merged per batch in a ``KeyedStore``.
+values merged per batch in a ``KeyedStore``. Either way a query that starts
+with a new checkpoint, after an upgrade or the loss of the old one, goes on
+from the counts that its store holds.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark import StorageLevel
@@ -109,9 +112,13 @@ def start_enrich(spark: SparkSession, source: TopicSource, bounds: DataFrame,
 # ---------------------------------------------------------------- counters
 
 def counter_stream(spark: SparkSession, source: TopicSource, bounds: DataFrame,
-                   counters=ALL_COUNTERS) -> DataFrame:
-    """Running counters as a streaming aggregation (never expire)."""
-    visits = accepted_visits(read_topic(spark, source))
+                   counters=ALL_COUNTERS, since: dt.datetime | None = None) -> DataFrame:
+    """Running counters as a streaming aggregation (never expire), of all
+    messages or those received from ``since`` on."""
+    messages = read_topic(spark, source)
+    if since:
+        messages = messages.where(F.col("received_at") >= F.lit(since))
+    visits = accepted_visits(messages)
     if any(c.startswith("province") for c in counters):
         visits = geo.geolocate(visits, bounds, fallback=True)
     return count_counters(visits, counters)
@@ -121,11 +128,22 @@ def start_counter_sink(counts: DataFrame, store: KeyedStore, checkpoint: str,
                        trigger: dict | None = None) -> StreamingQuery:
     """Upsert the absolute count of every changed key, per micro-batch, and
     snapshot the store every ``SNAPSHOT_EVERY`` batches so readers never
-    scan more than that many batch folders."""
+    scan more than that many batch folders.
+
+    The streaming state counts from the checkpoint's first batch. What the store
+    held before that is added to it, always from the same snapshot, so replaying
+    a batch or restarting the query adds nothing twice.
+    """
     def write(df: DataFrame, batch_id: int) -> None:
-        store.write_batch(df, batch_id)
-        if (batch_id + 1) % SNAPSHOT_EVERY == 0:
-            store.snapshot(batch_id)
+        first, place = store.place_of(df, batch_id)
+        if first:
+            df = df.persist(StorageLevel.MEMORY_AND_DISK)
+            store.write_batch(merge_counters(store.read_keys(df, before_batch=first), df), place)
+            df.unpersist()
+        else:
+            store.write_batch(df, place)
+        if (place + 1) % SNAPSHOT_EVERY == 0:
+            store.snapshot(place)
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
@@ -175,7 +193,8 @@ def geo_refresh_batch(bounds_loader: BoundsLoader, store: KeyedStore,
     add the batch's counts to the stored counters."""
     def process(batch: DataFrame, batch_id: int) -> None:
         visits = geo.geolocate(accepted_visits(spread(batch)), bounds_loader())
-        _batch_counters(store, count_counters(visits, counters), batch_id)
+        _batch_counters(store, count_counters(visits, counters),
+                        store.place_of(batch, batch_id)[1])
     return process
 
 
@@ -186,10 +205,12 @@ def visit_application_batch(bounds_loader: BoundsLoader, store: KeyedStore,
 
     One pass per micro-batch: quarantine rejects, geolocate accepted visits
     against a fresh read of the IP database, append the visit log, and
-    upsert absolute counters. Every output is written under the batch id,
-    so replaying a batch rewrites the same files.
+    upsert absolute counters. Every output is written under the batch's place
+    in the counter store, so replaying a batch rewrites the same files and a new
+    checkpoint writes new ones.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
+        batch_id = store.place_of(batch, batch_id)[1]
         classified = classify_messages(spread(batch)).persist(
             StorageLevel.MEMORY_AND_DISK)
         try:
@@ -225,7 +246,7 @@ def start_foreach_batch(spark: SparkSession, source: TopicSource,
 def kept_messages(spark: SparkSession, path: str) -> KeyedStore:
     """The store of deduplicated messages at ``path``: each message has the row
     of its earliest receipt, in whichever batch that was delivered."""
-    return KeyedStore(spark, path, MESSAGE_KEY, least="received_at")
+    return KeyedStore(spark, path, MESSAGE_KEY, least=("received_at", "msg_time", "value"))
 
 
 def dedup_batch(out: str) -> Callable[[DataFrame, int], None]:
@@ -239,6 +260,7 @@ def dedup_batch(out: str) -> Callable[[DataFrame, int], None]:
     """
     def process(batch: DataFrame, batch_id: int) -> None:
         store = kept_messages(batch.sparkSession, out)
+        batch_id = store.place_of(batch, batch_id)[1]
         store.write_batch(first_deliveries(spread(batch)), batch_id)
         if (batch_id + 1) % SNAPSHOT_EVERY == 0:
             store.snapshot(batch_id)

@@ -40,6 +40,13 @@ CASES = [
     ("host_return_visitors", visits.host_return_visitors,
      visits.HOST_RETURN_VISITORS_SQL),
     ("province_top_hosts", visits.province_top_hosts, visits.PROVINCE_TOP_HOSTS_SQL),
+    ("visit_cube", visits.visit_cube, visits.VISIT_CUBE_SQL),
+    ("ip_peak_hour", visits.ip_peak_hour, visits.IP_PEAK_HOUR_SQL),
+    ("visitor_profiles", visits.visitor_profiles, visits.VISITOR_PROFILES_SQL),
+    ("stream_counter_handover", streams.stream_counter_handover,
+     streams.STREAM_COUNTER_HANDOVER_SQL),
+    ("ledger_strict_load", ledger.ledger_strict_load, ledger.LEDGER_STRICT_LOAD_SQL),
+    ("buyer_cohorts", ledger.buyer_cohorts, ledger.BUYER_COHORTS_SQL),
     ("ip_ranges", geo.ip_ranges, geo.IP_RANGES_SQL),
     ("ip_location_parts", geo.ip_location_parts, geo.IP_LOCATION_PARTS_SQL),
     ("ip_database_import", geo.ip_database_import, geo.IP_DATABASE_IMPORT_SQL),

@@ -72,6 +72,23 @@ def test_earliest_receipt_wins_whenever_it_comes(spark, scratch):
     assert kept.received_at == dt.datetime(2025, 3, 2)
 
 
+def test_ties_across_batches_go_to_the_smallest_message(spark, scratch):
+    topic, out = f"{scratch}/topic", f"{scratch}/out"
+    at = dt.datetime(2025, 3, 1)
+    for msg_time, value in ((at, "b"), (at, "a"), (None, "d"), (None, "c"), (at, "a")):
+        deliver(spark, topic, (0, 1, msg_time, value, at))
+        jobs.run_until_done(jobs.start_foreach_batch(
+            spark, file_topic(topic), jobs.dedup_batch(out), f"{scratch}/ck"))
+    [kept] = jobs.kept_messages(spark, out).read().collect()
+    assert (kept.msg_time, kept.value) == (None, "c")
+
+
+def test_a_sibling_table_is_not_read(spark, tiny, scratch):
+    for name in ("visit_messages.parquet", "visit_messages.parquet_old", "visit_messages.parquets"):
+        visit_messages(spark, tiny).write.parquet(f"{scratch}/{name}")
+    assert streams.stream_source(spark, scratch).count() == visit_messages(spark, tiny).count()
+
+
 def test_late_visits_count_for_their_day(spark, tiny, scratch):
     topic = f"{scratch}/topic"
     store = KeyedStore(spark, f"{scratch}/counters", ["category", "clue", "date"])
@@ -113,6 +130,37 @@ def test_large_statement_file_is_split(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
 
 
+def test_files_with_windows_line_ends(spark, scratch):
+    fields = ["transfer", "c", "1", "", "a", "b", "5", "", "5", "", "2025-01-31 10:00:00"]
+    for name, end in (("unix", "\n"), ("windows", "\r\n")):
+        os.makedirs(f"{scratch}/{name}")
+        with open(f"{scratch}/{name}/f.txt", "w", newline="") as f:
+            f.write(end.join(["\t".join(fields), "", "inner\rreturn", ""]))
+    unix, windows = (read_statement_folder(spark, f"{scratch}/{name}").drop("landed_at")
+                     for name in ("unix", "windows"))
+    assert bag(windows.collect()) == bag(unix.collect()) and unix.count() == 3
+    found = ledger_rows.finance(read_statement_folder(spark, f"{scratch}/windows")).collect()
+    assert [r.order_month for r in found] == [202501]
+
+
+def test_files_with_a_bad_line_are_refused_whole(spark):
+    def line(file, no, amount="5", time="2025-01-31 10:00:00", order="1"):
+        fields = ["transfer", "c", order, "", "a", "b", amount, "", "5", "", time]
+        return file, no, "\t".join(fields), dt.datetime(2025, 1, 1)
+
+    # "short" has a line with too few fields, which refuses nothing.
+    rows = [line("good", 1), line("good", 2), ("short", 1, "a\tb", dt.datetime(2025, 1, 1)),
+            line("short", 2), line("late", 1), line("late", 3, time="31.01.2025"), line("late", 2, "1,000"),
+            line("Good", 1, time="x"), ("empty", 1, "", dt.datetime(2025, 1, 1))]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, value string, landed_at timestamp")
+    names = ledger.run_ledger_job(spark, lines, "refuse_case", on_error="refuse")
+    loaded = spark.table(names["finance"]).select("file_name", "line_no").collect()
+    assert sorted(map(tuple, loaded)) == [("good", 1), ("good", 2), ("short", 2)]
+    assert sorted(map(tuple, spark.table(names["refused_files"]).collect())) == [
+        ("Good", 1, "bad_time"), ("late", 2, "bad_amount")]
+    assert [r.price for r in spark.table(names["trade_amount_monthly"]).collect()] == []
+
+
 def test_ledger_job_can_fail_on_a_bad_line(spark):
     fields = ["transfer", "c", "1", "", "a", "b", "5", "", "5", "", "not a time"]
     lines = spark.createDataFrame([("f", 1, "\t".join(fields), dt.datetime(2025, 1, 1))],

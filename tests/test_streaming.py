@@ -56,6 +56,35 @@ def test_counters_survive_restart(spark, tiny, topic, scratch):
     assert bag(store.read().collect()) == bag(expected)
 
 
+def test_counters_go_on_with_a_new_checkpoint(spark, tiny, topic, scratch):
+    store = KeyedStore(spark, f"{scratch}/counters", ["category", "clue", "date"])
+    publish_segments(spark, tiny, topic, 0, 2)
+    run_counters(spark, tiny, topic, store, f"{scratch}/lost")
+    rest = f"{scratch}/rest"
+    publish_segments(spark, tiny, rest, 2, 3)
+    run_counters(spark, tiny, rest, store, f"{scratch}/new")
+    before = bag(store.read().collect())
+    # Restarted from the new checkpoint, without and then with new messages.
+    run_counters(spark, tiny, rest, store, f"{scratch}/new")
+    assert bag(store.read().collect()) == before
+    publish_segments(spark, tiny, rest, 3, SEGMENTS)
+    run_counters(spark, tiny, rest, store, f"{scratch}/new")
+    assert bag(store.read().collect()) == bag(visit_plans.visit_statistics(spark, tiny).collect())
+
+
+def test_application_goes_on_with_a_new_checkpoint(spark, tiny, topic, scratch):
+    store = KeyedStore(spark, f"{scratch}/counters", ["category", "clue", "date"])
+    process = jobs.visit_application_batch(
+        lambda: ip_bounds(spark, tiny), store, f"{scratch}/log", f"{scratch}/rejects")
+    for part, (first, last) in enumerate([(0, 2), (2, SEGMENTS)]):
+        publish_segments(spark, tiny, f"{topic}{part}", first, last)
+        jobs.run_until_done(jobs.start_foreach_batch(
+            spark, file_topic(f"{topic}{part}", max_files_per_trigger=1), process,
+            f"{scratch}/checkpoint{part}"))
+    assert bag(store.read().collect()) == bag(visit_plans.visit_statistics(spark, tiny).collect())
+    assert spark.read.parquet(f"{scratch}/log").count() == visit_plans.visit_log(spark, tiny).count()
+
+
 def test_replayed_batch_changes_nothing(spark, scratch):
     store = KeyedStore(spark, f"{scratch}/kv", ["k"])
     a = spark.createDataFrame([("x", 1), ("y", 2)], "k string, count long")
