@@ -3,8 +3,9 @@
 Vectors get one more coordinate that brings all to the same length, so the
 largest inner products belong to the nearest vectors. Each keeps its distances
 to a set of pivots; by the triangle inequality, a query's distance to a vector
-is at least the largest difference of their distances to a pivot. Candidates
-are evaluated in the order of that bound until no other can enter the top k.
+is at least the largest difference of their distances to a pivot. Groups of
+candidates are evaluated in the order of that bound until no other can hold one
+of the top k.
 
 Queries and candidates are dealt into blocks of bounded size, and each pair of
 blocks is one row for Spark to place; only a block's own top k leaves it.
@@ -23,7 +24,7 @@ from tallyline.session import materialize
 
 PIVOTS = 32
 BLOCK_ROWS = 4096
-_EVALUATED_AT_ONCE = 256
+GROUP_ROWS = 512
 
 
 def _matrix(rows: pa.StructScalar, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -45,37 +46,60 @@ def _distances(x: np.ndarray, extra: np.ndarray, pivots: np.ndarray,
     return np.sqrt(np.maximum(square, 0))
 
 
+def _best(query: np.ndarray, found: np.ndarray, scores: np.ndarray, ids: np.ndarray,
+          k: int) -> np.ndarray:
+    """Positions of each query's ``k`` largest scores, ties to the smaller id."""
+    order = np.lexsort((ids[found], -scores, query))
+    starts = np.flatnonzero(np.r_[True, query[order][1:] != query[order][:-1]])[:len(order)]
+    place = np.arange(len(order)) - np.repeat(starts, np.diff(np.r_[starts, len(order)]))
+    return order[place < k]
+
+
 def top_of_block(queries: tuple[np.ndarray, np.ndarray], block: tuple[np.ndarray, np.ndarray],
-                 pivots: np.ndarray, longest: float, k: int) -> Iterator[tuple]:
-    """For each query, the positions and scores of the block's best ``k``; more
-    on ties with the last. Rows with the query's id are passed over."""
+                 pivots: np.ndarray, longest: float, k: int) -> tuple[np.ndarray, ...]:
+    """The block's best ``k`` for each query: positions of queries and of block
+    rows, and their scores. Rows with the query's id are passed over.
+
+    Rows near the same pivot form groups, which share a range of distances to
+    every pivot. Groups are evaluated from the best bound on, each for those
+    queries alone that could still find one of their best ``k`` in it.
+    """
     query_ids, q = queries
     ids, x = block
     # Whole numbers stay exact in doubles below 2**53.
     exact = float if longest ** 2 < 2 ** 52 else np.int64
+    none = -np.inf if exact is float else np.iinfo(np.int64).min
     qf, xf, pf = q.astype(float), x.astype(float), pivots.astype(float)
     rest = lambda v: np.sqrt(np.maximum(longest ** 2 - np.square(v).sum(axis=1), 0))
     of_x = _distances(xf, rest(xf), pf, rest(pf))
     of_q = _distances(qf, np.zeros(len(q)), pf, rest(pf))
-    square = np.square(qf).sum(axis=1) + longest ** 2
+    near = np.lexsort((of_x.min(axis=1), of_x.argmin(axis=1)))
+    groups = [near[at:at + GROUP_ROWS] for at in range(0, len(near), GROUP_ROWS)]
+    # By the triangle inequality, no row of a group is nearer to a query than this.
+    apart = np.stack([np.maximum(of_q - of_x[g].max(axis=0), of_x[g].min(axis=0) - of_q)
+                      .max(axis=1).clip(0) for g in groups], axis=1)
+    square = (np.square(qf).sum(axis=1) + longest ** 2)[:, None]
+    # The bound on the inner product, with room for rounding.
+    bound = (square - apart ** 2) / 2 + 1e-6 * square + 1
+
     xe, qe = x.astype(exact), q.astype(exact)
-    for i in range(len(q)):
-        nearest = np.abs(of_x - of_q[i]).max(axis=1)
-        # The bound on the inner product, with room for rounding.
-        bound = (square[i] - nearest ** 2) / 2 + 1e-6 * square[i] + 1
-        order = np.argsort(-bound)
-        order = order[ids[order] != query_ids[i]]
-        found, scores, least = order[:0], np.zeros(0, exact), -np.inf
-        for at in range(0, len(order), _EVALUATED_AT_ONCE):
-            some = order[at:at + _EVALUATED_AT_ONCE]
-            if bound[some[0]] < least:
-                break
-            found, scores = np.r_[found, some], np.r_[scores, xe[some] @ qe[i]]
-            if len(scores) > k:
-                least = np.partition(scores, len(scores) - k)[len(scores) - k]
-                found, scores = found[scores >= least], scores[scores >= least]
-        best = np.lexsort((ids[found], -scores))[:k]
-        yield found[best], scores[best]
+    least = np.full(len(q), none, exact)
+    query, found, scores = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, exact)
+    for g in np.argsort(-bound.mean(axis=0)):
+        open_ = np.flatnonzero(bound[:, g] >= least)
+        score = qe[open_] @ xe[groups[g]].T
+        score[query_ids[open_][:, None] == ids[groups[g]]] = none
+        if len(groups[g]) > k:
+            least[open_] = np.maximum(least[open_], np.partition(score, -k, axis=1)[:, -k])
+        row, column = np.nonzero((score >= least[open_][:, None]) & (score > none))
+        query, found = np.r_[query, open_[row]], np.r_[found, groups[g][column]]
+        scores = np.r_[scores, score[row, column]]
+        best = _best(query, found, scores, ids, k)
+        query, found, scores = query[best], found[best], scores[best]
+        full = np.flatnonzero(np.bincount(query, minlength=len(q)) == k)
+        last = np.searchsorted(query, full, "right") - 1
+        least[full] = scores[last]
+    return query, found, scores
 
 
 def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
@@ -117,13 +141,10 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
         for batch in batches:
             for left, right in zip(batch.column(0), batch.column(1)):
                 own, block = _matrix(left, width), _matrix(right, width)
-                found = list(top_of_block(own, block, pivots, longest, k))
-                sizes = [len(scores) for _, scores in found]
+                query, found, scores = top_of_block(own, block, pivots, longest, k)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(own[0], sizes)),
-                     pa.array(block[0][np.concatenate([f for f, _ in found])]),
-                     pa.array(np.concatenate([s for _, s in found]).astype(np.int64))],
-                    ["query_id", "vec_id", "score"])
+                    [pa.array(own[0][query]), pa.array(block[0][found]),
+                     pa.array(scores.astype(np.int64))], ["query_id", "vec_id", "score"])
 
     spark = vectors.sparkSession
     sought = blocks(queries, m, "q").withColumn(

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyline.llm import queries
+from tallyline.llm.nearest import top_of_block
 from tallyline.llm.token_files import (RisingNumbers, TokenFile, read_token_files,
                                        write_token_files)
 from tallyline.llm.vector_codes import encode_vectors, fit_codebooks, nearest_entries, walsh_hadamard
@@ -232,3 +233,32 @@ def test_codes_of_large_and_few_vectors(spark):
     assert found[1].error == 0 and found[2].error is None  # beyond 64 bits
     nothing = vectors.where(F.col("vec_id") > 5)
     assert encode_vectors(nothing, fit_codebooks(nothing)).collect() == []
+
+
+def test_nearest_vectors_round_down_and_pass_over_unusable_ones(spark, embeddings):
+    rows = {}
+    for r in spark.read.parquet(f"{embeddings}/embeddings.parquet").collect():
+        if r.embedding and all(c is not None and np.isfinite(c) for c in r.embedding):
+            rows[r.vec_id] = [int(np.floor(c * 64)) for c in r.embedding]
+    expected = set()
+    for q in (k for k in rows if k % 20 == 0):
+        best = sorted((-sum(a * b for a, b in zip(rows[q], v)), k) for k, v in rows.items() if k != q)
+        expected |= {(q, n, k, -s) for n, (s, k) in enumerate(best[:20], 1)}
+    got = queries.nearest_vectors(spark, embeddings).collect()
+    assert len(got) == len(expected) and set(map(tuple, got)) == expected
+
+
+@pytest.mark.parametrize("size", [50, 10 ** 8])
+def test_best_of_a_block_of_clusters(size):
+    rng = np.random.default_rng(8)
+    centres = rng.integers(-size, size, (6, 12))
+    x = np.concatenate([centres[rng.integers(0, 6, 3000)] + rng.integers(-9, 9, (3000, 12)),
+                        np.tile(centres[:1], (40, 1))])  # ties
+    ids = rng.permutation(len(x))
+    q = np.arange(0, len(x), 37)
+    longest = np.sqrt(np.square(x.astype(float)).sum(axis=1).max())
+    query, found, scores = top_of_block((ids[q], x[q]), (ids, x), x[:32], longest, 20)
+    for i, at in enumerate(q):
+        plain = x @ x[at]
+        best = [k for k in np.lexsort((ids, -plain)) if k != at][:20]
+        assert found[query == i].tolist() == best and scores[query == i].tolist() == plain[best].tolist()
