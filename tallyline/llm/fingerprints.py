@@ -1,11 +1,14 @@
 """Document fingerprints from closed syncmers, in DataFrame functions only.
 
-A run of five words is an anchor when the smallest hash among its inner pairs
-of words lies at its start or end. That depends on the five words alone, so
-two texts that share a passage share its anchors, whatever surrounds it, and
-at least every other run is one on average. A fingerprint is the 64 smallest
-anchor hashes; two of them estimate what share of all anchors the texts have
-in common.
+A run of seven words is an anchor when the smallest hash among its inner pairs
+of words lies at its start or end. That depends on the seven words alone, so
+texts that share a passage share its anchors, whatever surrounds it: any eleven
+words in common hold at least one. About every third run is an anchor. A
+fingerprint keeps all of them with their places, so it also tells where two
+texts meet.
+
+Scripts that don't part words by spaces give a word for each character, and
+longer strings without spaces are cut, so such texts have anchors too.
 """
 
 from __future__ import annotations
@@ -13,44 +16,51 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-WORD_BREAK = r"[\x20\x09-\x0D]+"
-KEPT = 64
+# Thai to Burmese, Khmer, kana, and Chinese characters.
+_UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+WORD = rf"[{_UNSPACED}]|[^\x20\x09-\x0D{_UNSPACED}]{{1,24}}"
+RUN = 7
 # Before and after the words, so that short texts and edges have anchors too.
-_EDGE = 3
+_EDGE = 4
 
 
 def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
-    """``df`` with ``name``: the fingerprint of column ``text``, an ascending
-    array of hashes. A null text, an empty one and one of white space are
-    alike."""
-    words = F.filter(F.split(F.coalesce(text, F.lit("")), WORD_BREAK), lambda w: w != "")
+    """``df`` with ``name``: the fingerprint of column ``text``, an array of
+    (at, hash) in order of the text, ``at`` being the number of words before the
+    anchor (negative where it starts before the text). A null text, an empty one
+    and one of white space are alike."""
+    words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(f"({WORD})"), F.lit(1))
+    edges = range(1, _EDGE + 1)
     # Each step is a column of its own, so that it is computed once a row.
-    hashes = F.concat(F.array(*[F.lit(-k) for k in range(1, _EDGE + 1)]).cast("array<bigint>"),
-                      F.transform(words, lambda w: F.xxhash64(w)),
-                      F.array(*map(F.lit, range(1, _EDGE + 1))).cast("array<bigint>"))
-    df = df.withColumn("_words", hashes)
+    df = df.withColumn("_words", F.concat(
+        F.array(*[F.lit(-k) for k in edges]).cast("array<bigint>"),
+        F.transform(words, lambda w: F.xxhash64(w)),
+        F.array(*map(F.lit, edges)).cast("array<bigint>")))
     df = df.withColumn("_pairs", F.zip_with(
         F.slice("_words", 1, F.size("_words") - 1), F.slice("_words", 2, F.size("_words") - 1),
         lambda a, b: F.xxhash64(a, b)))
     at = lambda i, k: F.get("_pairs", i + k)
+    last = RUN - 2
     anchors = F.transform("_pairs", lambda first, i: F.when(
-        F.least(first, at(i, 3)) <= F.least(at(i, 1), at(i, 2)),
-        F.xxhash64(first, at(i, 2), at(i, 3))))
-    # The last three pairs start no run of five words.
-    whole = F.slice(anchors, 1, F.size("_pairs") - 3)
-    smallest = F.slice(F.array_sort(F.array_distinct(F.array_compact(whole))), 1, KEPT)
-    return df.withColumn(name, smallest).drop("_words", "_pairs")
+        F.least(first, at(i, last)) <= F.least(*[at(i, k) for k in range(1, last)]),
+        F.struct((i - _EDGE).alias("at"),
+                 F.xxhash64(first, *[at(i, k) for k in range(2, last, 2)], at(i, last)).alias("hash"))))
+    # The last pairs start no whole run.
+    whole = F.slice(anchors, 1, F.size("_pairs") - last)
+    return df.withColumn(name, F.array_compact(whole)).drop("_words", "_pairs")
 
 
 def likeness(a: str, b: str) -> Column:
-    """The estimated share of common anchors, 0 to 1, 1 for equal texts."""
-    smallest = F.slice(F.array_sort(F.array_union(a, b)), 1, KEPT)
-    common = F.array_intersect(F.array_intersect(smallest, a), b)
-    return F.coalesce(F.size(common) / F.nullif(F.size(smallest), F.lit(0)), F.lit(1.0))
+    """The share of different anchors that both have, 0 to 1, 1 for equal texts."""
+    own, other = F.array_distinct(F.col(a)["hash"]), F.array_distinct(F.col(b)["hash"])
+    common = F.size(F.array_intersect(own, other))
+    return F.coalesce(common / F.nullif(F.size(own) + F.size(other) - common, F.lit(0)), F.lit(1.0))
 
 
 def as_text(fingerprint: str) -> Column:
-    return F.array_join(F.transform(fingerprint, lambda h: F.lower(F.hex(h))), " ")
+    """``at:hash`` of each anchor."""
+    return F.array_join(F.transform(fingerprint, lambda a: F.concat_ws(
+        ":", a["at"], F.lower(F.hex(a["hash"])))), " ")
 
 
 def _place(value: Column, bounds: list[int]) -> Column:
@@ -110,13 +120,16 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     repeated rows each get a row, and other columns of ``docs`` are ignored.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    both = with_next_document(with_fingerprint(docs, "text", "own"), ["text", "own"])
+    # Only texts are moved; their fingerprints are made where they arrive.
+    both = with_next_document(docs, ["text"])
     n = F.length("text")
     third = F.floor(n / 3).cast("int")
-    both = both.select("doc_id", "own", "next_own", n.cast("bigint").alias("n_chars"), F.concat(
+    both = both.select("doc_id", "text", "next_text", n.cast("bigint").alias("n_chars"), F.concat(
         F.substring("text", F.lit(1), n - third), F.substring("next_text", F.lit(1), third)
     ).alias("edited"))
-    return with_fingerprint(both, "edited", "changed").select(
+    for column, name in (("text", "own"), ("next_text", "next_own"), ("edited", "changed")):
+        both = with_fingerprint(both, column, name)
+    return both.select(
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
         as_text("own").alias("fingerprint"), as_text("changed").alias("edited_fingerprint"),
         likeness("own", "changed").alias("near_edited"),

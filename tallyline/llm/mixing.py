@@ -163,12 +163,9 @@ def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS,
                     most: int = MOST_REPEATS) -> DataFrame:
     """The mix itself: ``docs``' rows, each as often as the mix takes it."""
     _, plan = mix_plan(docs, weights, most)
-    plan = plan.select(*[F.col(c).alias(f"_{c}") for c in plan.columns])
-    names = [F.col(f"`{c}`") for c in docs.columns]
-    with_plan = (docs.join(plan, F.col("source").eqNullSafe(F.col("_of")))
-                 .select(F.struct(*names).alias("doc"), F.struct(
-                     _size().alias("size"), _hash().alias("hash"),
-                     *[F.col(c).alias(c[1:]) for c in plan.columns]).alias("plan")))
-    return (with_plan.select("doc", "plan.*")
+    # Own columns are kept in a struct, so that none can clash with the plan's.
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
+                       "source", _size().alias("size"), _hash().alias("hash"))
+    return (rows.join(plan, _same())
             .select("doc", F.explode(F.array_repeat(F.lit(0), _times().cast("int"))))
             .select("doc.*"))

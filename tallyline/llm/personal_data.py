@@ -1,12 +1,15 @@
 """Personal data in whole texts, in DataFrame functions only.
 
 Seed entities (e-mail and IP addresses, payment cards, phone numbers) are
-found by their form. The word before each becomes a lexical pattern, and the
-pattern also collects what else follows it that looks like an identifier. In
-the graph of patterns and instances, a pattern's score for a kind is the share
-of its instances known as that kind, and an unknown instance takes the mean
-score of its patterns; after a few rounds, patterns that are almost always
-followed by one kind mark the identifiers whose form alone does not show.
+found by their form. The words before them become lexical patterns. In the graph
+of patterns and the instances that follow them, a pattern is trusted for a kind
+if almost all its different instances are known as that kind; an unknown instance
+then scores by the trusted share of the patterns that it follows, and counts as
+an identifier from a certain score on. Identifiers found this way are known in
+the next round and lead to further patterns.
+
+The graph is never written as a whole: words and what follows them are read from
+the texts again for each step, and only counts and what is trusted are kept.
 """
 
 from __future__ import annotations
@@ -27,11 +30,12 @@ _FORMS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-# A word, then something with a digit and any further groups of digits.
-_IN_CONTEXT = r"(?<!\S)\S++\s++[^\s0-9]*+[0-9]\S*+(?:\x20[0-9()+.-]++)*+"
 ROUNDS = 3
-LEAST_SEEDS = 5
-LEAST_SCORE = 0.8
+LEAST_SEEDS = 5  # different known instances that a trusted pattern has
+LEAST_SCORE = 0.8  # their share of its instances
+LEAST_INSTANCE_SCORE = 0.3
+# Stands in place of a seed's first character, before the number of its kind.
+_MARK = "\uE000"
 _SPANS = "array<struct<start:int,kind:int,end:int>>"
 
 
@@ -84,39 +88,98 @@ def _all_of(form: str, text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(f"({form})"), F.lit(1))
 
 
-def _trusted_patterns(mentions: DataFrame) -> DataFrame:
-    """``pattern, kind`` that almost always precede one kind of entity.
+def _marked(text: Column, seeds: Column) -> Column:
+    """``text`` at its full length, with each seed as one word that tells its kind."""
+    def mark(state: Column, s: Column) -> Column:
+        begin = F.greatest(state["at"], s["start"])
+        rest = lambda at: F.translate(F.substring(text, at + 1, s["end"] - at), "\x20", "_")
+        return F.struct(
+            F.greatest(state["at"], s["end"]).alias("at"),
+            F.concat(state["out"], F.substring(text, state["at"] + 1, begin - state["at"]),
+                     F.when(s["start"] >= state["at"], F.concat(
+                         F.lit(_MARK), s["kind"].cast("string"), rest(begin + 2)))
+                     .otherwise(rest(begin))).alias("out"))
 
-    ``mentions`` has ``pattern, instance, known`` (a kind, or null). Every
-    table is written before it is joined, so that Spark can split the shuffle
-    of a pattern that holds a large share of the rows.
-    """
-    edges = materialize(mentions.groupBy("pattern", "instance").agg(
-        F.max("known").alias("known")), "pattern-instances")
-    seeded = edges.where("known is not null").groupBy("pattern").agg(
-        F.count("*").alias("seeds")).where(F.col("seeds") >= LEAST_SEEDS)
-    edges = materialize(edges.join(materialize(seeded, "seeded-patterns"), "pattern"),
-                        "scored-instances")
-    kinds = [F.when(F.col("known") == k, 1.0).otherwise(0.0).alias(f"s{k}")
-             for k in range(len(KINDS))]
-    scores = [f"s{k}" for k in range(len(KINDS))]
-    state = edges.select("pattern", "instance", "known", *kinds)
+    text = F.translate(text, _MARK, "?")
+    whole = F.aggregate(seeds, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), mark,
+                        lambda state: F.concat(state["out"], F.substring(
+                            text, state["at"] + 1, F.length(text))))
+    return F.when(F.size(seeds) > 0, whole).otherwise(text)
+
+
+def _instances(found: DataFrame) -> DataFrame:
+    """Every word as ``instance``, the lower-case word before it as ``pattern``
+    (null for a text's first), and ``known``, its kind if it is a seed."""
+    words = found.select("doc_id", "text_hash", F.split("marked", r"\s+").alias("words"))
+    return words.select("doc_id", "text_hash", F.posexplode(F.transform("words", lambda w, i: F.struct(
+        F.lower(F.get("words", i - 1)).alias("pattern"), w.alias("instance")))).alias("at", "w")).select(
+        "doc_id", "text_hash", "at", "w.*", F.when(F.col("w.instance").contains(_MARK), F.substring(
+            F.substring_index("w.instance", _MARK, -1), 1, 1).cast("int")).alias("known")).where(
+        "instance != ''")
+
+
+def _identifiers(found: DataFrame) -> DataFrame | None:
+    """``instance, kind`` of identifiers that trusted patterns reveal, if any."""
+    instances = _instances(found)
+    unknown = instances.where("known is null").select("pattern", "instance")
+    # A seed is no pattern for what follows it.
+    follows = instances.where(F.col("pattern").isNotNull() & ~F.col("pattern").contains(_MARK))
+    seeds = _instances(found.where(F.size("seeds") > 0)).where("known is not null").select(
+        "pattern", "instance", F.col("known").alias("kind"))
+    identifiers, count = None, 0
     for _ in range(ROUNDS):
-        patterns = materialize(state.groupBy("pattern").agg(
-            *[(F.sum(s) / (F.count("*") + 1)).alias(f"p_{s}") for s in scores]),
-            "pattern-scores")
-        joined = edges.join(patterns, "pattern")
-        learnt = materialize(joined.where("known is null").groupBy("instance").agg(
-            *[F.avg(f"p_{s}").alias(f"i_{s}") for s in scores]), "instance-scores")
-        state = edges.join(learnt, "instance", "left").select(
-            "pattern", "instance", "known",
-            *[F.when(F.col("known").isNotNull(), (F.col("known") == k).cast("double"))
-              .otherwise(F.coalesce(f"i_s{k}", F.lit(0.0))).alias(f"s{k}")
-              for k in range(len(KINDS))])
-    best = F.greatest(*[F.col(f"p_{s}") for s in scores])
-    kind = F.coalesce(*[F.when(F.col(f"p_{s}") == best, k) for k, s in enumerate(scores)])
-    return materialize(patterns.where(best >= LEAST_SCORE).select("pattern", kind.alias("kind")),
-                       "trusted-patterns")
+        known = seeds if identifiers is None else seeds.unionByName(
+            unknown.join(identifiers, "instance").select("pattern", "instance", "kind"))
+        seeded = materialize(known.where(F.col("pattern").isNotNull() & ~F.col("pattern").contains(_MARK))
+                             .distinct().groupBy("pattern", "kind").agg(F.count("*").alias("n"))
+                             .where(F.col("n") >= LEAST_SEEDS), "seeded-patterns")
+        # Small counts are exact; large ones need little memory.
+        totals = follows.join(seeded.select("pattern").distinct(), "pattern").groupBy("pattern").agg(
+            F.approx_count_distinct("instance", 0.02).alias("total"))
+        trusted = materialize(seeded.join(totals, "pattern").withColumn(
+            "score", F.least(F.lit(1.0), F.col("n") / (F.col("total") + 1)))
+            .where(F.col("score") >= LEAST_SCORE).select("pattern", "kind", "score"), "trusted-patterns")
+        if trusted.isEmpty():
+            break
+        revealed = materialize(unknown.join(trusted, "pattern").distinct().groupBy("instance", "kind").agg(
+            F.sum("score").alias("score")), "revealed-instances")
+        before = unknown.join(revealed.select("instance").distinct(), "instance").groupBy("instance").agg(
+            F.approx_count_distinct(F.coalesce("pattern", F.lit("")), 0.02).alias("total"))
+        identifiers = materialize(revealed.join(before, "instance").where(
+            F.col("score") >= LEAST_INSTANCE_SCORE * F.col("total")).groupBy("instance").agg(
+            F.max_by("kind", F.struct("score", "kind")).alias("kind")), "identifiers")
+        count, last = identifiers.count(), count
+        if count == last:
+            break
+    return identifiers if count else None
+
+
+def _placed_identifiers(found: DataFrame, identifiers: DataFrame) -> DataFrame:
+    """``of, of_hash, more``: the spans of identifiers in each text."""
+    hits = (_instances(found).where("known is null").join(identifiers, "instance")
+            .groupBy(F.col("doc_id").alias("of"), F.col("text_hash").alias("of_hash"))
+            .agg(F.collect_set(F.struct("at", "kind")).alias("hits")))
+    texts = found.select("doc_id", "text_hash", "marked").dropDuplicates(["doc_id", "text_hash"])
+    # As many pieces as words, each with the white space after it.
+    texts = texts.join(materialize(hits, "identifier-places"), _same_text()).select(
+        "of", "of_hash", "marked", "hits", F.split("marked", r"(?<=\s)(?=\S)").alias("pieces"))
+
+    def span(hit: Column) -> Column:
+        start = F.aggregate(F.slice("pieces", 1, hit["at"]), F.lit(0), lambda n, p: n + F.length(p))
+        # With any further groups of digits, and without signs around it.
+        whole = F.regexp_extract(F.substring("marked", start + 1, F.length("marked")),
+                                 r"^\S++(?:\x20[0-9()+.-]++)*+", 0)
+        lead = start + F.length(F.regexp_extract(whole, r"^[^\p{L}0-9+(]*", 0))
+        bare = F.regexp_extract(whole, r"^[^\p{L}0-9+(]*(.*?)[^\p{L}0-9)]*$", 1)
+        return F.struct(lead.alias("start"), hit["kind"].alias("kind"), (lead + F.length(bare)).alias("end"))
+
+    return materialize(texts.select("of", "of_hash", F.filter(
+        F.transform("hits", span), lambda s: s["end"] > s["start"]).cast(_SPANS).alias("more")),
+        "entities-by-context")
+
+
+def _same_text() -> Column:
+    return F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("text_hash") == F.col("of_hash"))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -130,34 +193,16 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """
     text = F.col("text")
     matched = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(
-        "doc_id", "text", *[_all_of(_FORMS[k], text).alias(f"of_{k}") for k in KINDS],
-        _all_of(_IN_CONTEXT, text).alias("phrases"))
-    found = materialize(matched.select(
-        "doc_id", F.xxhash64("text").alias("text_hash"),
-        _seed_spans(text, {k: F.col(f"of_{k}") for k in KINDS}).alias("seeds"),
-        _placed(text, _IN_CONTEXT, F.col("phrases"), lambda f, start, end: F.struct(
-            F.lower(F.regexp_extract(f, r"^\S+", 0)).alias("pattern"),
-            F.regexp_extract(f, r"^\S+\s+(.*)$", 1).alias("instance"), end.alias("end")),
-            "struct<pattern:string,instance:string,end:int>").alias("phrases")), "entities")
-    phrases = found.select("doc_id", "text_hash", "seeds", F.explode("phrases").alias("p")).select(
-        "doc_id", "text_hash", "p.*", "seeds",
-        (F.col("p.end") - F.length("p.instance")).alias("start"))
-    inside = F.filter("seeds", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start")))
-    phrases = phrases.select("doc_id", "text_hash", "pattern", "instance", "start", "end",
-                             F.try_element_at(inside, F.lit(1))["kind"].alias("known"))
-    trusted = _trusted_patterns(phrases.select("pattern", "instance", "known"))
-    # Signs around an identifier are not part of it.
-    bare = F.regexp_extract("instance", r"^[^\p{L}0-9+(]*(.*?)[^\p{L}0-9)]*$", 1)
-    lead = F.length(F.regexp_extract("instance", r"^[^\p{L}0-9+(]*", 0))
-    start = (F.col("start") + lead).cast("int")
-    more = (phrases.where("known is null").join(trusted, "pattern")
-            .groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct(
-                start.alias("start"), F.col("kind"),
-                (start + F.length(bare)).cast("int").alias("end"))).cast(_SPANS).alias("more")))
-    more = materialize(more, "entities-by-context").select(
-        F.col("doc_id").alias("of"), F.col("text_hash").alias("of_hash"), "more")
-    return found.join(more, F.col("doc_id").eqNullSafe(F.col("of"))
-                      & (F.col("text_hash") == F.col("of_hash")), "left").select(
+        "doc_id", "text", *[_all_of(_FORMS[k], text).alias(f"of_{k}") for k in KINDS])
+    matched = matched.select("doc_id", "text", _seed_spans(
+        text, {k: F.col(f"of_{k}") for k in KINDS}).alias("seeds"))
+    found = materialize(matched.select("doc_id", F.xxhash64("text").alias("text_hash"), "seeds",
+                                       _marked(text, F.col("seeds")).alias("marked")), "entities")
+    identifiers = _identifiers(found)
+    result = found.select("doc_id", "text_hash", "seeds")
+    if identifiers is None:
+        return result.withColumn("spans", F.col("seeds"))
+    return result.join(_placed_identifiers(found, identifiers), _same_text(), "left").select(
         "doc_id", "text_hash", "seeds",
         F.array_sort(F.concat("seeds", F.coalesce("more", F.array().cast(_SPANS)))).alias("spans"))
 
@@ -192,13 +237,14 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced; all rows and columns
     stay, and a null text stays null."""
     spans = (find_personal_data(docs).where(F.size("spans") > 0)
-             .select(F.col("doc_id").alias("_of"), F.col("text_hash").alias("_hash"),
-                     F.col("spans").alias("_spans"))
-             .dropDuplicates(["_of", "_hash"]))
+             .select(F.col("doc_id").alias("of"), F.col("text_hash").alias("of_hash"), "spans")
+             .dropDuplicates(["of", "of_hash"]))
     # Written first: a plain table on both sides lets Spark split large keys.
     spans = materialize(spans, "spans-to-mask")
-    same = F.col("doc_id").eqNullSafe(F.col("_of")) & (F.xxhash64("text") == F.col("_hash"))
-    return docs.join(spans, same, "left").select(*[
-        F.when(F.col("_spans").isNull(), F.col("text")).otherwise(
-            masked(F.col("text"), F.col("_spans"))).alias("text")
-        if c == "text" else F.col(f"`{c}`") for c in docs.columns])
+    # Own columns are kept in a struct, so that none can clash with the spans'.
+    rows = docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"),
+                       F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+    text = F.col("doc")["text"]
+    return rows.join(spans, _same_text(), "left").select(*[
+        (F.when(F.col("spans").isNull(), text).otherwise(masked(text, F.col("spans")))
+         if c == "text" else F.col("doc")[c]).alias(c) for c in docs.columns])

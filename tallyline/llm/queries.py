@@ -27,6 +27,7 @@ from tallyline.sources.tables import table_path
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 WORD_TOKENIZER, END_OF_DOCUMENT = "word_bpe_49k.json", 2
 TOXIC_FROM = 0.3
+NEAR_PERCENT = 85
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,7 +82,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` at a similarity of 0.85."""
-    return near_duplicates(read_documents(spark, folder), percent=85)
+    return near_duplicates(read_documents(spark, folder), NEAR_PERCENT)
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,14 +9,16 @@ import hashlib
 import os
 import random
 import re
+import struct
 
 import numpy as np
 import pytest
 import tiktoken
+import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tallyline.llm import byte_pairs, near_duplicates, personal_data, queries, repeats, toxicity
+from tallyline.llm import byte_pairs, fingerprints, near_duplicates, personal_data, queries, repeats, toxicity
 from tallyline.llm.fingerprints import edited_fingerprints
 from tallyline.llm.licenses import find_licenses, patience_alignment
 from tallyline.llm.mixing import mix_sources, mixed_documents
@@ -211,13 +213,40 @@ def test_personal_data_by_form(spark, nothing):
     assert personal_data.find_personal_data(nothing).count() == 0
 
 
+def context_spans(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    return {r.doc_id: [tuple(s) for s in r.spans if s not in r.seeds]
+            for r in personal_data.find_personal_data(docs).collect() if len(r.spans) > len(r.seeds)}
+
+
+# Names, addresses and numbers in these texts are made up for the tests.
 def test_personal_data_by_context(spark):
-    rows = [(k, f"some words, mail: user{k}@mail.example.com and {k} more") for k in range(40)]
-    rows += [(90, "more words, mail: user90(at)mail.example.com, and so on"), (91, "about 12 more")]
-    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id bigint, text string"))
-    more = {r.doc_id: [tuple(s) for s in r.spans if s not in r.seeds] for r in found.collect()}
-    text = rows[-2][1]
-    assert {k: v for k, v in more.items() if v} == {90: [(text.index("user90"), 0, text.index(", and"))]}
+    letters = "abcdefgh"
+    texts = [f"some words, mail: user.{a}{b}@mail.example.com and {a} more" for a in letters for b in letters[:5]]
+    texts += ["more words, mail: anna.smith(at)mail.example.com, and so on", "about 12 more",
+              "anna.smith(at)mail.example.com, é  wrote this", "some and other words and more"]
+    name = "anna.smith(at)mail.example.com"
+    start = texts[40].index(name)
+    assert context_spans(spark, texts) == {40: [(start, 0, start + len(name))], 42: [(0, 0, len(name))]}
+
+
+def test_found_identifiers_lead_to_further_patterns(spark):
+    names = ["ada", "bob", "cid", "dot", "eve", "fay", "gil", "hal", "ivy", "jon"]
+    texts = [f"é\n mail: user{k}@mail.example.com  and more" for k in range(60)]
+    texts += [f"mail: {n}(at)example and more" for n in names] + [f"so reach {n}(at)example too" for n in names]
+    texts.append("you can\treach zoe(at)example")
+    found = context_spans(spark, texts)
+    assert set(found) == set(range(60, 81))
+    assert found[80] == [(14, 0, 14 + len("zoe(at)example"))]
+
+
+def test_other_columns_never_clash(spark):
+    names = ["_hash", "_of", "_spans", "_left", "_steps", "of", "spans", "size", "hash", "target", "doc", "a.b"]
+    docs = spark.createDataFrame([(1, "write to a@b.example now", "s", *names)],
+                                 ["doc_id", "text", "source", *names])
+    for stage in (personal_data.mask_personal_data, mixed_documents, near_duplicates.without_near_duplicates):
+        got = stage(docs)
+        assert got.columns == docs.columns and got.first()[3:] == tuple(names)
 
 
 def test_toxicity_on_held_out_texts(spark, nothing):
@@ -272,6 +301,23 @@ def test_top_inner_products(spark):
     assert top_inner_products(df.where("vec_id < 0"), df, 5).count() == 0
 
 
+def hash_longs(*values):
+    """Spark's hash of several numbers: each one's hash is the next one's seed."""
+    seed = 42
+    for v in values:
+        seed = xxhash.xxh64_intdigest(struct.pack("<q", v), seed)
+    return seed - (1 << 64) if seed >> 63 else seed
+
+
+def anchors(text):
+    words = re.findall(fingerprints.WORD.replace(r"\x{20000}-\x{3FFFF}", "\U00020000-\U0003FFFF"), text or "")
+    hashes = [xxhash.xxh64_intdigest(w.encode(), 42) for w in words]
+    hashes = [-1, -2, -3, -4, *(h - (1 << 64) if h >> 63 else h for h in hashes), 1, 2, 3, 4]
+    pairs = [hash_longs(*p) for p in zip(hashes, hashes[1:])]
+    runs = [(k - 4, pairs[k:k + 6]) for k in range(len(pairs) - 5)]
+    return [(at, hash_longs(r[0], r[2], r[4], r[5])) for at, r in runs if min(r) in (r[0], r[5])]
+
+
 def test_fingerprints(docs, texts, nothing):
     got = {r.doc_id: r for r in edited_fingerprints(docs.dropDuplicates(["doc_id"])).collect()}
     for k, text in enumerate(texts):
@@ -279,12 +325,25 @@ def test_fingerprints(docs, texts, nothing):
         third = len(text) // 3
         edited = text[:len(text) - third] + following[:third]
         assert got[k].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
-        assert 0 <= got[k].near_edited <= 1
+        own, changed, after = anchors(text), anchors(edited), anchors(following)
+        assert got[k].fingerprint == " ".join(f"{at}:{h % (1 << 64):x}" for at, h in own)
+        for near, other in ((got[k].near_edited, changed), (got[k].near_next, after)):
+            a, b = {h for _, h in own}, {h for _, h in other}
+            assert near == pytest.approx(len(a & b) / len(a | b) if a | b else 1)
     assert got[0].fingerprint == got[1].fingerprint and got[1].near_next == 1
-    assert got[10].near_edited > 0.3 > got[10].near_next
     assert edited_fingerprints(nothing).count() == 0
 
 
+def test_long_texts_that_share_a_passage_share_anchors(spark):
+    passage, chinese = prose(11), "".join(map(chr, _rng.choices(range(0x4E00, 0x9000), k=3000)))
+    texts = [prose(5000), prose(5000) + f" {passage} " + prose(5000), prose(9000) + f" {passage}", chinese,
+             "".join(_rng.choices("abcdef", k=6000))]
+    got = edited_fingerprints(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    got = {r.doc_id: r for r in got.collect()}
+    assert got[2].near_next > 0 == got[1].near_next
+    assert got[3].near_edited > 0.4 and got[4].near_edited > 0
+
+
 def test_licenses(spark, nothing):
     notice = "licensed UNDER the\nApache License - version 2.0"
     rows = [(1, f"é {notice}. {notice}"), (2, "licensed under nothing at all"), (3, None), (4, ""),
