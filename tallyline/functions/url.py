@@ -20,3 +20,11 @@ def url_host(url: Column | str) -> Column:
     """Host of ``url``; NULL when the URL does not match or the host is empty."""
     url = F.col(url) if isinstance(url, str) else url
     return F.nullif(F.regexp_extract(url, HOST_PATTERN, 1), F.lit(""))
+
+
+PATH_PATTERN = r"(?s)^.*?://[^/?#]*([^?#]*)"
+
+
+def url_path(url: Column | str) -> Column:
+    """What follows the authority, up to a query or fragment; ``/`` if nothing does."""
+    return F.coalesce(F.nullif(F.regexp_extract(url, PATH_PATTERN, 1), F.lit("")), F.lit("/"))

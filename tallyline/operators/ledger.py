@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from tallyline.functions.fields import field, split_fields
 from tallyline.functions.statement import (PRICE_TYPE, calendar_keys,
                                            parse_amount, statement_date)
+from tallyline.operators.ordering import with_neighbours
+from tallyline.session import materialize
 
 # Category of trade payments, the only category in the monthly trade totals.
 TRADE_CATEGORY = "交易付款"
@@ -245,6 +247,61 @@ def buyer_cohorts(lines: DataFrame, category: str = TRADE_CATEGORY) -> DataFrame
             .agg(F.count(F.lit(1)).alias("buyers"), F.sum("price").cast(PRICE_TYPE).alias("price")))
 
 
+def balance_gaps(lines: DataFrame) -> DataFrame:
+    """Statements whose balance doesn't follow from the account's previous one:
+    ``order_num, account_id, previous_order_num, expected, balance, difference``.
+
+    Each transaction counts once, and lines without a valid balance or money out
+    are left out. Each line needs the one before it only, so a busy account's
+    lines are spread over many tasks.
+    """
+    # Three digits less than prices, so that sums keep all decimals.
+    exact = lambda c: c.try_cast("decimal(36,18)")
+    clock = F.split(F.substring_index(field("_fields", 10), " ", -1), ":", -1)
+    once = dedup_statements(lines.withColumns({"landed": F.col("landed_at"), "line": F.col("line_no")}),
+                            extra=("_fields", "landed", "line")).select(
+        "order_num", "account_id", "order_time",
+        sum(F.get(clock, k).cast("int") * 60 ** (2 - k) for k in range(3)).alias("second"),
+        "landed", "file_name", "line", exact(F.col("price")).alias("money_in"),
+        exact(parse_amount(field("_fields", 7))).alias("money_out"),
+        exact(parse_amount(field("_fields", 8))).alias("balance"))
+    once = once.where(F.col("money_out").isNotNull() & F.col("balance").isNotNull())
+    near = with_neighbours(once, ["account_id", "order_time", "second", "landed", "file_name", "line"],
+                           ["account_id", "order_num", "balance"])
+    expected = F.col("previous.balance") + F.col("money_in") - F.col("money_out")
+    return (near.where(F.col("previous.account_id") == F.col("account_id"))
+            .withColumn("expected", expected).where("balance != expected")
+            .select("order_num", "account_id", F.col("previous.order_num").alias("previous_order_num"),
+                    F.col("expected").cast(PRICE_TYPE).alias("expected"),
+                    F.col("balance").cast(PRICE_TYPE).alias("balance"),
+                    (F.col("balance") - F.col("expected").cast("decimal(37,18)")).cast(PRICE_TYPE)
+                    .alias("difference")))
+
+
+def daily_trade(finance_rows: DataFrame, accounts: DataFrame, days_before: int = 7,
+                category: str = TRADE_CATEGORY) -> DataFrame:
+    """Trade amounts by account and day beside those of ``days_before`` earlier:
+    ``account_id, day, shop_account_id, shop_name, price, price_week_before, change``.
+
+    A day is listed if the account trades on it or did so then, but none after
+    the last day of all trades. Daily sums are counted once more as what came
+    before, which needs no join of days.
+    """
+    daily = materialize(trades(finance_rows, category).groupBy("account_id", F.col("order_time").alias("day"))
+                        .agg(F.sum("price").cast(PRICE_TYPE).alias("price")), "daily-trades")
+    last = daily.agg(F.max("day")).first()[0]
+    none = F.lit(0).cast(PRICE_TYPE)
+    both = daily.withColumn("before", none).unionByName(daily.select(
+        "account_id", F.date_add("day", days_before).alias("day"), none.alias("price"),
+        F.col("price").alias("before"))).where(F.col("day") <= F.lit(last))
+    both = both.groupBy("account_id", "day").agg(
+        F.sum("price").cast(PRICE_TYPE).alias("price"), F.sum("before").cast(PRICE_TYPE).alias("price_week_before"))
+    shops = first_account_by_login(accounts)
+    return both.join(shops, both["account_id"] == shops["login"], "left").select(
+        "account_id", "day", "shop_account_id", "shop_name", "price", "price_week_before",
+        (F.col("price").cast("decimal(37,18)") - F.col("price_week_before").cast("decimal(37,18)")).alias("change"))
+
+
 def file_report(lines: DataFrame) -> DataFrame:
     """Per file: lines, usable lines and rejected lines per reason."""
     c = classify_lines(lines)

@@ -1,12 +1,13 @@
-"""What single visitors do: their profiles, and addresses' busiest hours."""
+"""What visitors do: profiles, busiest hours, moves between hosts, and stays."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.functions.url import url_path
 from tallyline.operators.geo import geolocate
-from tallyline.operators.ordering import with_running_total
+from tallyline.operators.ordering import with_neighbours, with_running_total
 
 UID_ENTRY = "uid="
 
@@ -69,3 +70,50 @@ def busiest_windows(events: DataFrame, key: str, ts: str, seconds: int) -> DataF
         F.sum("n").alias("visits"), F.max(F.struct("held", (-F.col("start")).alias("early"))).alias("best"))
     return best.select(F.col("of").alias(key), "visits", F.col("best.held").alias("peak"),
                        F.timestamp_micros(-F.col("best.early")).alias("peak_start"))
+
+
+_VISIT_ORDER = ("received_at", "topic_partition", "msg_offset")
+
+
+def _soon(earlier: str, later: str, seconds: int) -> Column:
+    return F.unix_micros(later) - F.unix_micros(earlier) <= seconds * 1_000_000
+
+
+def host_transitions(visits: DataFrame, seconds: int) -> DataFrame:
+    """``from_host, to_host, moves, visitors``: how often a visitor's next visit,
+    at most ``seconds`` later, went to another host, and how many visitors did so."""
+    own = visits.select(visitor_key().alias("visitor"), "host", *_VISIT_ORDER)
+    near = with_neighbours(own, ["visitor", *_VISIT_ORDER], ["visitor", "host", "received_at"])
+    moves = near.where((F.col("previous.visitor") == F.col("visitor"))
+                       & (F.col("previous.host") != F.col("host"))
+                       & _soon("previous.received_at", "received_at", seconds))
+    return (moves.groupBy(F.col("previous.host").alias("from_host"), F.col("host").alias("to_host"), "visitor")
+            .agg(F.count(F.lit(1)).alias("n")).groupBy("from_host", "to_host")
+            .agg(F.sum("n").alias("moves"), F.count(F.lit(1)).alias("visitors")))
+
+
+def page_report(visits: DataFrame, seconds: int) -> DataFrame:
+    """``host, path, views, visitors, entries, exits, bounces`` of every page.
+
+    A stay is a visitor's visits to one host with at most ``seconds`` between
+    them, whatever else the visitor does meanwhile. It enters and leaves the host
+    at its first and last page, and bounces if they are one visit.
+    """
+    own = visits.select(visitor_key().alias("visitor"), "host", url_path("url").alias("path"), *_VISIT_ORDER)
+    near = with_neighbours(own, ["visitor", "host", *_VISIT_ORDER], ["visitor", "host", "received_at"])
+
+    def other(side: str, earlier: str, later: str) -> Column:
+        """Whether the visit on that ``side`` belongs to another stay."""
+        return ~F.coalesce((F.col(f"{side}.visitor") == F.col("visitor")) & (F.col(f"{side}.host") == F.col("host"))
+                           & _soon(earlier, later, seconds), F.lit(False))
+
+    near = near.select("host", "path", "visitor",
+                       other("previous", "previous.received_at", "received_at").alias("enters"),
+                       other("next", "received_at", "next.received_at").alias("leaves"))
+    # By visitor first, so that a busy page is counted by many tasks.
+    return near.groupBy("host", "path", "visitor").agg(
+        F.count(F.lit(1)).alias("views"), F.count_if("enters").alias("entries"),
+        F.count_if("leaves").alias("exits"), F.count_if(F.col("enters") & F.col("leaves")).alias("bounces")
+    ).groupBy("host", "path").agg(
+        F.sum("views").alias("views"), F.count(F.lit(1)).alias("visitors"),
+        *[F.sum(c).alias(c) for c in ("entries", "exits", "bounces")])

@@ -128,6 +128,17 @@ def buyer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     return ledger.buyer_cohorts(_lines(spark, folder))
 
 
+def statement_balance_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Statements whose balance doesn't follow from the previous one, which shows
+    missing or wrong statements."""
+    return ledger.balance_gaps(_lines(spark, folder))
+
+
+def shop_daily_trade(spark: SparkSession, folder: str) -> DataFrame:
+    """Trade payments by shop account and day, beside the same weekday a week before."""
+    return ledger.daily_trade(_finance(spark, folder), tables.shop_accounts(spark, folder))
+
+
 # ----------------------------------------------------------- stage queries
 
 def ledger_valid_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -419,6 +430,43 @@ SELECT account_id, cohort_month, order_month, count(DISTINCT buyer) AS buyers,
   CAST(sum(price) AS DECIMAL(38,18)) AS price
 FROM bought GROUP BY account_id, cohort_month, order_month"""
 
+def _amount_sql(field: str) -> str:
+    return f"""CASE WHEN regexp_full_match(trim({field}), '{AMOUNT_SHAPE[2:-2]}')
+    THEN TRY_CAST(trim({field}) AS DECIMAL(38,18)) END"""
+
+
+STATEMENT_BALANCE_GAPS_SQL = f"""WITH {_LINES_CTE},
+once AS (
+  SELECT f[3] AS order_num, f[5] AS account_id, price, {_amount_sql('f[8]')} AS money_out,
+    {_amount_sql('f[9]')} AS balance, landed_at, file_name, line_no,
+    list_transform(regexp_extract_all(raw_time, '[0-9]+'), lambda n: CAST(n AS INT)) AS moment
+  FROM (SELECT *, row_number() OVER (PARTITION BY f[3]
+    ORDER BY landed_at, file_name, line_no) AS rn FROM classified WHERE reason IS NULL)
+  WHERE rn = 1),
+follows AS (
+  SELECT *, lag(order_num) OVER w AS previous_order_num,
+    CAST(lag(balance) OVER w + price - money_out AS DECIMAL(38,18)) AS expected
+  FROM once WHERE money_out IS NOT NULL AND balance IS NOT NULL
+  WINDOW w AS (PARTITION BY account_id ORDER BY moment, landed_at, file_name, line_no))
+SELECT order_num, account_id, previous_order_num, expected, balance,
+  CAST(balance - expected AS DECIMAL(38,18)) AS difference
+FROM follows WHERE balance <> expected"""
+
+SHOP_DAILY_TRADE_SQL = f"""WITH {_LINES_CTE},
+daily AS (SELECT account_id, order_time AS day, sum(price) AS price FROM finance
+  WHERE category = '{ledger.TRADE_CATEGORY}' GROUP BY account_id, order_time),
+days AS (SELECT account_id, day FROM daily UNION SELECT account_id, CAST(day + 7 AS DATE) FROM daily),
+shops AS (SELECT login, min(account_id) AS shop_account_id, arg_min(shop_name, account_id) AS shop_name
+  FROM (SELECT login, account_id, coalesce(shop_name, chr(0)) AS shop_name FROM shop_accounts) GROUP BY login)
+SELECT d.account_id, d.day, shop_account_id, nullif(shop_name, chr(0)) AS shop_name,
+  CAST(coalesce(t.price, 0) AS DECIMAL(38,18)) AS price,
+  CAST(coalesce(b.price, 0) AS DECIMAL(38,18)) AS price_week_before,
+  CAST(coalesce(t.price, 0) - coalesce(b.price, 0) AS DECIMAL(38,18)) AS change
+FROM days d LEFT JOIN daily t ON d.account_id = t.account_id AND d.day = t.day
+LEFT JOIN daily b ON d.account_id = b.account_id AND d.day = b.day + 7
+LEFT JOIN shops ON d.account_id = login
+WHERE d.day <= (SELECT max(day) FROM daily)"""
+
 TRADE_AMOUNT_BY_SHOP_SQL = f"""WITH {_LINES_CTE},
 monthly AS (
   SELECT account_id, order_month, CAST(sum(price) AS DECIMAL(38,18)) AS price

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions.ip import ip_to_long
-from tallyline.functions.url import HOST_PATTERN
+from tallyline.functions.url import HOST_PATTERN, PATH_PATTERN
 from tallyline.operators import cube, geo, visitors
 from tallyline.operators.visits import (MESSAGE_KEY, accepted_visits,
                                         classify_messages,
@@ -236,6 +236,20 @@ def ip_peak_hour(spark: SparkSession, folder: str) -> DataFrame:
     return visitors.busiest_windows(visits, "ip", "received_at", PEAK_SECONDS)
 
 
+# The longest time between two visits that belong together, in seconds.
+STAY_SECONDS = 1800
+
+
+def host_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """How visitors move from one site to the next."""
+    return visitors.host_transitions(_first_visits(spark, folder), STAY_SECONDS)
+
+
+def page_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Views, visitors, entries, exits and bounces of every page."""
+    return visitors.page_report(_first_visits(spark, folder), STAY_SECONDS)
+
+
 PROFILE_DATABASE = "visitors"
 
 
@@ -501,11 +515,13 @@ SELECT ip, count(*) AS visits, max(held) AS peak,
   min(received_at) FILTER (WHERE held = most) AS peak_start
 FROM (SELECT *, max(held) OVER (PARTITION BY ip) AS most FROM hours) GROUP BY ip"""
 
-VISITOR_PROFILES_SQL = f"""WITH {_FIRST_VISITS_CTE},
+_VISITORS_CTE = f"""{_FIRST_VISITS_CTE},
 uids AS (
   SELECT *, list_filter(list_transform(string_split(cookies, ';'), lambda e: trim(e)),
                         lambda e: starts_with(e, 'uid='))[1][5:] AS uid FROM geo),
-who AS (SELECT *, coalesce(nullif(uid, ''), ip) AS visitor FROM uids),
+who AS (SELECT *, coalesce(nullif(uid, ''), ip) AS visitor FROM uids)"""
+
+VISITOR_PROFILES_SQL = f"""WITH {_VISITORS_CTE},
 favourites AS (
   SELECT visitor, host AS top_host FROM (SELECT visitor, host, row_number() OVER (
     PARTITION BY visitor ORDER BY count(*) DESC, host) AS place FROM who GROUP BY visitor, host)
@@ -519,6 +535,25 @@ SELECT visitor, min(received_at) AS first_seen, max(received_at) AS last_seen, c
   any_value(last_host) AS last_host, any_value(last_province) AS last_province
 FROM who JOIN favourites USING (visitor) JOIN latest USING (visitor) GROUP BY visitor"""
 
+HOST_TRANSITIONS_SQL = f"""WITH {_VISITORS_CTE},
+moves AS (
+  SELECT visitor, host AS to_host, lag(host) OVER w AS from_host,
+    epoch_us(received_at) - epoch_us(lag(received_at) OVER w) AS gap
+  FROM who WINDOW w AS (PARTITION BY visitor ORDER BY received_at, topic_partition, msg_offset))
+SELECT from_host, to_host, count(*) AS moves, count(DISTINCT visitor) AS visitors FROM moves
+WHERE gap <= {STAY_SECONDS * 1_000_000} AND from_host <> to_host GROUP BY from_host, to_host"""
+
+PAGE_REPORT_SQL = f"""WITH {_VISITORS_CTE},
+near AS (
+  SELECT visitor, host, coalesce(nullif(regexp_extract(url, '{PATH_PATTERN}', 1), ''), '/') AS path,
+    coalesce(epoch_us(received_at) - epoch_us(lag(received_at) OVER w) > {STAY_SECONDS * 1_000_000}, true) AS enters,
+    coalesce(epoch_us(lead(received_at) OVER w) - epoch_us(received_at) > {STAY_SECONDS * 1_000_000}, true) AS leaves
+  FROM who WINDOW w AS (PARTITION BY visitor, host ORDER BY received_at, topic_partition, msg_offset))
+SELECT host, path, count(*) AS views, count(DISTINCT visitor) AS visitors,
+  count(*) FILTER (WHERE enters) AS entries, count(*) FILTER (WHERE leaves) AS exits,
+  count(*) FILTER (WHERE enters AND leaves) AS bounces
+FROM near GROUP BY host, path"""
+
 VISIT_QUALITY_BY_DAY_SQL = f"""WITH {FIRST_DELIVERIES_CTE},
 rows AS (
   SELECT m.*, CAST(strftime(received_at AT TIME ZONE 'UTC', '%Y%m%d') AS BIGINT) AS day,

@@ -43,6 +43,10 @@ CASES = [
     ("visit_cube", visits.visit_cube, visits.VISIT_CUBE_SQL),
     ("ip_peak_hour", visits.ip_peak_hour, visits.IP_PEAK_HOUR_SQL),
     ("visitor_profiles", visits.visitor_profiles, visits.VISITOR_PROFILES_SQL),
+    ("host_transitions", visits.host_transitions, visits.HOST_TRANSITIONS_SQL),
+    ("page_report", visits.page_report, visits.PAGE_REPORT_SQL),
+    ("statement_balance_gaps", ledger.statement_balance_gaps, ledger.STATEMENT_BALANCE_GAPS_SQL),
+    ("shop_daily_trade", ledger.shop_daily_trade, ledger.SHOP_DAILY_TRADE_SQL),
     ("stream_counter_handover", streams.stream_counter_handover,
      streams.STREAM_COUNTER_HANDOVER_SQL),
     ("ledger_strict_load", ledger.ledger_strict_load, ledger.LEDGER_STRICT_LOAD_SQL),

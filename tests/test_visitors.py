@@ -10,7 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyline.operators.cube import visit_cube
-from tallyline.operators.visitors import busiest_windows, visitor_key, visitor_profiles
+from tallyline.operators.ordering import with_neighbours
+from tallyline.operators.visitors import (busiest_windows, host_transitions, page_report, visitor_key,
+                                          visitor_profiles)
 from tallyline.sources.sinks import ensure_database, save_lookup_table
 
 START = dt.datetime(2025, 3, 1)
@@ -53,6 +55,29 @@ def test_busiest_windows_begin_at_a_visit_and_exclude_their_end(spark):
     assert got == expected and got["edge"][1] == 1 and got["near"][1] == 2
 
 
+def test_neighbours_across_ranges(spark):
+    rng = random.Random(6)
+    # "hot" holds half of all rows, so its rows lie in several ranges.
+    rows = sorted((rng.choice(["hot", f"v{rng.randint(0, 9)}"]), k) for k in range(200))
+    got = with_neighbours(spark.createDataFrame(rows, "v string, k int"), ["v", "k"], ["v", "k"], 7).collect()
+    got = {(r.v, r.k): (r.previous and tuple(r.previous), r.next and tuple(r.next)) for r in got}
+    assert got == {row: (before, after) for before, row, after in zip([None, *rows], rows, [*rows[1:], None])}
+
+
+# Made-up visits: v goes a, b, a within minutes, then a again after more than half an hour.
+def test_moves_and_stays(spark):
+    minutes = [("v", 0, "a", "/x"), ("v", 10, "b", ""), ("v", 30, "a", "/y?q=/z"), ("v", 61, "a", "/x#f"),
+               ("w", 0, "a", "/x"), ("w", 30, "b", "?q")]
+    visits = spark.createDataFrame(
+        [(f"http://{host}{rest}", host, f"uid={v}", "", START + dt.timedelta(minutes=m), 0, k)
+         for k, (v, m, host, rest) in enumerate(minutes)],
+        "url string, host string, cookies string, ip string, received_at timestamp, topic_partition int, msg_offset bigint")
+    assert {tuple(r) for r in host_transitions(visits, 1800).collect()} == {("a", "b", 2, 2), ("b", "a", 1, 1)}
+    assert {tuple(r) for r in page_report(visits, 1800).collect()} == {
+        ("a", "/x", 3, 2, 3, 2, 2), ("a", "/y", 1, 1, 0, 1, 0), ("b", "/", 2, 2, 2, 2, 2)}
+    assert page_report(visits.where("host = ''"), 1800).collect() == []
+
+
 @pytest.mark.parametrize("cookies, expected", [
     ("uid=a1", "a1"), ("x=1; uid=a1 ;uid=b", "a1"), ("uid=;uid=b", "1.2.3.4"), ("", "1.2.3.4"),
     ("UID=a;xuid=b", "1.2.3.4"), ("uid=a=b", "a=b")])
