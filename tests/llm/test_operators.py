@@ -286,6 +286,18 @@ def test_the_corpus_loses_exactly_the_documents_predicted_toxic(spark, monkeypat
     assert {r.doc_id for r in corpus_pipeline.drop_toxic(spark, docs, "").collect()} == clean
 
 
+def test_all_stages_over_a_folder(spark, tiny):
+    docs = queries.read_documents(spark, tiny)
+    sources = {r.doc_id: r.text for r in docs.collect()}
+    got = corpus_pipeline.run(spark, tiny).collect()
+    ids = {r.doc_id for r in got}
+    kept = {r.doc_id for r in queries.near_duplicate_documents(spark, tiny).where("kept").collect()}
+    assert len(sources) / 4 < len(ids) < len(sources) and ids < set(sources) and len(ids - kept) < 5
+    same = [r for r in got if hashlib.sha256((sources[r.doc_id] or "").encode()).hexdigest() == r.decoded_sha256]
+    # Most texts hold nothing private; the others changed, and each row counts its own ids.
+    assert len(same) > len(got) / 2 and all(r.n_tokens == len(r.ids) for r in got)
+
+
 def test_top_inner_products(spark):
     rng = np.random.default_rng(4)
     vectors = [(k, rng.integers(-20, 20, 8).tolist()) for k in range(300)]
