@@ -71,7 +71,7 @@ def suffix_ranks(data: np.ndarray) -> np.ndarray:
     key = np.zeros(len(data), np.uint64)
     for k in range(8):
         key = (key << np.uint64(8)) | padded[k:k + len(data)]
-    order = np.argsort(key, kind="stable")
+    order = np.argsort(key)
     rank = np.zeros(len(data) + 64, np.int64)
     rank[order] = 1 + _starts(key[order])
     for h in (8, 16, 18):
@@ -79,8 +79,8 @@ def suffix_ranks(data: np.ndarray) -> np.ndarray:
         apart = np.r_[True, ranked[1:] != ranked[:-1], True]
         open_ = np.flatnonzero(~(apart[:-1] & apart[1:]))  # suffixes with an equal neighbour
         some = order[open_]
-        within = np.lexsort((rank[some + h], rank[some]))
-        some = some[within]
+        # Ranks are below 2**32, so both make one number, which sorts faster.
+        some = some[np.argsort(rank[some] << 32 | rank[some + h])]
         order[open_] = some
         a, b = rank[some], rank[some + h]
         new = np.r_[True, (a[1:] != a[:-1]) | (b[1:] != b[:-1])] if len(some) else np.zeros(0, bool)
@@ -106,9 +106,12 @@ def repeated_ranges_of(stretches: list[bytes], doc_ids: np.ndarray) -> tuple[np.
     of = np.repeat(np.arange(len(stretches)), windows)
     at = np.arange(len(of)) - np.repeat(np.cumsum(windows) - windows, windows)
     rank = suffix_ranks(data)[np.repeat(np.cumsum(sizes) - sizes, windows) + at]
-    order = np.lexsort((doc_ids[of], rank))
-    least = doc_ids[of[order]][_starts(rank[order])]
-    hit = np.sort(order[doc_ids[of[order]] > least])
+    order = np.argsort(rank)
+    ranked, owners = rank[order], doc_ids[of[order]]
+    runs = np.flatnonzero(np.r_[True, ranked[1:] != ranked[:-1]][:len(order)])
+    least = np.repeat(np.minimum.reduceat(owners, runs) if len(runs) else owners,
+                      np.diff(np.r_[runs, len(order)]))
+    hit = np.sort(order[owners > least])
     return _joined(of[hit], at[hit], at[hit] + WINDOW)
 
 
