@@ -6,6 +6,7 @@
     python -m tallyline visits --bounds IP_BOUNDS --output FOLDER
         --checkpoint FOLDER (--kafka-servers HOSTS --kafka-topic TOPIC |
         --topic-folder FOLDER) [--trigger "10 seconds"] [--once]
+    python -m tallyline compact-log --output FOLDER
 
 ``ledger`` parses every landed statement file under ``--input`` into the
 ``finance`` and ``trade_amount_monthly`` ORC tables (both replaced) and the
@@ -15,6 +16,8 @@ the text files under ``--input`` and writes ``(word,count)`` lines by
 frequency to a new folder. ``visits`` runs the visit application: counters,
 visit log and rejects under ``--output``, restart-safe through
 ``--checkpoint``; the IP database table is reread every micro-batch.
+``compact-log`` rewrites the visit log of that ``--output`` as few files per day,
+also while the application runs, and names the folders no longer needed.
 """
 
 from __future__ import annotations
@@ -54,6 +57,9 @@ def _parser() -> argparse.ArgumentParser:
     visits.add_argument("--trigger", default="10 seconds")
     visits.add_argument("--once", action="store_true",
                         help="process what is available, then stop")
+
+    compact = sub.add_parser("compact-log", help="rewrite the visit log as few files per day")
+    compact.add_argument("--output", required=True, help="output folder of the visit application")
     return parser
 
 
@@ -93,12 +99,21 @@ def run_visits(spark, args) -> None:
     query.awaitTermination()
 
 
+def run_compact_log(spark, args) -> None:
+    from tallyline.sources.day_log import DayLog
+    out = args.output.rstrip("/")
+    log = DayLog(spark, f"{out}/log", f"{out}/log_by_day")
+    log.compact()
+    for folder in log.replaced_folders():
+        print(folder)
+
+
 def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     from tallyline.session import build_session
     spark = build_session(args.master, app_name=f"tallyline-{args.job}")
     {"ledger": run_ledger, "wordcount": run_wordcount,
-     "visits": run_visits}[args.job](spark, args)
+     "visits": run_visits, "compact-log": run_compact_log}[args.job](spark, args)
 
 
 if __name__ == "__main__":

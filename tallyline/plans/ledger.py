@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.statement import AMOUNT_SHAPE
-from tallyline.operators import ledger
+from tallyline.operators import baskets, ledger
 from tallyline.session import materialize, work_dir
 from tallyline.sources import tables
 from tallyline.sources.sinks import (append_table, ensure_database,
@@ -128,6 +128,11 @@ def buyer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     return ledger.buyer_cohorts(_lines(spark, folder))
 
 
+def items_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Which items the same buyers buy from a shop account, to recommend items."""
+    return baskets.items_bought_together(baskets.bought_items(_lines(spark, folder)))
+
+
 def statement_balance_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Statements whose balance doesn't follow from the previous one, which shows
     missing or wrong statements."""
@@ -430,6 +435,26 @@ SELECT account_id, cohort_month, order_month, count(DISTINCT buyer) AS buyers,
   CAST(sum(price) AS DECIMAL(38,18)) AS price
 FROM bought GROUP BY account_id, cohort_month, order_month"""
 
+ITEMS_BOUGHT_TOGETHER_SQL = f"""WITH {_LINES_CTE},
+bought AS (
+  SELECT DISTINCT f[5] AS account_id, f[6] AS buyer, trim(f[10], ' ') AS item
+  FROM (SELECT *, row_number() OVER (PARTITION BY f[3]
+    ORDER BY landed_at, file_name, line_no) AS rn FROM classified WHERE reason IS NULL)
+  WHERE rn = 1 AND f[2] = '{ledger.TRADE_CATEGORY}' AND f[6] NOT IN ('', '{ledger.NO_BUYER}')
+    AND trim(f[10], ' ') <> ''),
+items AS (SELECT account_id, item, count(*) AS n FROM bought GROUP BY ALL),
+accounts AS (SELECT account_id, count(DISTINCT buyer) AS n FROM bought GROUP BY ALL),
+pairs AS (
+  SELECT a.account_id, a.item AS item_a, b.item AS item_b, count(*) AS buyers
+  FROM bought a JOIN bought b
+    ON a.account_id = b.account_id AND a.buyer = b.buyer AND a.item < b.item
+  GROUP BY ALL)
+SELECT p.*, a.n AS buyers_a, b.n AS buyers_b, p.buyers * c.n / (a.n * b.n) AS lift
+FROM pairs p
+JOIN items a ON a.account_id = p.account_id AND a.item = p.item_a
+JOIN items b ON b.account_id = p.account_id AND b.item = p.item_b
+JOIN accounts c ON c.account_id = p.account_id"""
+
 def _amount_sql(field: str) -> str:
     return f"""CASE WHEN regexp_full_match(trim({field}), '{AMOUNT_SHAPE[2:-2]}')
     THEN TRY_CAST(trim({field}) AS DECIMAL(38,18)) END"""

@@ -14,15 +14,17 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.ip import ip_to_long
 from tallyline.functions.url import HOST_PATTERN, PATH_PATTERN
-from tallyline.operators import cube, geo, visitors
+from tallyline.operators import cube, geo, recount, visitors
 from tallyline.operators.visits import (MESSAGE_KEY, accepted_visits,
                                         classify_messages,
                                         count_counters, first_deliveries,
                                         merge_counters, parsed_visits,
                                         rejected_messages, utc_day_key)
-from tallyline.session import work_dir
+from tallyline.session import materialize, work_dir
 from tallyline.sources import tables
-from tallyline.sources.sinks import append_table, ensure_database, save_lookup_table
+from tallyline.sources.day_log import DayLog
+from tallyline.sources.sinks import (KeyedStore, append_table, ensure_database,
+                                     save_lookup_table)
 
 GEO_PARTS = ("country", "province", "city", "county")
 
@@ -345,15 +347,49 @@ def province_visit_trend(spark: SparkSession, folder: str) -> DataFrame:
         F.round(F.sum("count").over(w) / F.lit(TREND_DAYS), 6).alias("visits_7d_avg"))
 
 
+def _log_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return _visits(spark, folder).select(
+        "url", "ip", "cookies", F.unix_millis("received_at").alias("time"))
+
+
 def visit_log(spark: SparkSession, folder: str) -> DataFrame:
     """Append one log row per accepted visit and read the log back."""
-    log = _visits(spark, folder).select(
-        "url", "ip", "cookies", F.unix_millis("received_at").alias("time"))
     path = work_dir(spark, "visit-log")
-    append_table(log, path)
+    append_table(_log_rows(spark, folder), path)
     return spark.read.parquet(path)
 
 
+# Batches in which the log is written, and after how many it is compacted.
+LOG_BATCHES, COMPACT_EVERY = 8, 3
+
+
+def visit_log_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Log the accepted visits batch by batch, rewriting the log as few files per
+    day on the way, and read the log."""
+    rows = materialize(_log_rows(spark, folder), "visit-log-rows")
+    base = work_dir(spark, "visit-log")
+    log = DayLog(spark, f"{base}/batches", f"{base}/compacted")
+    first, last = rows.agg(F.min("time"), F.max("time")).first()
+    first, last = first or 0, last or 0
+    step = (last - first) // LOG_BATCHES + 1
+    for batch in range(LOG_BATCHES):
+        begin = first + batch * step
+        log.append(rows.where((F.col("time") >= begin) & (F.col("time") < begin + step)), batch)
+        if (batch + 1) % COMPACT_EVERY == 0:
+            log.compact()
+    log.compact()
+    return log.read().select("day", "url", "ip", "cookies", "time")
+
+
+def province_recount(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the visit counters, correct those of provinces by the newest IP
+    database release, and return every counter that changed."""
+    store = KeyedStore(spark, work_dir(spark, "recounted"), ["category", "clue", "date"])
+    store.write_batch(visit_statistics(spark, folder), 0)
+    changes = recount.correct_provinces(store, _visits(spark, folder), tables.ip_bounds(spark, folder))
+    return changes.select("clue", "date", "old_count", "new_count")
+
+
 # ------------------------------------------------------------ reference SQL
 
 ACCEPTED_VISITS_CTE = f"""
@@ -481,6 +517,25 @@ VISIT_LOG_SQL = f"""WITH {ACCEPTED_VISITS_CTE}
 SELECT url, ip, cookies, CAST(floor(epoch_us(received_at) / 1000) AS BIGINT) AS time
 FROM visits"""
 
+VISIT_LOG_COMPACTION_SQL = f"""WITH {ACCEPTED_VISITS_CTE}
+SELECT day, url, ip, cookies, CAST(floor(epoch_us(received_at) / 1000) AS BIGINT) AS time
+FROM visits"""
+
+PROVINCE_RECOUNT_SQL = f"""WITH {GEOLOCATED_VISITS_CTE},
+newest AS (
+  SELECT end_ip, coalesce(string_split(location, chr(9))[2], '') AS new_province
+  FROM bounds WHERE release_id = (
+    SELECT release_id FROM ip_bounds ORDER BY published_at DESC, release_id DESC LIMIT 1)),
+both_ways AS (
+  SELECT g.day, g.province, coalesce(n.new_province, '') AS new_province
+  FROM geo g ASOF LEFT JOIN newest n ON g.lookup <= n.end_ip),
+counted AS (
+  SELECT province AS clue, unnest([0, day]) AS date, 1 AS old, 0 AS new FROM both_ways
+  UNION ALL
+  SELECT new_province, unnest([0, day]), 0, 1 FROM both_ways)
+SELECT clue, date, CAST(sum(old) AS BIGINT) AS old_count, CAST(sum(new) AS BIGINT) AS new_count
+FROM counted GROUP BY clue, date HAVING sum(old) <> sum(new)"""
+
 FIRST_DELIVERIES_CTE = """firsts AS (
   SELECT topic_partition, msg_offset, msg_time, value, received_at FROM (
     SELECT *, row_number() OVER (PARTITION BY topic_partition, msg_offset

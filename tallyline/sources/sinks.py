@@ -2,7 +2,8 @@
 
 ``KeyedStore`` is an upsert table without a table format. Every write is a
 batch folder ``batches/batch_id=<n>`` holding the new rows of the keys it
-touches; a reader takes, per key, the row of the highest committed batch.
+touches; a reader takes, per key, the row of the highest committed batch. A row
+whose other columns are all null removes its key.
 Writing a batch replaces its folder and a batch counts only after its
 commit marker is written, so a replayed or half-written batch never shows
 twice, and a reader between batches always sees a complete snapshot.
@@ -19,6 +20,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,21 +68,13 @@ def save_lookup_table(df: DataFrame, database: str, table: str, key: str,
     return name
 
 
-class KeyedStore:
-    """Upsert table of rows keyed by ``keys``, stored as batch folders.
-
-    Readers see each key's newest row, or with ``least`` the one that is
-    smallest in those columns, nulls first.
-    """
+class MarkedFolder:
+    """A folder whose content counts by marker files, which appear at once."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str],
-                 least: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.keys = list(keys)
-        self.least = list(least)
 
-    # -- markers ------------------------------------------------------------
     def _fs_path(self, path: str):
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
@@ -97,6 +92,21 @@ class KeyedStore:
         fs, p = self._fs_path(path)
         fs.create(p, True).close()
 
+
+class KeyedStore(MarkedFolder):
+    """Upsert table of rows keyed by ``keys``, stored as batch folders.
+
+    Readers see each key's newest row, or with ``least`` the one that is
+    smallest in those columns, nulls first.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str],
+                 least: Sequence[str] = ()):
+        super().__init__(spark, path)
+        self.keys = list(keys)
+        self.least = list(least)
+
+    # -- batches ------------------------------------------------------------
     def committed_batches(self) -> list[int]:
         """Ids of committed batches, ascending."""
         return self.list_markers(f"{self.path}/_commits")
@@ -145,6 +155,8 @@ class KeyedStore:
         chosen = (F.min_by(F.struct(*value_cols), F.struct(*self.least, "batch_id"))
                   if self.least else F.max_by(F.struct(*value_cols), "batch_id"))
         latest = raw.groupBy(*self.keys).agg(chosen.alias("_v"))
+        if value_cols:
+            latest = latest.where(reduce(or_, [F.col("_v." + c).isNotNull() for c in value_cols]))
         return latest.select(*self.keys,
                              *[F.col("_v." + c).alias(c) for c in value_cols])
 

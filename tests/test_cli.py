@@ -37,8 +37,9 @@ def test_ledger_command(spark, scratch):
     assert spark.table("ledger_cli.finance").count() == 2
 
 
-def test_visits_command_once(spark, tiny, scratch):
-    from tallyline.plans.visits import visit_statistics
+def test_visits_command_once(spark, tiny, scratch, capsys):
+    from tallyline.plans.visits import visit_log, visit_statistics
+    from tallyline.sources.day_log import DayLog
     from tallyline.sources.sinks import KeyedStore
 
     from .helpers import bag
@@ -50,3 +51,8 @@ def test_visits_command_once(spark, tiny, scratch):
           "--once"])
     counters = KeyedStore(spark, f"{out}/counters", ["category", "clue", "date"]).read()
     assert bag(counters.collect()) == bag(visit_statistics(spark, tiny).collect())
+
+    main(["compact-log", "--output", out])
+    assert capsys.readouterr().out.splitlines() == [f"{out}/log/batch_id=0"]
+    log = DayLog(spark, f"{out}/log", f"{out}/log_by_day").read()
+    assert bag(log.drop("day").collect()) == bag(visit_log(spark, tiny).collect())

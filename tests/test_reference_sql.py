@@ -45,6 +45,9 @@ CASES = [
     ("visitor_profiles", visits.visitor_profiles, visits.VISITOR_PROFILES_SQL),
     ("host_transitions", visits.host_transitions, visits.HOST_TRANSITIONS_SQL),
     ("page_report", visits.page_report, visits.PAGE_REPORT_SQL),
+    ("visit_log_compaction", visits.visit_log_compaction, visits.VISIT_LOG_COMPACTION_SQL),
+    ("province_recount", visits.province_recount, visits.PROVINCE_RECOUNT_SQL),
+    ("items_bought_together", ledger.items_bought_together, ledger.ITEMS_BOUGHT_TOGETHER_SQL),
     ("statement_balance_gaps", ledger.statement_balance_gaps, ledger.STATEMENT_BALANCE_GAPS_SQL),
     ("shop_daily_trade", ledger.shop_daily_trade, ledger.SHOP_DAILY_TRADE_SQL),
     ("stream_counter_handover", streams.stream_counter_handover,
