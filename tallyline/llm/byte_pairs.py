@@ -13,7 +13,8 @@ from __future__ import annotations
 
 import base64
 import hashlib
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -24,15 +25,40 @@ from pyspark.sql import functions as F
 
 from tallyline.llm.workers import returns_memory
 
-# The split pattern that the rank files were made for.
-SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
-                 r"|\s+(?!\S)|\s+")
+
+def split_pattern(letter: str = r"\p{L}", number: str = r"\p{N}", sign: str = r"[^\s\p{L}\p{N}]") -> str:
+    """The split pattern that the rank files were made for, with the given classes."""
+    return rf"'s|'t|'re|'ve|'m|'ll|'d| ?{letter}+| ?{number}+| ?{sign}+|\s+(?!\S)|\s+"
+
+
+# Letters and numbers that Unicode got after version 16, which the vocabularies' own
+# library doesn't know yet and splits like signs.
+NEWER_CHARACTERS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF3 16FF4-16FF6 187F8-187FF
+    18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5
+    1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
 _NO_PAIR = np.int64(1) << 62
 _MATRIX_CELLS = 1 << 20
 _KNOWN_PIECES = 600_000
 _TEXTS_AT_ONCE = 200
 
 
+def splitter() -> Callable[[str], list[str]]:
+    """The function that splits a text into the pieces that are merged."""
+    newer = "".join("-".join(chr(int(end, 16)) for end in run.split("-"))
+                    for run in NEWER_CHARACTERS.split())
+    has_newer = re.compile(f"[{newer}]").search
+    usual = regex.compile(split_pattern()).findall
+    exact = regex.compile(split_pattern(
+        rf"(?:(?![{newer}])\p{{L}})", rf"(?:(?![{newer}])\p{{N}})",
+        rf"(?:[^\s\p{{L}}\p{{N}}]|[{newer}])")).findall
+    return lambda text: (exact if not text.isascii() and has_newer(text) else usual)(text)
+
+
 class Vocabulary:
     """Token bytes by rank, and the ranks of adjacent pairs."""
 
@@ -50,6 +76,7 @@ class Vocabulary:
         self._pair_ranks = np.array([pairs[k] for k in self._pairs.tolist()], np.int64)
         self._bytes = np.array([self.ranks[bytes([k])] for k in range(256)], np.int64)
         self._known: dict[str, bytes] = {}
+        self._split = splitter()
 
     def _leaf(self, left: np.ndarray, right: np.ndarray, at: np.ndarray) -> np.ndarray:
         """(rank, position) of the pairs as one number; _NO_PAIR if they don't
@@ -127,8 +154,7 @@ class Vocabulary:
 
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
-        split = regex.compile(SPLIT_PATTERN).findall
-        texts = [split(t) for t in texts]
+        texts = [self._split(t) for t in texts]
         new = set().union(*texts) - self._known.keys()
         if len(self._known) > _KNOWN_PIECES:
             self._known = {}

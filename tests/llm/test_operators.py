@@ -141,7 +141,7 @@ def test_repeated_passages(docs, texts, nothing, monkeypatch, many):
 def test_tokens_equal_tiktoken_and_decode_to_the_text(docs, texts, nothing):
     ranks = byte_pairs.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"],
                                                "byte_bpe_multi_50k.tiktoken"))
-    known = tiktoken.Encoding("test", pat_str=byte_pairs.SPLIT_PATTERN, special_tokens={},
+    known = tiktoken.Encoding("test", pat_str=byte_pairs.split_pattern(), special_tokens={},
                               mergeable_ranks=byte_pairs.Vocabulary(ranks).ranks)
     found = byte_pairs.decode_ids(byte_pairs.encode_texts(docs, ranks), ranks)
     for r in found.collect():
@@ -150,6 +150,13 @@ def test_tokens_equal_tiktoken_and_decode_to_the_text(docs, texts, nothing):
         assert r.ids_sha256 == hashlib.sha256(np.array(r.ids, "<u4").tobytes()).hexdigest()
     assert byte_pairs.encode_texts(nothing, ranks).count() == 0
 
+    # The ends of every run of new characters, and what lies beside them.
+    ends = [int(end, 16) for run in byte_pairs.NEWER_CHARACTERS.split() for end in run.split("-")]
+    rare = [f"x{chr(c)}{chr(c)}1 {chr(c)}é, {chr(c)}?" for end in ends for c in (end - 1, end, end + 1)]
+    coded = byte_pairs.Vocabulary(ranks).encode([*rare, " ".join(rare)])
+    for text, ids in zip([*rare, " ".join(rare)], coded, strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == known.encode_ordinary(text), text
+
 
 def test_mix_comes_near_its_targets(spark, nothing):
     rng = random.Random(2)
