@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.llm import queries
-from tallyline.llm.byte_pairs import decode_ids, encode_texts, read_ranks
+from tallyline.llm.byte_pairs import encode_and_decode, read_ranks
 from tallyline.llm.mixing import mixed_documents
 from tallyline.llm.near_duplicates import without_near_duplicates
 from tallyline.llm.personal_data import mask_personal_data
@@ -46,7 +46,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id, n_tokens, ids, decoded_sha256``: the texts' token ids, and a
     digest of what they decode to."""
     ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], queries.RANK_FILE))
-    return decode_ids(encode_texts(docs, ranks), ranks).select(
+    return encode_and_decode(docs, ranks).select(
         "doc_id", F.size("ids").alias("n_tokens"), "ids",
         F.sha2("data", 256).alias("decoded_sha256"))
 

@@ -23,7 +23,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.llm.workers import returns_memory
+from tallyline.llm.workers import Task, returns_memory
 
 
 def split_pattern(letter: str = r"\p{L}", number: str = r"\p{N}", sign: str = r"[^\s\p{L}\p{N}]") -> str:
@@ -43,7 +43,7 @@ NEWER_CHARACTERS = """
 """
 _NO_PAIR = np.int64(1) << 62
 _MATRIX_CELLS = 1 << 20
-_KNOWN_PIECES = 600_000
+_KNOWN_PIECES = 300_000
 _TEXTS_AT_ONCE = 200
 
 
@@ -65,7 +65,6 @@ class Vocabulary:
     def __init__(self, rank_file: bytes):
         self.ranks = {base64.b64decode(a): int(b)
                       for a, b in map(bytes.split, rank_file.splitlines())}
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
         pairs = {}
         for token, rank in self.ranks.items():
             for cut in range(1, len(token)):
@@ -170,9 +169,6 @@ class Vocabulary:
         for pieces in texts:
             yield b"".join(map(self._known.__getitem__, pieces))
 
-    def decode(self, ids: Iterable[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
-
 
 @lru_cache(maxsize=2)
 def _vocabulary(rank_file: bytes) -> Vocabulary:
@@ -187,13 +183,18 @@ def read_ranks(path: str) -> bytes:
         return f.read()
 
 
-def encode_texts(docs: DataFrame, ranks: bytes) -> DataFrame:
-    """``doc_id, ids``: each row's whole text as token ids.
+@lru_cache(maxsize=2)
+def _token_bytes(rank_file: bytes) -> dict[int, bytes]:
+    return {int(rank): base64.b64decode(token)
+            for token, rank in map(bytes.split, rank_file.splitlines())}
 
-    A null or empty text has no ids. Special tokens' strings are ordinary
-    text. Other columns of ``docs`` are ignored; repeated rows are kept.
-    """
-    @returns_memory
+
+ENCODED = "doc_id bigint, ids array<int>"
+DECODED = f"{ENCODED}, ids_sha256 string, data binary"
+
+
+def _encoding(ranks: bytes) -> Task:
+    """Turns batches of ids and texts into small batches of token ids."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(ranks)
         for batch in batches:
@@ -204,18 +205,13 @@ def encode_texts(docs: DataFrame, ranks: bytes) -> DataFrame:
                 ids = pa.ListArray.from_arrays(
                     offsets, np.frombuffer(b"".join(coded), "<u4").astype(np.int32))
                 yield pa.RecordBatch.from_arrays([part.column(0), ids], ["doc_id", "ids"])
-
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
-        encode, "doc_id bigint, ids array<int>")
+    return encode
 
 
-def decode_ids(encoded: DataFrame, ranks: bytes) -> DataFrame:
-    """``doc_id, ids, ids_sha256, data``: ``data`` are the bytes that the ids
-    stand for, ``ids_sha256`` a digest of the ids as little-endian unsigned
-    32-bit integers."""
-    @returns_memory
+def _decoding(ranks: bytes) -> Task:
+    """Adds a digest of the ids and the bytes they stand for."""
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = _vocabulary(ranks)
+        token = _token_bytes(ranks).__getitem__
         for batch in batches:
             for k in range(0, len(batch), _TEXTS_AT_ONCE):
                 part = batch.slice(k, _TEXTS_AT_ONCE)
@@ -224,8 +220,30 @@ def decode_ids(encoded: DataFrame, ranks: bytes) -> DataFrame:
                     [part.column(0), part.column(1),
                      pa.array([hashlib.sha256(x.astype("<u4").tobytes()).hexdigest()
                                for x in rows], pa.string()),
-                     pa.array([vocabulary.decode(x.tolist()) for x in rows], pa.binary())],
+                     pa.array([b"".join(map(token, x.tolist())) for x in rows], pa.binary())],
                     ["doc_id", "ids", "ids_sha256", "data"])
+    return decode
 
-    return encoded.select("doc_id", "ids").mapInArrow(
-        decode, "doc_id bigint, ids array<int>, ids_sha256 string, data binary")
+
+def encode_texts(docs: DataFrame, ranks: bytes) -> DataFrame:
+    """``doc_id, ids``: each row's whole text as token ids.
+
+    A null or empty text has no ids. Special tokens' strings are ordinary
+    text. Other columns of ``docs`` are ignored; repeated rows are kept.
+    """
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
+        returns_memory(_encoding(ranks)), ENCODED)
+
+
+def decode_ids(encoded: DataFrame, ranks: bytes) -> DataFrame:
+    """``doc_id, ids, ids_sha256, data``: ``data`` are the bytes that the ids
+    stand for, ``ids_sha256`` a digest of the ids as little-endian unsigned
+    32-bit integers."""
+    return encoded.select("doc_id", "ids").mapInArrow(returns_memory(_decoding(ranks)), DECODED)
+
+
+def encode_and_decode(docs: DataFrame, ranks: bytes) -> DataFrame:
+    """``decode_ids`` of ``encode_texts``, in one Python worker a task instead of two."""
+    encode, decode = _encoding(ranks), _decoding(ranks)
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
+        returns_memory(lambda batches: decode(encode(batches))), DECODED)

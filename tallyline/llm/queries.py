@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.llm.byte_pairs import decode_ids, encode_texts, read_ranks
+from tallyline.llm.byte_pairs import encode_and_decode, read_ranks
 from tallyline.llm.fingerprints import edited_fingerprints
 from tallyline.llm.licenses import find_licenses
 from tallyline.llm.mixing import mix_sources
@@ -65,7 +65,7 @@ def token_round_trip(spark: SparkSession, folder: str,
     """``doc_id, n_tokens, ids_sha256, decoded_sha256``: every document encoded
     and decoded with the ranks in the ``tokenizers`` folder (TOKENIZER_DIR)."""
     ranks = read_ranks(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], RANK_FILE))
-    decoded = decode_ids(encode_texts(read_documents(spark, folder), ranks), ranks)
+    decoded = encode_and_decode(read_documents(spark, folder), ranks)
     return decoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), "ids_sha256",
                           F.sha2("data", 256).alias("decoded_sha256"))
 

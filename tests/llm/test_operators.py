@@ -149,6 +149,8 @@ def test_tokens_equal_tiktoken_and_decode_to_the_text(docs, texts, nothing):
         assert r.ids == known.encode_ordinary(text) and bytes(r.data).decode() == text
         assert r.ids_sha256 == hashlib.sha256(np.array(r.ids, "<u4").tobytes()).hexdigest()
     assert byte_pairs.encode_texts(nothing, ranks).count() == 0
+    one_pass = byte_pairs.encode_and_decode(docs, ranks)
+    assert sorted(map(str, one_pass.collect())) == sorted(map(str, found.collect()))
 
     # The ends of every run of new characters, and what lies beside them.
     ends = [int(end, 16) for run in byte_pairs.NEWER_CHARACTERS.split() for end in run.split("-")]
