@@ -74,8 +74,12 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """``doc_id``, the entities found by form (a count for each kind and a
     digest of their list), and the list of all ``spans``."""
     found = find_personal_data(read_documents(spark, folder))
-    counts = [F.size(F.filter("seeds", lambda s, k=k: s["kind"] == k)).cast("bigint")
-              .alias(f"n_{kind}") for k, kind in enumerate(KINDS)]
+
+    def count(k: int) -> Column:
+        # One argument: a second one would be given the place in the array.
+        return F.size(F.filter("seeds", lambda s: s["kind"] == k)).cast("bigint")
+
+    counts = [count(k).alias(f"n_{kind}") for k, kind in enumerate(KINDS)]
     return found.select("doc_id", *counts, F.sha2(span_list(F.col("seeds")), 256)
                         .alias("base_sha256"), span_list(F.col("spans")).alias("spans"))
 

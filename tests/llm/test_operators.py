@@ -222,6 +222,17 @@ def test_personal_data_by_form(spark, nothing):
     assert personal_data.find_personal_data(nothing).count() == 0
 
 
+def test_personal_data_counts_each_kind(spark, scratch):
+    # Addresses and numbers are made up for the test.
+    texts = ["a@b.example 1.2.3.4 5.6.7.8 c@d.example e@f.example", None, "+1 (743) 555-3824",
+             "4111 1111 1111 1111 10.0.0.1", "10.0.0.2 10.0.0.3"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").write.parquet(
+        f"{scratch}/documents.parquet")
+    for r in queries.personal_data(spark, scratch).collect():
+        kinds = [kind for _, kind, _ in entities(texts[r.doc_id])]
+        assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [kinds.count(k) for k in range(4)]
+
+
 def context_spans(spark, texts):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     return {r.doc_id: [tuple(s) for s in r.spans if s not in r.seeds]
