@@ -7,34 +7,40 @@ is at least the largest difference of their distances to a pivot. Groups of
 candidates are evaluated in the order of that bound until no other can hold one
 of the top k.
 
-Queries and candidates are dealt into blocks of bounded size, and each pair of
-blocks is one row for Spark to place; only a block's own top k leaves it.
+Queries and candidates are dealt into blocks, and each pair of blocks is a group
+that Spark shuffles to a task; only a block's own top k leaves it. Blocks are of
+bounded size, but large, as each row is copied once for every block on the other
+side. Components travel in the smallest type that holds them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.session import materialize
 
 PIVOTS = 32
-BLOCK_ROWS = 4096
+# Components in a block of candidates and of queries at most, and the fewest rows
+# that are worth a block of their own.
+BLOCK_CELLS, QUERY_CELLS = 1 << 24, 1 << 22
+LEAST_ROWS = 4096
 GROUP_ROWS = 512
+FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
 
 
-def _matrix(rows: pa.StructScalar, width: int) -> tuple[np.ndarray, np.ndarray]:
+def _matrix(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids and vectors of a block; short vectors end in zeros."""
-    ids = rows.values.field("vec_id").to_numpy(zero_copy_only=False)
-    vectors = rows.values.field("vector")
-    out = np.zeros((len(ids), width), np.int64)
+    vectors = rows.column("vector").combine_chunks()
+    cells = vectors.flatten().to_numpy(zero_copy_only=False)
+    out = np.zeros((len(vectors), width), cells.dtype)
     sizes = vectors.value_lengths().to_numpy(zero_copy_only=False)
-    out[np.arange(width) < sizes[:, None]] = vectors.flatten().to_numpy(zero_copy_only=False)
-    return ids, out
+    out[np.arange(width) < sizes[:, None]] = cells
+    return rows.column("vec_id").to_numpy(), out
 
 
 def _distances(x: np.ndarray, extra: np.ndarray, pivots: np.ndarray,
@@ -46,6 +52,20 @@ def _distances(x: np.ndarray, extra: np.ndarray, pivots: np.ndarray,
     return np.sqrt(np.maximum(square, 0))
 
 
+def _lengthened_distances(x: np.ndarray, longest: float, pivots: np.ndarray,
+                          pivot_extra: np.ndarray) -> np.ndarray:
+    """Distances of candidates, of which few at a time are held as doubles."""
+    def part(rows: np.ndarray) -> np.ndarray:
+        rows = rows.astype(float)
+        return _distances(rows, _rest(rows, longest), pivots, pivot_extra)
+    return np.concatenate([part(x[at:at + LEAST_ROWS]) for at in range(0, len(x), LEAST_ROWS)])
+
+
+def _rest(x: np.ndarray, longest: float) -> np.ndarray:
+    """The coordinate that brings each vector to the length ``longest``."""
+    return np.sqrt(np.maximum(longest ** 2 - np.square(x).sum(axis=1), 0))
+
+
 def _best(query: np.ndarray, found: np.ndarray, scores: np.ndarray, ids: np.ndarray,
           k: int) -> np.ndarray:
     """Positions of each query's ``k`` largest scores, ties to the smaller id."""
@@ -66,13 +86,14 @@ def top_of_block(queries: tuple[np.ndarray, np.ndarray], block: tuple[np.ndarray
     """
     query_ids, q = queries
     ids, x = block
-    # Whole numbers stay exact in doubles below 2**53.
-    exact = float if longest ** 2 < 2 ** 52 else np.int64
-    none = -np.inf if exact is float else np.iinfo(np.int64).min
-    qf, xf, pf = q.astype(float), x.astype(float), pivots.astype(float)
-    rest = lambda v: np.sqrt(np.maximum(longest ** 2 - np.square(v).sum(axis=1), 0))
-    of_x = _distances(xf, rest(xf), pf, rest(pf))
-    of_q = _distances(qf, np.zeros(len(q)), pf, rest(pf))
+    qf, pf = q.astype(float), pivots.astype(float)
+    # No score, nor a part of its sum, is beyond this. Whole numbers stay exact in
+    # floats below 2**24 and in doubles below 2**53.
+    most = np.sqrt(np.square(qf).sum(axis=1).max()) * longest
+    exact = np.float32 if most < 2 ** 23 else np.float64 if most < 2 ** 52 else np.int64
+    none = np.iinfo(np.int64).min if exact is np.int64 else -np.inf
+    of_x = _lengthened_distances(x, longest, pf, _rest(pf, longest))
+    of_q = _distances(qf, np.zeros(len(q)), pf, _rest(pf, longest))
     near = np.lexsort((of_x.min(axis=1), of_x.argmin(axis=1)))
     groups = [near[at:at + GROUP_ROWS] for at in range(0, len(near), GROUP_ROWS)]
     # By the triangle inequality, no row of a group is nearer to a query than this.
@@ -85,20 +106,25 @@ def top_of_block(queries: tuple[np.ndarray, np.ndarray], block: tuple[np.ndarray
     xe, qe = x.astype(exact), q.astype(exact)
     least = np.full(len(q), none, exact)
     query, found, scores = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, exact)
-    for g in np.argsort(-bound.mean(axis=0)):
+    kept = 0
+    order = np.argsort(-bound.mean(axis=0))
+    for g in order:
         open_ = np.flatnonzero(bound[:, g] >= least)
         score = qe[open_] @ xe[groups[g]].T
         score[query_ids[open_][:, None] == ids[groups[g]]] = none
-        if len(groups[g]) > k:
+        if len(groups[g]) > k and (least[open_] == none).any():
             least[open_] = np.maximum(least[open_], np.partition(score, -k, axis=1)[:, -k])
         row, column = np.nonzero((score >= least[open_][:, None]) & (score > none))
         query, found = np.r_[query, open_[row]], np.r_[found, groups[g][column]]
         scores = np.r_[scores, score[row, column]]
-        best = _best(query, found, scores, ids, k)
-        query, found, scores = query[best], found[best], scores[best]
-        full = np.flatnonzero(np.bincount(query, minlength=len(q)) == k)
-        last = np.searchsorted(query, full, "right") - 1
-        least[full] = scores[last]
+        # Sorting is worth it once there is something new for many queries.
+        if len(query) - kept > len(q) or g == order[-1]:
+            best = _best(query, found, scores, ids, k)
+            query, found, scores = query[best], found[best], scores[best]
+            full = np.flatnonzero(np.bincount(query, minlength=len(q)) == k)
+            last = np.searchsorted(query, full, "right") - 1
+            least[full] = scores[last]
+            kept = len(query)
     return query, found, scores
 
 
@@ -119,10 +145,9 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
     vectors = materialize(vectors.where(usable).select(*columns), "vectors")
     queries = materialize(queries.where(usable).select(*columns).distinct(), "query-vectors")
     square = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x)
-    n, longest, width = vectors.select(
-        F.count("*"), F.sqrt(F.max(square)), F.max(F.size("vector"))).first()
-    m, query_width = queries.select(F.count("*"), F.max(F.size("vector"))).first()
-    schema = "query_id bigint, vec_id bigint, score bigint"
+    size = [F.count("*"), F.max(F.size("vector")), F.min(F.array_min("vector")), F.max(F.array_max("vector"))]
+    n, width, *ends, longest = vectors.select(*size, F.sqrt(F.max(square))).first()
+    m, query_width, *query_ends = queries.select(*size).first()
     if not n or not m:
         return vectors.sparkSession.createDataFrame(
             [], "query_id bigint, rank int, vec_id bigint, score bigint")
@@ -132,26 +157,38 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
                           .limit(PIVOTS).collect()):
         row[:len(found.vector)] = found.vector
 
-    def blocks(df: DataFrame, rows: int, name: str) -> DataFrame:
-        return (df.groupBy(F.pmod(F.xxhash64("vec_id", "vector"), F.lit(-(-rows // BLOCK_ROWS)))
-                           .alias(name))
-                .agg(F.collect_list(F.struct("vec_id", "vector")).alias(f"{name}_rows")))
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for left, right in zip(batch.column(0), batch.column(1)):
-                own, block = _matrix(left, width), _matrix(right, width)
+    ends = [e for e in (*ends, *query_ends) if e is not None]
+    kind = next(name for name, bits in (("tinyint", 7), ("smallint", 15), ("int", 31), ("bigint", 63))
+                if all(-1 << bits <= e < 1 << bits for e in ends))
+    tasks = 2 * vectors.sparkSession.sparkContext.defaultParallelism
+    v_blocks = max(-(-n * width // BLOCK_CELLS), min(tasks, -(-n // LEAST_ROWS)))
+    q_blocks = -(-m * width // QUERY_CELLS)
+
+    def dealt(df: DataFrame, own: int, others: int, pair: Callable[[Column, Column], Column]) -> DataFrame:
+        """Each row once for every block of the other side, with the ``pair``'s number."""
+        block = F.pmod(F.xxhash64("vec_id", "vector"), F.lit(own))
+        other = F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias("other")
+        return (df.select("vec_id", F.col("vector").cast(f"array<{kind}>").alias("vector"),
+                          block.alias("own"), other)
+                .select(pair(F.col("own"), F.col("other")).cast("bigint").alias("pair"), "vec_id", "vector")
+                # By number, as Spark would join small groups into one task, however long they take.
+                .repartition(2 * v_blocks * q_blocks, "pair"))
+
+    def search(left: pa.Table, right: pa.Table) -> pa.Table:
+        parts = []
+        if len(left) and len(right):
+            (query_ids, q), block = _matrix(left, width), _matrix(right, width)
+            for at in range(0, len(q), LEAST_ROWS):
+                own = query_ids[at:at + LEAST_ROWS], q[at:at + LEAST_ROWS]
                 query, found, scores = top_of_block(own, block, pivots, longest, k)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(own[0][query]), pa.array(block[0][found]),
-                     pa.array(scores.astype(np.int64))], ["query_id", "vec_id", "score"])
-
-    spark = vectors.sparkSession
-    sought = blocks(queries, m, "q").withColumn(
-        "block", F.explode(F.sequence(F.lit(0), F.lit(-(-n // BLOCK_ROWS) - 1)).cast("array<bigint>")))
-    pairs = sought.join(blocks(vectors, n, "v"), F.col("block") == F.col("v"))
-    pairs = pairs.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "q", "block")
-    found = pairs.select("q_rows", "v_rows").mapInArrow(search, schema)
+                parts.append(pa.table({"query_id": own[0][query], "vec_id": block[0][found],
+                                       "score": scores.astype(np.int64)}))
+        return pa.concat_tables(parts) if parts else FOUND.empty_table()
+
+    sought = dealt(queries, q_blocks, v_blocks, lambda own, other: own * v_blocks + other)
+    candidates = dealt(vectors, v_blocks, q_blocks, lambda own, other: other * v_blocks + own)
+    found = sought.groupBy("pair").cogroup(candidates.groupBy("pair")).applyInArrow(
+        search, "query_id bigint, vec_id bigint, score bigint")
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

@@ -331,6 +331,8 @@ def test_top_inner_products(spark):
         expected |= {(i, n, k, -s) for n, (s, k) in enumerate(best, 1)}
     assert {tuple(r) for r in got.collect()} == expected
     assert top_inner_products(df.where("vec_id < 0"), df, 5).count() == 0
+    # Copies of the queries for every block would pass through the driver.
+    assert "Broadcast" not in got._jdf.queryExecution().toString()
 
 
 def hash_longs(*values):
