@@ -54,6 +54,9 @@ def eigen(a: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
                 x[:, some] = x[:, some] @ _among_themselves(a, x[:, some], values[some].mean())
         if np.abs(change).max() < np.finfo(float).eps / 4:
             break
+    # Turning close eigenvectors leaves them slightly oblique.
+    for _ in range(3):
+        x = x + x @ (np.eye(len(a), dtype=_HIGH) - x.T @ x) / 2
     values = (x * (a @ x)).sum(axis=0) / np.square(x).sum(axis=0)
     order = np.argsort(-values)
     return (values[order] * scale).astype(float), x[:, order].astype(float)
