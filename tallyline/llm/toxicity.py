@@ -16,7 +16,7 @@ A document's score is a logistic function of its words' largest decisions.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,7 +35,10 @@ GAP_DISCOUNT = 0.5
 SPAN = 6  # characters that a subsequence of three may cover
 _LETTERS, _SIGN = 64, 28
 _GAPS = [(j, k) for k in range(2, SPAN) for j in range(1, k)]
-_KNOWN_WORDS = 300_000
+# What a task holds at once: decisions kept for words seen before, and texts scored
+# together. Scores do not depend on either.
+_KNOWN_WORDS = 30_000
+_TEXTS_AT_ONCE = 50
 _TOP = 8
 # Three or more words of one or two characters, each a single space apart.
 _SPACED = re.compile(r"(?<!\S)\S{1,2}(?: \S{1,2}(?!\S)){2,}")
@@ -166,20 +169,26 @@ class ToxicityModel:
         return out
 
 
+def scored_parts(batches: Iterable[pa.RecordBatch], column: int, model: ToxicityModel
+                 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """The batches in small parts, each with the features of the texts in ``column``."""
+    known: dict[str, float] = {}
+    for batch in batches:
+        for k in range(0, len(batch), _TEXTS_AT_ONCE):
+            part = batch.slice(k, _TEXTS_AT_ONCE)
+            if len(known) > _KNOWN_WORDS:
+                known.clear()
+            yield part, model.features(part.column(column).fill_null("").to_pylist(), known)
+
+
 def _document_features(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``docs``' first two columns with ``features`` for the text in the third."""
     @returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, float] = {}
-        for batch in batches:
-            for k in range(0, len(batch), 500):
-                part = batch.slice(k, 500)
-                if len(known) > _KNOWN_WORDS:
-                    known = {}
-                found = model.features(part.column(2).fill_null("").to_pylist(), known)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), part.column(1), pa.array(list(found), pa.list_(pa.float64()))],
-                    ["doc_id", "toxic", "features"])
+        for part, found in scored_parts(batches, 2, model):
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), part.column(1), pa.array(list(found), pa.list_(pa.float64()))],
+                ["doc_id", "toxic", "features"])
 
     return docs.mapInArrow(run, "doc_id bigint, toxic int, features array<double>")
 
@@ -262,14 +271,8 @@ def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5)
 
     @returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, float] = {}
-        for batch in batches:
-            for k in range(0, len(batch), 500):
-                part = batch.slice(k, 500)
-                if len(known) > _KNOWN_WORDS:
-                    known = {}
-                texts = part.column(at).fill_null("").to_pylist()
-                total = model.features(texts, known) @ model.logistic
-                yield part.filter(pa.array(total < np.log(threshold / (1 - threshold))))
+        for part, found in scored_parts(batches, at, model):
+            clean = found @ model.logistic < np.log(threshold / (1 - threshold))
+            yield part.filter(pa.array(clean))
 
     return docs.mapInArrow(run, docs.schema)

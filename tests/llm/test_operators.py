@@ -10,8 +10,10 @@ import os
 import random
 import re
 import struct
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -294,6 +296,20 @@ def test_toxicity_on_held_out_texts(spark, nothing):
     assert toxicity.toxicity_scores(held, empty).where("score between 0 and 1").count() == 204
 
 
+def test_memory_for_toxicity_does_not_grow_with_the_words():
+    model = toxicity.ToxicityModel(np.ones(64 ** 3), 0.0, np.zeros(5))
+    # Made-up texts without a word in common: 200,000 words in all.
+    batches = [pa.record_batch({"text": [" ".join(f"w{k}x{j}" for j in range(100))
+                                         for k in range(at, at + 500)]}) for at in range(0, 2000, 500)]
+    tracemalloc.start()
+    try:
+        rows = sum(len(found) for _, found in toxicity.scored_parts(batches, 0, model))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == 2000 and peak < 15e6
+
+
 def test_the_corpus_loses_exactly_the_documents_predicted_toxic(spark, monkeypatch):
     docs = spark.createDataFrame([(k, " ".join(map(str, range(k)))) for k in range(40)],
                                  "doc_id bigint, text string")
