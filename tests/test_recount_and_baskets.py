@@ -9,6 +9,7 @@ import random
 import pytest
 
 from tallyline.operators.baskets import bought_items, items_bought_together
+from tallyline.operators.ledger import dedup_statements
 from tallyline.operators.recount import correct_provinces, newest_release
 from tallyline.operators.visits import count_counters
 from tallyline.sources.sinks import KeyedStore
@@ -88,3 +89,10 @@ def test_bought_items_leave_out_unknown_buyers_and_items(spark):
     lines = spark.createDataFrame([("f", k, v, AT) for k, v in enumerate(values)],
                                   "file_name string, line_no bigint, value string, landed_at timestamp")
     assert [tuple(r) for r in bought_items(lines).collect()] == [("shop", "b", "pen")]
+
+
+def test_rows_are_dealt_by_size_before_transactions_are_sorted(spark):
+    lines = spark.createDataFrame([], "file_name string, line_no bigint, value string, landed_at timestamp")
+    plan = dedup_statements(lines.coalesce(1))._jdf.queryExecution().analyzed().toString()
+    # Below the aggregation, so that no task sorts more than a part of bounded size.
+    assert -1 < plan.find("Aggregate [order_num") < plan.find("RebalancePartitions")
